@@ -48,7 +48,7 @@ def utc_hour(ts: Column | str) -> Column:
 def strict_date(text: Column | str) -> Column:
     """Parse ``yyyy-M-d`` text to a date; null unless it is a real calendar date."""
     t = _c(text)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-M-d"))
 
 
 def utf16_length(text: Column | str) -> Column:
