@@ -2,12 +2,16 @@
 
 A plain window ``partitionBy(key).orderBy(seq)`` sends every row of a key to
 one task; a key holding a third of a log would then be sorted by one core.
-These helpers split each key's rows into buckets of consecutive order
+``bucket_scan`` splits each key's rows into buckets of consecutive order
 values (``floor(order / width)``).  Work inside a bucket is a window over
 (key, bucket); what a bucket needs from the buckets before it is computed
 on a per-bucket summary, one row per non-empty (key, bucket), which is
-small.  With unique integer order values a bucket never holds more than
-``width`` rows of one key, so no task is larger than that.
+small, and joined back.  With unique integer order values a bucket never
+holds more than ``width`` rows of one key, so no task is larger than that.
+
+One scan computes any mix of: the previous row's values, running maxima
+before each row and running sums up to (or before) each row.  The big
+input is shuffled once per scan.
 """
 
 from __future__ import annotations
@@ -15,68 +19,105 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressroom.operators.joins import join_on
+
 DEFAULT_WIDTH = 1 << 20
 
 _B = "_bucket"
 
 
-def _bucketed(df: DataFrame, order: str, width: int) -> DataFrame:
-    return df.withColumn(_B, F.floor(F.col(order) / F.lit(width)))
+def bucket_scan(df: DataFrame, by: list[str], order: str, *,
+                prev: dict[str, str] | None = None,
+                max_before: dict[str, str] | None = None,
+                sum_upto: dict[str, str] | None = None,
+                sum_before: dict[str, str] | None = None,
+                width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Running computations per ``by`` group in ``order`` (unique per group).
+
+    Each mapping is ``{output column: input column}``:
+
+    * ``prev``: the input column of the row just before (null for the first
+      row); the previous row's order is also available as ``prev`` of
+      ``order``.
+    * ``max_before``: the greatest value among rows before this one.
+    * ``sum_upto`` / ``sum_before``: running sums including / excluding
+      this row (0 when there is nothing to add).
+    """
+    prev, max_before = prev or {}, max_before or {}
+    sum_upto, sum_before = sum_upto or {}, sum_before or {}
+    d = df.withColumn(_B, F.floor(F.col(order) / F.lit(width)))
+    prev_fields = sorted(set(prev.values()) | {order})
+    sums = sorted(set(sum_upto.values()) | set(sum_before.values()))
+    maxes = sorted(set(max_before.values()))
+
+    aggs = []
+    if prev:
+        aggs.append(F.max_by(F.struct(*[F.col(c).alias(c) for c in prev_fields]), F.col(order)).alias("_last"))
+    aggs += [F.max(c).alias(f"_mx_{c}") for c in maxes]
+    aggs += [F.sum(c).alias(f"_sm_{c}") for c in sums]
+    summary = d.groupBy(*by, _B).agg(*aggs)
+    wb = Window.partitionBy(*by).orderBy(_B)
+    wbx = wb.rowsBetween(Window.unboundedPreceding, -1)
+    carried_cols = []
+    if prev:
+        carried_cols.append(F.lag("_last").over(wb).alias("_c_last"))
+    carried_cols += [F.max(f"_mx_{c}").over(wbx).alias(f"_c_mx_{c}") for c in maxes]
+    carried_cols += [F.coalesce(F.sum(f"_sm_{c}").over(wbx), F.lit(0)).alias(f"_c_sm_{c}") for c in sums]
+    carried = summary.select(*by, _B, *carried_cols)
+
+    w = Window.partitionBy(*by, _B).orderBy(order)
+    wx = w.rowsBetween(Window.unboundedPreceding, -1)
+    wi = w.rowsBetween(Window.unboundedPreceding, 0)
+    if prev:
+        d = d.withColumn("_i_last", F.lag(F.struct(*[F.col(c).alias(c) for c in prev_fields])).over(w))
+    for c in maxes:
+        d = d.withColumn(f"_i_mx_{c}", F.max(c).over(wx))
+    for c in sum_before.values():
+        d = d.withColumn(f"_i_sb_{c}", F.coalesce(F.sum(c).over(wx), F.lit(0)))
+    for c in sum_upto.values():
+        d = d.withColumn(f"_i_su_{c}", F.coalesce(F.sum(c).over(wi), F.lit(0)))
+    out = join_on(d, carried, [*by, _B])
+    if prev:
+        last = F.coalesce(F.col("_i_last"), F.col("_c_last"))
+        for name, c in prev.items():
+            out = out.withColumn(name, last.getField(c))
+    for name, c in max_before.items():
+        out = out.withColumn(name, F.greatest(F.col(f"_i_mx_{c}"), F.col(f"_c_mx_{c}")))
+    for name, c in sum_before.items():
+        out = out.withColumn(name, F.col(f"_i_sb_{c}") + F.col(f"_c_sm_{c}"))
+    for name, c in sum_upto.items():
+        out = out.withColumn(name, F.col(f"_i_su_{c}") + F.col(f"_c_sm_{c}"))
+    return out.drop(*[c for c in out.columns if c.startswith(("_i_", "_c_"))], _B)
 
 
 def number_rows(df: DataFrame, by: list[str], order: str, out: str = "k",
                 width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... in ``order`` within each ``by`` group, no gaps.
-
-    ``order`` must be unique within a group.
-    """
-    d = _bucketed(df, order, width)
-    sizes = d.groupBy(*by, _B).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = F.row_number().over(Window.partitionBy(*by, _B).orderBy(order)) - 1
-    return (d.withColumn("_rn", within)
-            .join(offsets, [*by, _B])
-            .withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
-            .drop(_B, "_off", "_rn"))
+    """Add ``out``: 0, 1, 2, ... in ``order`` within each ``by`` group, no gaps."""
+    one = df.withColumn("_one", F.lit(1).cast("long"))
+    return (bucket_scan(one, by, order, sum_before={out: "_one"}, width=width)
+            .withColumn(out, F.col(out).cast("long")).drop("_one"))
 
 
 def previous_in_group(df: DataFrame, by: list[str], order: str, cols: list[str],
                       prefix: str = "prev_", width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the row just before, per ``by`` group.
 
-    The first row of a group gets nulls.  ``order`` is also returned as
-    ``prefix + order`` so callers can tell "no previous row" from null values.
+    ``prefix + order`` is null exactly for the first row of a group.
     """
-    fields = [order, *[c for c in cols if c != order]]
-    d = _bucketed(df, order, width)
-    last = (d.groupBy(*by, _B)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in fields]), F.col(order)).alias("_last")))
-    prev_bucket = Window.partitionBy(*by).orderBy(_B)
-    carried = last.select(*by, _B, F.lag("_last").over(prev_bucket).alias("_carry"))
-    w = Window.partitionBy(*by, _B).orderBy(order)
-    prev_row = F.lag(F.struct(*[F.col(c) for c in fields])).over(w)
-    out = (d.withColumn("_prev", prev_row)
-           .join(carried, [*by, _B])
-           .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry"))))
-    for c in fields:
-        out = out.withColumn(prefix + c, F.col("_prev").getField(c))
-    return out.drop(_B, "_prev", "_carry")
+    wanted = {prefix + c: c for c in [order, *cols]}
+    return bucket_scan(df, by, order, prev=wanted, width=width)
 
 
 def running_max_before(df: DataFrame, by: list[str], order: str, value: str,
                        out: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out``: the greatest ``value`` among rows with a smaller ``order``.
+    """Add ``out``: the greatest ``value`` among rows with a smaller ``order``."""
+    return bucket_scan(df, by, order, max_before={out: value}, width=width)
 
-    ``by`` may be empty for one running maximum over the whole table; the
-    work is still spread over the buckets.
-    """
-    d = _bucketed(df, order, width)
-    bmax = d.groupBy(*by, _B).agg(F.max(value).alias("_bmax"))
-    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = bmax.select(*by, _B, F.max("_bmax").over(before).alias("_carry"))
-    w = Window.partitionBy(*by, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (d.withColumn("_in", F.max(value).over(w))
-            .join(carried, [*by, _B])
-            .withColumn(out, F.greatest(F.col("_in"), F.col("_carry")))
-            .drop(_B, "_in", "_carry"))
+
+def running_sum(df: DataFrame, by: list[str], order: str, value: str, out: str,
+                inclusive: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows up to this one (or before it)."""
+    spec = {out: value}
+    if inclusive:
+        return bucket_scan(df, by, order, sum_upto=spec, width=width)
+    return bucket_scan(df, by, order, sum_before=spec, width=width)
