@@ -121,6 +121,9 @@ def usable_upload() -> Column:
 def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple[DataFrame, DataFrame]:
     """Apply form posts (one row per seq) to a catalog keyed by ``id``.
 
+    The catalog may carry ``last_seq`` from an earlier merge; it is kept for
+    rows no post touches.
+
     Returns ``(catalog, rejects)``.  Rejected saves change nothing.  An
     accepted save replaces every field; its photo is the upload when usable
     (the placeholder on a read error), else the photo present at that
@@ -140,8 +143,9 @@ def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple
         "description", F.when(usable_upload(), F.struct(decided.alias("photo"))).alias("_decided"))
     deletes = edits.filter(F.col("action") == "delete").select(
         F.col("book_id").alias("id"), F.lit("delete").alias("kind"), F.col("seq").alias("_ord"), "seq")
+    base_seq = F.col("last_seq") if "last_seq" in catalog.columns else F.lit(None).cast("long")
     base = catalog.select("id", F.lit("base").alias("kind"), F.lit(_LONG_MIN).alias("_ord"),
-                          F.lit(None).cast("long").alias("seq"), "name", "publisher",
+                          base_seq.alias("seq"), "name", "publisher",
                           "date_of_publication", "description",
                           F.struct(F.col("photo")).alias("_decided"))
     events = base.unionByName(saves).unionByName(deletes, allowMissingColumns=True)

@@ -97,12 +97,14 @@ def log_events(log: DataFrame, counters: DataFrame,
 def latest_state(base: DataFrame, events: DataFrame, truncations: DataFrame) -> DataFrame:
     """Last event per key, deletes kept as tombstones: ``key, op, value, seq``.
 
-    ``base`` rows (``key, value, seq``) come before every event when their
-    ``seq`` is null, otherwise they compete by ``seq``.  Rows of a
+    ``base`` rows (``key, value, seq`` and optionally ``op``, so a previous
+    state with tombstones can be continued) come before every event when
+    their ``seq`` is null, otherwise they compete by ``seq``.  Rows of a
     collection older than its last truncation are dropped first; counters
     are never truncated.
     """
-    rows = (base.select("key", "value", "seq", F.lit("put").alias("op"))
+    base_op = F.col("op") if "op" in base.columns else F.lit("put")
+    rows = (base.select("key", "value", "seq", base_op.alias("op"))
             .unionByName(events.select("key", "value", "seq", "op"))
             .withColumn("_ord", F.coalesce(F.col("seq"), F.lit(LONG_MIN)))
             .withColumn("_ns", key_namespace("key")))

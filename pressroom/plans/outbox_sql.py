@@ -56,3 +56,6 @@ CHAT_REJECTS_SQL = f"WITH {_CHAT}\nSELECT msg_seq, reason, body FROM parsed WHER
 CHAT_VOLUME_SQL = f"""WITH {_CHAT}
 SELECT id, count(*) AS messages, count(*) FILTER (WHERE message IS NULL OR message = '') AS empty_messages,
        min(received_at) AS first_at, max(received_at) AS last_at FROM parsed WHERE reason IS NULL GROUP BY id"""
+
+CHAT_ACCEPTED_SQL = f"""WITH {_CHAT}
+SELECT msg_seq, id, message, '/topic/message' AS topic FROM parsed WHERE reason IS NULL"""
