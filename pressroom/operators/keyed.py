@@ -45,16 +45,18 @@ def assign_keys(appends: DataFrame, counters: DataFrame,
                 width: int = DEFAULT_WIDTH) -> DataFrame:
     """Give appends consecutive keys ``<ns>-<counter + k>``.
 
-    ``appends``: ``seq, ns, value`` (one row per seq).  ``counters``:
-    ``ns, start_val``; a collection without a counter starts at 0.
-    Returns ``seq, ns, key, value, number``.
+    ``appends``: ``seq, ns, value`` (one row per seq; other columns are
+    carried along).  ``counters``: ``ns, start_val``; a collection without a
+    counter starts at 0.  Returns ``seq, ns, key, value, number`` and the
+    carried columns.
     """
-    numbered = number_rows(appends.select("seq", "ns", "value"), ["ns"], "seq", "k", width)
+    extra = [c for c in appends.columns if c not in ("seq", "ns", "value")]
+    numbered = number_rows(appends, ["ns"], "seq", "k", width)
     return (numbered.join(broadcast_if_small(counters), "ns", "left")
             .withColumn("number", F.coalesce(F.col("start_val"), F.lit(0)) + F.col("k"))
             .select("seq", "ns",
                     F.concat(F.col("ns"), F.lit("-"), F.col("number").cast("string")).alias("key"),
-                    "value", "number"))
+                    "value", "number", *extra))
 
 
 def advance_counters(appends: DataFrame, counters: DataFrame) -> DataFrame:

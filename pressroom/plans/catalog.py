@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.columns import english_date, french_date, utc_day
 from pressroom.operators import catalog as cat
-from pressroom.operators import keyed, media
+from pressroom.operators import keyed, media, rollforward, snapshots
 from pressroom.plans.common import write_run
+from pressroom.session import new_run_dir
 from pressroom.sources import read_table
 
 PLACEHOLDER = "NO_IMAGE"
@@ -196,3 +197,38 @@ def photo_download(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("book_id"), F.col("status").alias("_s"), "content")
     j = ids.join(books, "book_id", "left")
     return j.select("book_id", F.coalesce("_s", F.lit("unknown_id")).alias("status"), "content")
+
+
+def rollforward_catalog(spark: SparkSession, catalog: DataFrame, posts: DataFrame, root: str,
+                        placeholder: str = PLACEHOLDER) -> DataFrame:
+    """Write one catalog snapshot per day of posts under ``root``; returns dated posts.
+
+    When ``root`` already holds snapshots, the run restarts from the last
+    written one and only writes later days.
+    """
+    dated = rollforward.arrival_days(keyed.dedupe(posts, "seq"), "submitted_at").cache()
+    last = snapshots.last_written_day(spark, root)
+    todo = dated
+    if last is not None:
+        catalog = snapshots.read_snapshot(spark, root, last)
+        todo = dated.filter(F.col("day") > F.lit(last))
+    versions = rollforward.catalog_versions(catalog, todo, placeholder)
+    snapshots.write_snapshots(snapshots.explode_versions(versions, snapshots.day_index(todo)), root)
+    return dated
+
+
+def catalog_daily_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply form posts a day at a time; catalog size and post outcomes per day."""
+    root = f"{new_run_dir(spark, 'catalog_daily_rollforward')}/snapshots"
+    dated = rollforward_catalog(spark, stored_catalog(spark, data_dir), read_table(spark, data_dir, "book_edits"),
+                                root)
+    books = spark.read.parquet(root).groupBy("day").agg(F.count(F.lit(1)).alias("books"))
+    checked = cat.edit_errors(dated)
+    outcomes = checked.groupBy("day").agg(
+        F.count(F.when(F.size("errors") == 0, 1)).alias("accepted"),
+        F.count(F.when(F.size("errors") > 0, 1)).alias("rejected"))
+    deletes = dated.filter(F.col("action") == "delete").groupBy("day").agg(F.count(F.lit(1)).alias("deletes"))
+    days = dated.select("day").distinct()
+    out = days.join(books, "day", "left").join(outcomes, "day", "left").join(deletes, "day", "left")
+    return out.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                               for c in ["books", "accepted", "rejected", "deletes"]])

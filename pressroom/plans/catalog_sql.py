@@ -115,7 +115,7 @@ SELECT seq, book_id, len(form_errors) = 0 AS valid, form_errors AS errors FROM c
 EDIT_REJECTS_SQL = f"""WITH {_EDITS}
 SELECT seq, book_id, errors FROM merge_checked WHERE len(errors) > 0"""
 
-_MERGE = f"""{_IMPORT}, {_EDITS},
+_MERGE_EVENTS = f"""{_IMPORT}, {_EDITS},
 base AS (SELECT substr(key, 6) AS id, name, publisher, date_of_publication, description, photo FROM store_books WHERE ok),
 ev AS (
   SELECT id, 'base' AS kind, -9223372036854775808 AS ord, NULL::BIGINT AS seq, name, publisher, date_of_publication,
@@ -127,7 +127,9 @@ ev AS (
          CASE WHEN coalesce(read_error, false) THEN $placeholder ELSE to_base64(content) END
   FROM merge_checked WHERE len(errors) = 0
   UNION ALL
-  SELECT book_id, 'delete', seq, seq, NULL, NULL, NULL, NULL, false, NULL FROM edits WHERE action = 'delete'),
+  SELECT book_id, 'delete', seq, seq, NULL, NULL, NULL, NULL, false, NULL FROM edits WHERE action = 'delete')""".replace("$placeholder", "'NO_IMAGE'")
+
+_MERGE = _MERGE_EVENTS + """,
 per AS (
   SELECT id, arg_max_null(kind, ord) AS last_kind, arg_max_null(seq, ord) AS last_seq,
          arg_max_null(name, ord) AS name, arg_max_null(publisher, ord) AS publisher,
@@ -189,3 +191,22 @@ s AS (SELECT substr(key, 6) AS id, photo, {_DECODE} AS status FROM store_books W
 SELECT e.book_id, coalesce(s.status, 'unknown_id') AS status,
        CASE WHEN s.status = 'ok' THEN {_DECODED.replace('photo', 's.photo')} END AS content
 FROM (SELECT DISTINCT book_id FROM book_edits) e LEFT JOIN s ON s.id = e.book_id"""
+
+# Catalog size and post outcomes per day; each day's catalog is the merge of
+# every post up to the day's last post.
+DAILY_ROLLFORWARD_SQL = f"""WITH {_MERGE_EVENTS},
+days AS (SELECT day, max(seq) AS close_seq FROM (
+           SELECT seq, CAST(max(submitted_at) OVER (ORDER BY seq) AT TIME ZONE 'UTC' AS DATE) AS day FROM edits) GROUP BY day),
+post_days AS (SELECT e.seq, e.action, d.day FROM edits e JOIN days d
+              ON e.seq <= d.close_seq AND e.seq > coalesce((SELECT max(close_seq) FROM days p WHERE p.day < d.day), -1)),
+per AS (
+  SELECT d.day, ev.id, arg_max_null(ev.kind, ev.ord) AS last_kind,
+         max(ev.ord) FILTER (WHERE ev.kind = 'delete') AS last_delete,
+         max(ev.ord) FILTER (WHERE ev.decides) AS photo_ord
+  FROM days d JOIN ev ON ev.ord <= d.close_seq GROUP BY d.day, ev.id)
+SELECT d.day,
+  (SELECT count(*) FROM per WHERE per.day = d.day AND last_kind <> 'delete') AS books,
+  (SELECT count(*) FROM merge_checked m JOIN post_days p USING (seq) WHERE p.day = d.day AND len(m.errors) = 0) AS accepted,
+  (SELECT count(*) FROM merge_checked m JOIN post_days p USING (seq) WHERE p.day = d.day AND len(m.errors) > 0) AS rejected,
+  (SELECT count(*) FROM post_days p WHERE p.day = d.day AND p.action = 'delete') AS deletes
+FROM days d"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import json_object, key_namespace, utc_day
-from pressroom.operators import keyed
+from pressroom.operators import keyed, rollforward, snapshots
 from pressroom.operators.joins import broadcast_if_small
 from pressroom.operators.ordered import number_rows, previous_in_group, running_max_before
 from pressroom.plans.common import (
     NAMESPACES, current_version_path, publish_version, write_run,
 )
-from pressroom.session import work_root
+from pressroom.session import new_run_dir, work_root
 from pressroom.sources import read_table
 
 
@@ -284,3 +284,36 @@ def user_body_json_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(json_object("value")).alias("json_objects"),
         F.count(F.when(F.col("value") == "", 1)).alias("empty"),
         F.count(F.when(F.char_length("value") > 1000, 1)).alias("long_values"))
+
+
+def rollforward_kv(spark: SparkSession, store: DataFrame, log: DataFrame, root: str) -> None:
+    """Write one snapshot of the key/value table per day under ``root``.
+
+    When ``root`` already holds snapshots, the run restarts from the last
+    written one and only writes later days.
+    """
+    days = rollforward.arrival_days(keyed.dedupe(log, "seq"), "ts")
+    last = snapshots.last_written_day(spark, root)
+    if last is None:
+        base = store.select("key", "value", F.lit(None).cast("long").alias("seq"))
+    else:
+        base = snapshots.read_snapshot(spark, root, last).select("key", "value", "seq")
+        days = days.filter(F.col("day") > F.lit(last))
+    days = days.cache()
+    versions = rollforward.kv_versions(base, days)
+    day_idx = snapshots.day_index(days)
+    snapshots.write_snapshots(snapshots.explode_versions(versions, day_idx), root)
+    days.unpersist()
+
+
+def kv_daily_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the key/value table forward a day at a time; entries per day and collection."""
+    root = f"{new_run_dir(spark, 'kv_daily_rollforward')}/snapshots"
+    rollforward_kv(spark, _store(spark, data_dir), read_table(spark, data_dir, "kv_changes"), root)
+    snaps = spark.read.parquet(root)
+    ns = key_namespace("key")
+    counts = (snaps.filter(ns.isin(*NAMESPACES)).groupBy("day", ns.alias("ns"))
+              .agg(F.count(F.lit(1)).alias("entries")))
+    grid = snaps.select("day").distinct().select("day", F.explode(F.array(*[F.lit(n) for n in NAMESPACES])).alias("ns"))
+    return (grid.join(counts, ["day", "ns"], "left")
+            .select("day", "ns", F.coalesce("entries", F.lit(0)).cast("long").alias("entries")))

@@ -153,3 +153,33 @@ SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS writes,
        count(*) FILTER (WHERE value = '') AS empty,
        count(*) FILTER (WHERE length(value) > 1000) AS long_values
 FROM log WHERE ns = 'user' AND op IN ('put', 'append') GROUP BY ALL"""
+
+# Entries per collection at the close of each day, days taken from the
+# greatest client time seen so far in arrival order.  The replay of every
+# prefix of the log is spelled out row by row with a correlated query.
+DAILY_ROLLFORWARD_SQL = """WITH RECURSIVE
+log0 AS (SELECT * FROM kv_changes QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+logd AS (SELECT *, CAST(max(ts) OVER (ORDER BY seq) AT TIME ZONE 'UTC' AS DATE) AS day FROM log0),
+days AS (SELECT day, max(seq) AS close_seq FROM logd GROUP BY day),
+counters AS (SELECT left(key, length(key) - 8) AS ns, coalesce(try_cast(value AS BIGINT), 0) AS start_val
+             FROM kv_store WHERE suffix(key, '_nextval')),
+appends AS (SELECT a.seq, a.ns, a.value,
+                   coalesce(c.start_val, 0) + row_number() OVER (PARTITION BY a.ns ORDER BY a.seq) - 1 AS num
+            FROM logd a LEFT JOIN counters c USING (ns) WHERE a.op = 'append'),
+events AS (
+  SELECT key, NULL::BIGINT AS seq, 'put' AS op FROM kv_store
+  UNION ALL SELECT key, seq, op FROM logd WHERE op IN ('put', 'delete')
+  UNION ALL SELECT ns || '-' || CAST(num AS VARCHAR), seq, 'put' FROM appends),
+per_day AS (
+  SELECT d.day, e.key,
+         arg_max(e.op, coalesce(e.seq, -9223372036854775808)) AS op,
+         max(coalesce(e.seq, -9223372036854775808)) AS ord
+  FROM days d JOIN events e ON coalesce(e.seq, -9223372036854775808) <= d.close_seq
+  GROUP BY d.day, e.key),
+live AS (
+  SELECT p.day, p.key FROM per_day p
+  WHERE p.op = 'put' AND NOT EXISTS (
+    SELECT 1 FROM logd t, days d WHERE d.day = p.day AND t.op = 'truncate' AND t.seq <= d.close_seq
+      AND t.seq > p.ord AND starts_with(p.key, t.ns || '-')))
+SELECT d.day, n.ns, (SELECT count(*) FROM live l WHERE l.day = d.day AND starts_with(l.key, n.ns || '-')) AS entries
+FROM days d, (VALUES ('user'), ('record'), ('book')) n(ns)"""
