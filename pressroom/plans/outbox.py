@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.columns import utc_day
 from pressroom.operators import outbox as ob
+from pressroom.operators import risk
 from pressroom.plans.common import write_run
 from pressroom.sources import read_table
 
@@ -103,3 +104,26 @@ def sms_answer_latency_approx(spark: SparkSession, data_dir: str, accuracy: int
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     per = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return per.select("day", "n", *[F.get("_q", i).alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def sms_failure_model(spark: SparkSession, data_dir: str, train_share: float = 0.8,
+                      threshold: float = 0.5) -> DataFrame:
+    """Learn which sendable requests end in ERROR and score the newest ones.
+
+    Requests are split by time: the oldest ``train_share`` train a logistic
+    regression, the rest are scored as new requests.  Returns, for every
+    scored request, its risk, the predicted outcome and the actual one.
+    """
+    requests = _requests(spark, data_dir)
+    outbox_ids = prepared(spark, data_dir)[0].select("transaction_id")
+    status = settled(spark, data_dir).select("transaction_id", "status")
+    rows = (requests.join(outbox_ids, "transaction_id", "left_semi").join(status, "transaction_id")
+            .withColumn("label", (F.col("status") == ob.ERROR).cast("double")))
+    rows = risk.request_features(rows)
+    cut = rows.select(F.unix_micros("requested_at").alias("t")).approxQuantile("t", [train_share], 0.001)[0]
+    older = F.unix_micros("requested_at") <= F.lit(int(cut))
+    model = risk.train(rows.filter(older))
+    scored = risk.score(model, rows.filter(~older))
+    return scored.select("transaction_id", "requested_at", "risk",
+                         (F.col("risk") >= threshold).alias("predicted_error"),
+                         (F.col("label") == 1.0).alias("actual_error"))
