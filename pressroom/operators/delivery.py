@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.operators.ordered import bucket_scan, previous_in_group, running_sum
+from pressroom.operators.ordered import DEFAULT_WIDTH, bucket_scan, previous_in_group, running_sum
 
 # Messages per bucket of the interval join; spans are copied once per bucket
 # they overlap, so larger buckets mean fewer copies but more wasted pairs.
@@ -26,7 +26,7 @@ MESSAGES_PER_BUCKET = 50_000
 
 
 def annotate_controls(controls: DataFrame, by: list[str], opens: list[str],
-                      closes: list[str]) -> DataFrame:
+                      closes: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
     """Mark each control event (one row per seq) with the state it found.
 
     Adds ``was_live`` (the connection was live just before), ``opens_span``,
@@ -37,7 +37,7 @@ def annotate_controls(controls: DataFrame, by: list[str], opens: list[str],
           .withColumn("_is_close", F.col("kind").isin(*closes))
           .withColumn("_open_kind_seq", F.when(F.col("_is_open"), F.col("seq"))))
     ev = bucket_scan(ev, by, "seq", prev={"_p_open": "_is_open"},
-                     max_before={"_prior_open": "_open_kind_seq"})
+                     max_before={"_prior_open": "_open_kind_seq"}, width=width)
     return (ev.withColumn("was_live", F.coalesce(F.col("_p_open"), F.lit(False)))
             .withColumn("opens_span", F.col("_is_open") & ~F.col("was_live"))
             .withColumn("closes_span", F.col("_is_close") & F.col("was_live"))
@@ -45,29 +45,31 @@ def annotate_controls(controls: DataFrame, by: list[str], opens: list[str],
             .drop("_is_open", "_is_close", "_p_open", "_open_kind_seq", "_prior_open"))
 
 
-def live_since(annotated: DataFrame, by: list[str]) -> DataFrame:
+def live_since(annotated: DataFrame, by: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``live_since``: start of the span an event falls in, null when not live."""
     ev = annotated.withColumn("_open_seq", F.when(F.col("opens_span"), F.col("seq")))
-    ev = bucket_scan(ev, by, "seq", max_before={"live_since": "_open_seq"})
+    ev = bucket_scan(ev, by, "seq", max_before={"live_since": "_open_seq"}, width=width)
     return ev.withColumn("live_since", F.when(F.col("was_live"), F.col("live_since"))).drop("_open_seq")
 
 
-def spans(annotated: DataFrame, by: list[str], end_kind: bool = False) -> DataFrame:
+def spans(annotated: DataFrame, by: list[str], end_kind: bool = False,
+          width: int = DEFAULT_WIDTH) -> DataFrame:
     """Spans ``by..., start_seq, end_seq`` (and ``end_kind``) from annotated controls."""
     edges = annotated.filter(F.col("opens_span") | F.col("closes_span"))
     # Opens and closes alternate within a group, so the close of a span is
     # the edge right after its open: the previous edge in reversed order.
     edges = edges.withColumn("_rev", -F.col("seq"))
-    nxt = previous_in_group(edges, by, "_rev", ["seq", "kind"], prefix="n_")
+    nxt = previous_in_group(edges, by, "_rev", ["seq", "kind"], prefix="n_", width=width)
     out = nxt.filter("opens_span").select(*by, F.col("seq").alias("start_seq"),
                                           F.col("n_seq").alias("end_seq"), F.col("n_kind").alias("end_kind"))
     return out if end_kind else out.drop("end_kind")
 
 
-def live_counts(events: DataFrame, by: list[str]) -> DataFrame:
+def live_counts(events: DataFrame, by: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``live``: connections live at each row, from ``opens_span``/``closes_span``."""
     delta = (F.when(F.col("opens_span"), 1).when(F.col("closes_span"), -1).otherwise(0))
-    return running_sum(events.withColumn("_delta", delta), by, "seq", "_delta", "live").drop("_delta")
+    return running_sum(events.withColumn("_delta", delta), by, "seq", "_delta", "live",
+                       width=width).drop("_delta")
 
 
 def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
@@ -99,7 +101,16 @@ def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
          .filter(F.col("end_seq").isNull() | (F.col("end_seq") - 1 >= F.lit(lo)))
          .filter(F.col("start_seq") + 1 <= F.lit(hi))
          .withColumn("_b", F.explode(F.sequence(first, last))))
-    cond = [m[c] == s[c] for c in by] + [m["_b"] == s["_b"], s["start_seq"] < m["seq"],
-                                          s["end_seq"].isNull() | (m["seq"] < s["end_seq"])]
+    m, s = m.alias("_m"), s.alias("_s")
+
+    def mc(c):
+        return F.col(f"_m.`{c}`")
+
+    def sc(c):
+        return F.col(f"_s.`{c}`")
+
+    cond = [mc(c) == sc(c) for c in by] + [mc("_b") == sc("_b"), sc("start_seq") < mc("seq"),
+                                           sc("end_seq").isNull() | (mc("seq") < sc("end_seq"))]
     joined = m.join(s, cond)
-    return joined.select(m["*"], *[s[c] for c in s.columns if c not in by and c != "_b"]).drop("_b")
+    span_cols = [c for c in span_rows.columns if c not in by]
+    return joined.select(*[mc(c) for c in messages.columns], *[sc(c) for c in span_cols])

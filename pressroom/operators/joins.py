@@ -26,11 +26,11 @@ def join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inne
     The right side's copies of ``cols`` are dropped, as with ``join(on=[...])``.
     """
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
     joined = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return joined
     if how in ("right", "right_outer", "full", "full_outer", "outer"):
         for c in cols:
-            joined = joined.withColumn(c, F.coalesce(left[c], F.col(f"_r_{c}")))
+            joined = joined.withColumn(c, F.coalesce(F.col(c), F.col(f"_r_{c}")))
     return joined.drop(*[f"_r_{c}" for c in cols])
