@@ -45,8 +45,8 @@ def assign_keys(appends: DataFrame, counters: DataFrame,
                 width: int = DEFAULT_WIDTH) -> DataFrame:
     """Give appends consecutive keys ``<ns>-<counter + k>``.
 
-    ``appends``: ``seq, ns, value`` (one row per seq; other columns are
-    carried along).  ``counters``: ``ns, start_val``; a collection without a
+    ``appends``: ``seq, ns, value`` (copies of a seq get the same key; other
+    columns are carried along).  ``counters``: ``ns, start_val``; a collection without a
     counter starts at 0.  Returns ``seq, ns, key, value, number`` and the
     carried columns.
     """
@@ -60,21 +60,28 @@ def assign_keys(appends: DataFrame, counters: DataFrame,
 
 
 def advance_counters(appends: DataFrame, counters: DataFrame) -> DataFrame:
-    """Counters after the appends: ``ns, start_val, appends, next_val, last_seq``.
+    """Counters after numbered appends (``assign_keys`` output):
+    ``ns, start_val, appends, next_val, last_seq``.
 
     Only collections with appends appear; ``last_seq`` is their last append.
+    Copies of an append share its number, so they are counted once.
     """
-    used = appends.groupBy("ns").agg(F.count(F.lit(1)).alias("appends"),
+    used = appends.groupBy("ns").agg(F.max("number").alias("_last_number"),
                                       F.max("seq").alias("last_seq"))
     return (used.join(counters, "ns", "left")
             .withColumn("start_val", F.coalesce(F.col("start_val"), F.lit(0)))
-            .withColumn("next_val", F.col("start_val") + F.col("appends"))
+            .withColumn("next_val", F.col("_last_number") + 1)
+            .withColumn("appends", F.col("next_val") - F.col("start_val"))
             .select("ns", "start_val", "appends", "next_val", "last_seq"))
 
 
 def log_events(log: DataFrame, counters: DataFrame,
                width: int = DEFAULT_WIDTH) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split a deduplicated log into keyed events, truncations and new counters.
+    """Split a log into keyed events, truncations and new counters.
+
+    Redelivered rows are identical copies: last-writer-wins and maxima are
+    unaffected by them, and copies of an append receive the same number,
+    so the log is never shuffled by ``seq`` just to drop them.
 
     Returns ``(events, truncations, advanced)``: events are ``key, value,
     seq, op`` with appends turned into puts of their assigned keys and the
@@ -85,9 +92,9 @@ def log_events(log: DataFrame, counters: DataFrame,
     keyed = (log.filter(F.col("op").isin("put", "delete"))
              .select("key", "value", "seq", "op"))
     appends = log.filter(F.col("op") == "append").select("seq", "ns", "value")
-    assigned = (assign_keys(appends, counters, width)
-                .select("key", "value", "seq", F.lit("put").alias("op")))
-    advanced = advance_counters(appends, counters)
+    numbered = assign_keys(appends, counters, width)
+    assigned = numbered.select("key", "value", "seq", F.lit("put").alias("op"))
+    advanced = advance_counters(numbered, counters)
     counter_puts = advanced.select(counter_key("ns").alias("key"),
                                    F.col("next_val").cast("string").alias("value"),
                                    F.col("last_seq").alias("seq"), F.lit("put").alias("op"))
@@ -128,7 +135,6 @@ def replay_changes(store: DataFrame, log: DataFrame,
     """
     if "seq" not in store.columns:
         store = store.withColumn("seq", F.lit(None).cast("long"))
-    log = dedupe(log, "seq")
     events, truncations, _ = log_events(log, store_counters(store), width)
     state = latest_state(store.select("key", "value", "seq"), events, truncations)
     return state.filter(F.col("op") == "put").select("key", "value", "seq")

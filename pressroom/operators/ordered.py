@@ -92,10 +92,20 @@ def bucket_scan(df: DataFrame, by: list[str], order: str, *,
 
 def number_rows(df: DataFrame, by: list[str], order: str, out: str = "k",
                 width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... in ``order`` within each ``by`` group, no gaps."""
-    one = df.withColumn("_one", F.lit(1).cast("long"))
-    return (bucket_scan(one, by, order, sum_before={out: "_one"}, width=width)
-            .withColumn(out, F.col(out).cast("long")).drop("_one"))
+    """Add ``out``: 0, 1, 2, ... in ``order`` within each ``by`` group, no gaps.
+
+    Rows sharing ``order`` within a group are copies and get the same
+    number.  The input is shuffled once, by (group, bucket): bucket sizes
+    are read off the numbered buckets themselves.
+    """
+    d = df.withColumn(_B, F.floor(F.col(order) / F.lit(width)))
+    ranked = d.withColumn("_r", F.dense_rank().over(Window.partitionBy(*by, _B).orderBy(order)) - 1)
+    sizes = ranked.groupBy(*by, _B).agg((F.max("_r") + 1).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (join_on(ranked, offsets, [*by, _B])
+            .withColumn(out, (F.col("_off") + F.col("_r")).cast("long"))
+            .drop(_B, "_off", "_r"))
 
 
 def previous_in_group(df: DataFrame, by: list[str], order: str, cols: list[str],
