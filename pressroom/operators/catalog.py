@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.columns import base64_text, json_object, strict_date, utf16_length
+from pressroom.functions.columns import base64_text, english_date, french_date, json_object, strict_date
+from pressroom.operators import entities, quality
 
 BOOK_FIELDS = ["id", "name", "publisher", "date_of_publication", "description", "photo"]
 # Largest accepted upload: 5 MB.
 MAX_UPLOAD_BYTES = 5_242_880
 # Declared content types accepted as images (exact, case-sensitive).
 IMAGE_TYPES = ["image/jpeg", "image/png", "image/gif"]
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _LONG_MIN = -(1 << 63)
 
 
@@ -48,18 +48,15 @@ def load_seed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return catalog, rejects
 
 
-def book_json(df: DataFrame) -> Column:
-    """JSON text of a catalog row; null fields are written as JSON null."""
-    obj = F.struct(F.col("id"), F.col("name"), F.col("publisher"),
-                   F.date_format("date_of_publication", "yyyy-MM-dd").alias("dateOfPublication"),
-                   F.col("description"), F.col("photo"))
-    return F.to_json(obj, {"ignoreNullFields": "false"})
+# JSON field names of a stored book, by catalog column.
+BOOK_JSON_FIELDS = {"id": "id", "name": "name", "publisher": "publisher",
+                    "date_of_publication": "dateOfPublication", "description": "description", "photo": "photo"}
+BOOK_TYPES = {"date_of_publication": "date"}
 
 
 def catalog_to_kv(catalog: DataFrame) -> DataFrame:
     """Catalog rows -> ``key, value`` pairs ``book-<id>`` / JSON."""
-    return catalog.select(F.concat(F.lit("book-"), F.col("id")).alias("key"),
-                          book_json(catalog).alias("value"))
+    return entities.export_entities(catalog, "book-", "id", BOOK_JSON_FIELDS)
 
 
 def kv_to_catalog(kv: DataFrame) -> DataFrame:
@@ -69,41 +66,22 @@ def kv_to_catalog(kv: DataFrame) -> DataFrame:
     ``dateOfPublication`` is present, not null and not a ``yyyy-MM-dd``
     date; then every typed column is null.
     """
-    books = kv.filter(F.col("key").startswith("book-")).select("key", json_object("value").alias("_v"))
-
-    def text(field: str) -> Column:
-        return F.try_variant_get("_v", f"$.{field}", "string")
-
-    date_v = F.try_variant_get("_v", "$.dateOfPublication", "variant")
-    date_type = F.schema_of_variant(date_v)
-    date_txt = F.try_variant_get("_v", "$.dateOfPublication", "string")
-    parsed_date = F.when((date_type == "STRING") & date_txt.rlike(ISO_DATE_TEXT),
-                         F.try_to_date(date_txt, "yyyy-MM-dd"))
-    date_ok = date_v.isNull() | (date_type == "VOID") | parsed_date.isNotNull()
-    ok = F.col("_v").isNotNull() & date_ok
-    typed = {"id": text("id"), "name": text("name"), "publisher": text("publisher"),
-             "date_of_publication": parsed_date, "description": text("description"),
-             "photo": text("photo")}
-    return books.select("key", ok.alias("ok"),
-                        *[F.when(ok, c).alias(n) for n, c in typed.items()])
-
-
-def book_errors(name: Column, publisher: Column, date_text: Column) -> Column:
-    """Form errors of a book save, in rule order."""
-    return F.array_compact(F.array(
-        F.when(name.isNull() | (name == ""), F.lit("name.not_empty")),
-        F.when(name.isNotNull() & ~utf16_length(name).between(5, 100), F.lit("name.size")),
-        F.when(publisher.isNull() | (publisher == ""), F.lit("publisher.not_empty")),
-        F.when(date_text.isNotNull() & (date_text != "") & strict_date(date_text).isNull(),
-               F.lit("date_of_publication.invalid")),
-    ))
+    return entities.import_entities(kv, "book-", BOOK_JSON_FIELDS, BOOK_TYPES)
+
+
+def catalog_report(books: DataFrame, view: str = "list", locale: str = "en") -> DataFrame:
+    """The list view (medium date) or the detail view (long date, description,
+    photo link) of catalog rows, in English or French."""
+    fmt = english_date if locale == "en" else french_date
+    if view == "list":
+        return books.select("id", "name", "publisher", fmt("date_of_publication").alias("published"))
+    return books.select("id", "name", "publisher", fmt("date_of_publication", long=True).alias("published"),
+                        "description", F.concat(F.lit("/book/photo/"), F.col("id")).alias("photo_url"))
 
 
 def validate_saves(edits: DataFrame) -> DataFrame:
-    """Saves of the form posts with ``errors`` and ``valid``."""
-    saves = edits.filter(F.col("action") == "save")
-    errors = book_errors(F.col("name"), F.col("publisher"), F.col("date_of_publication"))
-    return saves.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    """Saves of the form posts with ``errors`` and ``valid`` under the book rules."""
+    return quality.check(edits.filter(F.col("action") == "save"), quality.book_rules())
 
 
 def edit_errors(edits: DataFrame) -> DataFrame:

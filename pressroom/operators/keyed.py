@@ -166,6 +166,12 @@ def flag_deleted(table: DataFrame, keys: DataFrame, key: str = "key") -> DataFra
             .drop("_k", "_hit"))
 
 
+def delete_keys(table: DataFrame, keys: DataFrame, key: str = "key") -> tuple[DataFrame, DataFrame]:
+    """``(survivors, removed rows)`` after deleting the keys named in ``keys``."""
+    names = keys.select(F.col(key)).filter(F.col(key).isNotNull()).distinct()
+    return table.join(names, key, "left_anti"), table.join(names, key, "left_semi")
+
+
 def scan_namespace(kv: DataFrame, ns: str) -> DataFrame:
     """Entries of one collection: keys starting with ``<ns>-`` exactly."""
     return kv.filter(F.col("key").startswith(f"{ns}-"))

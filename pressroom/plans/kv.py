@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import json_object, key_namespace, utc_day
-from pressroom.operators import keyed, rollforward, snapshots
+from pressroom.operators import keyed, quality, rollforward, snapshots
 from pressroom.operators.joins import broadcast_if_small
 from pressroom.operators.ordered import number_rows, previous_in_group, running_max_before
 from pressroom.plans.common import (
@@ -195,10 +195,7 @@ def kv_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check record writes: the data must not be empty; invalid ones are quarantined."""
     rows = _log(spark, data_dir).filter((F.col("ns") == "record") & F.col("op").isin("put", "append"))
-    errors = F.array_compact(F.array(
-        F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("data.not_empty"))))
-    checked = rows.select("seq", "op", "value", errors.alias("errors"))
-    checked = checked.withColumn("valid", F.size("errors") == 0)
+    checked = quality.check(rows.select("seq", "op", "value"), quality.record_rules("value"))
     run = write_run(spark, checked, "record_validation", "checked", ["valid"])
     return run.select("seq", "op", "valid", "errors")
 
