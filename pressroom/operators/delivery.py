@@ -18,10 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressroom.operators.joins import broadcast_if_small, join_on
 from pressroom.operators.ordered import DEFAULT_WIDTH, bucket_scan, previous_in_group, running_sum
 
-# Messages per bucket of the interval join; spans are copied once per bucket
-# they overlap, so larger buckets mean fewer copies but more wasted pairs.
+# Messages of one topic per bucket of the interval join; spans are copied
+# once per bucket they overlap, so larger buckets mean fewer copies but more
+# pairs tested at a span's two ends.
 MESSAGES_PER_BUCKET = 50_000
 
 
@@ -77,30 +79,33 @@ def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
     """One row per (message, span) with ``start_seq < seq < end_seq``.
 
     ``messages`` carry ``seq`` and the ``by`` columns; ``span_rows`` carry
-    ``by``, ``start_seq``, ``end_seq``.  Both sides are cut into buckets of
-    consecutive ``seq``; a span is copied to every bucket it overlaps (open
-    spans up to the last message) and the join is on ``by`` plus the
-    bucket, so a busy topic is spread over many tasks.
+    ``by``, ``start_seq``, ``end_seq``.  Each group (topic) is cut into
+    buckets of consecutive ``seq`` holding about ``messages_per_bucket`` of
+    its messages; a span is copied to every bucket of its group it overlaps
+    (open spans up to the group's last message) and the join is on the group
+    plus the bucket.  A busy topic is thus spread over many tasks, and a
+    span is copied about once per ``messages_per_bucket`` deliveries.
     """
-    stats = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                         F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
-        return messages.join(span_rows, by).limit(0).drop("start_seq", "end_seq")
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    buckets = max(1, -(-n // messages_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
+    keys = by or ["_all"]
+    m = messages if by else messages.withColumn("_all", F.lit(0))
+    s = span_rows if by else span_rows.withColumn("_all", F.lit(0))
+    per_group = m.groupBy(*keys).agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"),
+                                     F.count(F.lit(1)).alias("_n"))
+    buckets = F.ceil(F.col("_n") / F.lit(messages_per_bucket))
+    stats = broadcast_if_small(per_group.select(
+        *keys, "_lo", "_hi", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets)).alias("_w")))
 
     def bucket(c):
-        return F.floor((c - F.lit(lo)) / F.lit(width))
+        return F.floor((c - F.col("_lo")) / F.col("_w"))
 
-    m = messages.withColumn("_b", bucket(F.col("seq")))
-    first = F.greatest(bucket(F.col("start_seq") + 1), F.lit(0))
-    last = F.least(bucket(F.coalesce(F.col("end_seq") - 1, F.lit(hi))), bucket(F.lit(hi)))
+    m = join_on(m, stats, keys).withColumn("_b", bucket(F.col("seq"))).drop("_lo", "_hi", "_w")
     room = F.col("end_seq").isNull() | (F.col("end_seq") - F.col("start_seq") > 1)
-    s = (span_rows.filter(room)
-         .filter(F.col("end_seq").isNull() | (F.col("end_seq") - 1 >= F.lit(lo)))
-         .filter(F.col("start_seq") + 1 <= F.lit(hi))
-         .withColumn("_b", F.explode(F.sequence(first, last))))
+    s = (join_on(s.filter(room), stats, keys)
+         .filter(F.col("end_seq").isNull() | (F.col("end_seq") - 1 >= F.col("_lo")))
+         .filter(F.col("start_seq") + 1 <= F.col("_hi")))
+    first = F.greatest(bucket(F.col("start_seq") + 1), F.lit(0))
+    last = F.least(bucket(F.coalesce(F.col("end_seq") - 1, F.col("_hi"))), bucket(F.col("_hi")))
+    s = s.withColumn("_b", F.explode(F.sequence(first, last))).drop("_lo", "_hi", "_w")
     m, s = m.alias("_m"), s.alias("_s")
 
     def mc(c):
@@ -109,8 +114,8 @@ def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
     def sc(c):
         return F.col(f"_s.`{c}`")
 
-    cond = [mc(c) == sc(c) for c in by] + [mc("_b") == sc("_b"), sc("start_seq") < mc("seq"),
-                                           sc("end_seq").isNull() | (mc("seq") < sc("end_seq"))]
+    cond = [mc(c).eqNullSafe(sc(c)) for c in keys] + [mc("_b") == sc("_b"), sc("start_seq") < mc("seq"),
+                                                      sc("end_seq").isNull() | (mc("seq") < sc("end_seq"))]
     joined = m.join(s, cond)
     span_cols = [c for c in span_rows.columns if c not in by]
     return joined.select(*[mc(c) for c in messages.columns], *[sc(c) for c in span_cols])
