@@ -193,3 +193,19 @@ def socket_broadcast_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = socket_spans(spark, data_dir).select("session_id", "start_seq", "end_seq")
     d = delivery.fan_out(msgs, spans, [])
     return write_run(spark, d.select("seq", "session_id", "text"), "socket_broadcast_fan_out", "deliveries")
+
+
+def topic_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most connections live at once on each topic, and when the peak was first reached.
+
+    The live count after each subscribe or leave is a running sum of +1 at
+    span opens and -1 at closes; the peak is its maximum, which sizes the
+    largest fan-out a single comment of the topic can cause.
+    """
+    edges = (annotated_controls(spark, data_dir).filter(F.col("opens_span") | F.col("closes_span"))
+             .select("topic", "seq", "opens_span", "closes_span"))
+    live = delivery.live_counts(edges, ["topic"])
+    best = F.min(F.struct((-F.col("live")).alias("neg"), F.col("seq").alias("seq")))
+    return (live.groupBy("topic").agg(best.alias("_b"), F.count(F.when(F.col("opens_span"), 1)).alias("spans"))
+            .select("topic", (-F.col("_b.neg")).cast("long").alias("peak_live"),
+                    F.col("_b.seq").alias("first_peak_seq"), "spans"))

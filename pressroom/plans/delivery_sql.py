@@ -73,3 +73,11 @@ FROM spans s"""
 SOCKET_FAN_OUT_SQL = f"""WITH {_SOCKET}
 SELECT m.seq, s.session_id, m.text FROM socket_log m JOIN spans s
   ON m.seq > s.open_seq AND (s.end_seq IS NULL OR m.seq < s.end_seq) WHERE m.kind = 'message'"""
+
+# Most connections live at once per topic and the first seq at that level.
+TOPIC_PEAK_CONCURRENCY_SQL = f"""WITH {_SPANS},
+e AS (SELECT topic, seq, CASE WHEN opens THEN 1 ELSE -1 END AS d, opens FROM edges),
+r AS (SELECT *, sum(d) OVER (PARTITION BY topic ORDER BY seq) AS live FROM e)
+SELECT topic, max(live)::BIGINT AS peak_live, arg_min(seq, (-live, seq)) AS first_peak_seq,
+       count(*) FILTER (WHERE opens) AS spans
+FROM r GROUP BY topic"""
