@@ -89,7 +89,7 @@ FROM (SELECT DISTINCT book_id FROM book_edits) e LEFT JOIN kv_store s ON s.key =
 UPSERT_PUTS_SQL = f"""WITH {_LOG},
 w AS (SELECT key, value, seq FROM log WHERE op = 'put'
       QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)
-SELECT key, value, NULL::BIGINT AS seq FROM kv_store WHERE key NOT IN (SELECT key FROM w)
+SELECT key, value, NULL::BIGINT AS seq FROM kv_store s WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.key = s.key)
 UNION ALL SELECT key, value, seq FROM w"""
 
 DELETE_KEYS_SQL = """

@@ -76,7 +76,7 @@ CASES = {
 ODD = ["kv_replay_current", "kv_snapshot_as_of", "append_overwrites", "late_change_rows", "kv_key_history",
        "catalog_seed_load", "catalog_import_kv", "catalog_edit_merge", "subscription_intervals", "comment_fan_out",
        "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "socket_session_spans", "sms_reconcile", "chat_rejects",
-       "media_export", "hot_key_share"]
+       "media_export", "hot_key_share", "kv_upsert_puts"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
