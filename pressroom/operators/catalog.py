@@ -96,19 +96,16 @@ def usable_upload() -> Column:
             & F.col("content_type").isin(*IMAGE_TYPES))
 
 
-def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple[DataFrame, DataFrame]:
-    """Apply form posts (one row per seq) to a catalog keyed by ``id``.
+EDIT_FIELDS = ["name", "publisher", "date_of_publication", "description"]
 
-    The catalog may carry ``last_seq`` from an earlier merge; it is kept for
-    rows no post touches.
-
-    Returns ``(catalog, rejects)``.  Rejected saves change nothing.  An
-    accepted save replaces every field; its photo is the upload when usable
-    (the placeholder on a read error), else the photo present at that
-    moment (even null), else the placeholder.  A delete ends the id's life,
-    so a re-created id never inherits an older photo.  All of it is one
-    aggregation per id: the latest decided photo counts only when it comes
-    after the id's last delete.
+
+def edit_events(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple[DataFrame, DataFrame]:
+    """Catalog rows and form posts as events ``id, kind, _ord, seq, fields, _decided``.
+
+    Returns ``(events, rejects)``; rejected saves are not events.  Catalog
+    rows come before every post; ``_decided`` is the photo an event settles
+    (the stored photo for a catalog row, the upload or the placeholder for a
+    save with a usable upload) and null when the event keeps the photo.
     """
     checked = edit_errors(edits)
     rejects = checked.filter(F.size("errors") > 0).select("seq", "book_id", "errors")
@@ -123,19 +120,55 @@ def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple
         F.col("book_id").alias("id"), F.lit("delete").alias("kind"), F.col("seq").alias("_ord"), "seq")
     base_seq = F.col("last_seq") if "last_seq" in catalog.columns else F.lit(None).cast("long")
     base = catalog.select("id", F.lit("base").alias("kind"), F.lit(_LONG_MIN).alias("_ord"),
-                          base_seq.alias("seq"), "name", "publisher",
-                          "date_of_publication", "description",
-                          F.struct(F.col("photo")).alias("_decided"))
-    events = base.unionByName(saves).unionByName(deletes, allowMissingColumns=True)
-    fields = ["name", "publisher", "date_of_publication", "description"]
-    per_id = events.groupBy("id").agg(
-        F.max_by(F.struct("kind", "seq", *fields), F.col("_ord")).alias("_last"),
+                          base_seq.alias("seq"), *EDIT_FIELDS, F.struct(F.col("photo")).alias("_decided"))
+    return base.unionByName(saves).unionByName(deletes, allowMissingColumns=True), rejects
+
+
+def aggregate_events(events: DataFrame) -> DataFrame:
+    """Per id: the last event, the last delete and the latest decided photo.
+
+    All three are maxima over the event order, so aggregates of separate
+    sets of events combine with ``combine_aggregates`` in any order.
+    """
+    return events.groupBy("id").agg(
+        F.max(F.struct(F.col("_ord"), "kind", "seq", *EDIT_FIELDS)).alias("_last"),
         F.max(F.when(F.col("kind") == "delete", F.col("_ord"))).alias("_last_delete"),
         F.max(F.when(F.col("_decided").isNotNull(),
                      F.struct(F.col("_ord"), F.col("_decided.photo").alias("photo")))).alias("_photo"))
-    live = per_id.filter(F.col("_last.kind") != "delete")
-    photo_counts = F.col("_last_delete").isNull() | (F.col("_photo._ord") > F.col("_last_delete"))
-    photo = F.when(F.col("_photo").isNotNull() & photo_counts, F.col("_photo.photo")).otherwise(F.lit(placeholder))
-    result = live.select("id", *[F.col(f"_last.{c}").alias(c) for c in fields], photo.alias("photo"),
-                         F.col("_last.seq").alias("last_seq"))
-    return result, rejects
+
+
+def combine_aggregates(*aggregates: DataFrame) -> DataFrame:
+    union = aggregates[0]
+    for a in aggregates[1:]:
+        union = union.unionByName(a)
+    return union.groupBy("id").agg(F.max("_last").alias("_last"), F.max("_last_delete").alias("_last_delete"),
+                                   F.max("_photo").alias("_photo"))
+
+
+def resolve(aggregates: DataFrame, placeholder: str) -> DataFrame:
+    """Catalog rows from per-id aggregates; ids whose last event is a delete are gone.
+
+    The latest decided photo counts only when it comes after the id's last
+    delete; otherwise the row was re-created without an upload and gets the
+    placeholder.
+    """
+    live = aggregates.filter(F.col("_last.kind") != "delete")
+    counts = F.col("_last_delete").isNull() | (F.col("_photo._ord") > F.col("_last_delete"))
+    photo = F.when(F.col("_photo").isNotNull() & counts, F.col("_photo.photo")).otherwise(F.lit(placeholder))
+    return live.select("id", *[F.col(f"_last.{c}").alias(c) for c in EDIT_FIELDS], photo.alias("photo"),
+                       F.col("_last.seq").alias("last_seq"))
+
+
+def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple[DataFrame, DataFrame]:
+    """Apply form posts (one row per seq) to a catalog keyed by ``id``.
+
+    The catalog may carry ``last_seq`` from an earlier merge; it is kept for
+    rows no post touches.  Returns ``(catalog, rejects)``.  Rejected saves
+    change nothing.  An accepted save replaces every field; its photo is the
+    upload when usable (the placeholder on a read error), else the photo
+    present at that moment (even null), else the placeholder.  A delete ends
+    the id's life, so a re-created id never inherits an older photo.  All of
+    it is one aggregation per id (see ``aggregate_events``).
+    """
+    events, rejects = edit_events(catalog, edits, placeholder)
+    return resolve(aggregate_events(events), placeholder), rejects
