@@ -7,7 +7,9 @@ counts to the open windows, and a window is emitted once the greatest
 event time seen has passed its end by ``allowed_lateness``.  A row that
 arrives for an already emitted window is emitted again as an increment,
 so nothing is lost; ``read_windows`` adds increments up.  ``flush`` emits
-what is still open once the input has ended.
+what is still open once the input has ended.  Distinct counts are emitted
+as the distinct values themselves and counted when read, so increments of
+a window never count one value twice.
 """
 
 from __future__ import annotations
@@ -77,9 +79,7 @@ def start_window_counts(spark: SparkSession, spec: WindowSpec, landing_dir: str,
         emitted = opened.filter("_final").drop("_final")
         if names is not None:
             names = names.withColumn("_final", final).cache()
-            distinct = (names.filter("_final").groupBy("window_start", *spec.keys)
-                        .agg(F.count(F.lit(1)).alias(spec.distinct_name)))
-            emitted = emitted.join(distinct, ["window_start", *spec.keys], "left")
+            tables.write(names.filter("_final").drop("_final"), "emitted_names", batch_id)
             tables.write(names.filter(~F.col("_final")).drop("_final"), "names", batch_id)
         tables.write(emitted, "emitted", batch_id)
         tables.write(opened.filter(~F.col("_final")).drop("_final"), "open", batch_id)
@@ -98,16 +98,13 @@ def flush(spark: SparkSession, spec: WindowSpec, output_root: str) -> None:
     if latest is None:
         return
     opened = spark.read.parquet(tables.path("open", latest))
-    emitted = opened
-    if spec.distinct_col is not None:
-        names = spark.read.parquet(tables.path("names", latest))
-        distinct = names.groupBy("window_start", *spec.keys).agg(F.count(F.lit(1)).alias(spec.distinct_name))
-        emitted = opened.join(distinct, ["window_start", *spec.keys], "left")
     flush_id = latest + 1
-    tables.write(emitted, "emitted", flush_id)
+    tables.write(opened, "emitted", flush_id)
     tables.write(opened.limit(0), "open", flush_id)
     if spec.distinct_col is not None:
-        tables.write(spark.read.parquet(tables.path("names", latest)).limit(0), "names", flush_id)
+        names = spark.read.parquet(tables.path("names", latest))
+        tables.write(names, "emitted_names", flush_id)
+        tables.write(names.limit(0), "names", flush_id)
     tables.write(spark.read.parquet(tables.path("clock", latest)), "clock", flush_id)
     tables.commit(spark, flush_id)
 
@@ -118,12 +115,19 @@ def read_windows(spark: SparkSession, spec: WindowSpec, output_root: str) -> Dat
     commits = tables.committed(spark)
     if commits is None:
         return None
-    rows = spark.read.parquet(f"{output_root.rstrip('/')}/emitted").withColumn("_batch", F.col("batch").cast("long"))
-    rows = rows.join(commits.select(F.col("batch_id").alias("_batch")).distinct(), "_batch", "left_semi")
-    sums = [F.sum(c).cast("long").alias(c) for c in spec.counts]
+    ok = commits.select(F.col("batch_id").alias("_batch")).distinct()
+
+    def committed(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{output_root.rstrip('/')}/{name}").withColumn("_batch", F.col("batch").cast("long"))
+        return rows.join(ok, "_batch", "left_semi")
+
+    keys = ["window_start", *spec.keys]
+    out = committed("emitted").groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in spec.counts])
     if spec.distinct_name:
-        sums.append(F.sum(F.coalesce(F.col(spec.distinct_name), F.lit(0))).cast("long").alias(spec.distinct_name))
-    return rows.groupBy("window_start", *spec.keys).agg(*sums)
+        names = committed("emitted_names").groupBy(*keys).agg(F.countDistinct("_d").alias(spec.distinct_name))
+        out = (out.join(names, keys, "left")
+               .withColumn(spec.distinct_name, F.coalesce(spec.distinct_name, F.lit(0)).cast("long")))
+    return out
 
 
 def change_volume_spec() -> WindowSpec:
