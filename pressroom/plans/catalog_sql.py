@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs, used by the tests."""
+"""SQL of the expected result (DuckDB dialect) for the catalog jobs, used by the tests."""
 
 _SEED = r"""seed_lines AS (
   SELECT line_id, file_name, line_no, line,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delivery jobs, used by the tests."""
+"""SQL of the expected result (DuckDB dialect) for the delivery jobs, used by the tests."""
 
 _SPANS = """tl AS (SELECT * FROM topic_log QUALIFY row_number() OVER (PARTITION BY seq) = 1),
 ctl AS (SELECT topic, subscriber_id, seq, kind,

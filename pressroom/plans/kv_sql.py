@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the key/value jobs, used by the tests.
+"""SQL of the expected result (DuckDB dialect) for the key/value jobs, used by the tests.
 
 Each constant states what one job returns over tables registered as views
 under their own names.  They are plain row-at-a-time definitions, written

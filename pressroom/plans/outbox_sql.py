@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the SMS and chat jobs, used by the tests."""
+"""SQL of the expected result (DuckDB dialect) for the SMS and chat jobs, used by the tests."""
 
 _OUTBOX = """rq AS (SELECT *, CASE WHEN target IS NULL OR target = '' THEN 'no_target'
                           WHEN message IS NULL THEN 'no_message' END AS reason FROM sms_requests),

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark result with SQL of the expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same(df, sql: str, data_dir: str) -> None:
-    """Spark result and reference SQL hold the same multiset of rows."""
+    """Spark result and SQL of the expected result hold the same multiset of rows."""
     scols, srows = spark_rows(df)
     dcols, drows = duck_rows(sql, data_dir)
     assert scols == dcols, (scols, dcols)

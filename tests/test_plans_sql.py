@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with SQL of the expected result returns the same rows as DuckDB over the same tables."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: laws and round trips over the small tables."""
+"""Jobs without SQL of the expected result: laws and round trips over the small tables."""
 
 import json
 import os
