@@ -160,7 +160,9 @@ def _socket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def socket_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    controls = _socket(spark, data_dir).filter(F.col("kind") != "message").select("session_id", "seq", "kind")
+    # Only these kinds change a session; anything else is ignored.
+    controls = (_socket(spark, data_dir).filter(F.col("kind").isin("open", "close", "error"))
+                .select("session_id", "seq", "kind"))
     ann = delivery.annotate_controls(controls, SESSION, ["open"], ["close", "error"])
     return delivery.spans(ann, SESSION, end_kind=True)
 

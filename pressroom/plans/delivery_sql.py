@@ -57,7 +57,7 @@ FROM c ORDER BY publishes DESC, topic LIMIT 20"""
 
 _SOCKET = """ctl AS (SELECT session_id, seq, kind,
                coalesce(lag(kind) OVER (PARTITION BY session_id ORDER BY seq) = 'open', false) AS was_live
-        FROM socket_log WHERE kind <> 'message'),
+        FROM socket_log WHERE kind IN ('open', 'close', 'error')),
 edges AS (SELECT * FROM ctl WHERE (kind = 'open' AND NOT was_live) OR (kind IN ('close', 'error') AND was_live)),
 spans AS (SELECT session_id, seq AS open_seq, end_seq, end_kind FROM (
             SELECT *, lead(seq) OVER (PARTITION BY session_id ORDER BY seq) AS end_seq,

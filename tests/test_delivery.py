@@ -64,10 +64,11 @@ def test_spans_and_fan_out_match_sequential_model(spark, seed, width, per_bucket
 
 
 def test_socket_sessions_end_on_close_or_error(spark):
-    rows = [(1, "s1", "open"), (2, "s2", "open"), (3, "peer", "message"), (4, "s1", "error"),
+    rows = [(1, "s1", "open"), (2, "s2", "open"), (3, "peer", "message"), (35, "s1", "ping"), (4, "s1", "error"),
             (5, "s1", "close"), (6, "peer", "message"), (7, "s1", "open"), (8, "peer", "message")]
     df = spark.createDataFrame(rows, "seq bigint, session_id string, kind string")
-    ann = delivery.annotate_controls(df.filter("kind != 'message'"), ["session_id"], ["open"], ["close", "error"])
+    ann = delivery.annotate_controls(df.filter("kind IN ('open', 'close', 'error')"), ["session_id"], ["open"],
+                                     ["close", "error"])
     spans = delivery.spans(ann, ["session_id"], end_kind=True)
     got = {(r["session_id"], r["start_seq"], r["end_seq"], r["end_kind"]) for r in spans.collect()}
     assert got == {("s1", 1, 4, "error"), ("s2", 2, None, None), ("s1", 7, None, None)}
