@@ -117,11 +117,6 @@ def json_object(text: Column | str) -> Column:
     return F.when(is_object & trimmed.startswith("{") & trimmed.endswith("}"), v)
 
 
-def variant_type(v: Column) -> Column:
-    """The JSON type of a VARIANT value as Spark names it ('BIGINT', 'STRING', ...)."""
-    return F.schema_of_variant(v)
-
-
 def key_namespace(key: Column | str) -> Column:
     """Collection of a key: the text before its first '-', null without '-'."""
     k = _c(key)

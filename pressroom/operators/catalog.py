@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.columns import base64_text, english_date, french_date, json_object, strict_date
+from pressroom.functions.columns import base64_text, english_date, french_date, strict_date
 from pressroom.operators import entities, quality
 
 BOOK_FIELDS = ["id", "name", "publisher", "date_of_publication", "description", "photo"]
