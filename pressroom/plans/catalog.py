@@ -232,3 +232,16 @@ def catalog_daily_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     out = days.join(books, "day", "left").join(outcomes, "day", "left").join(deletes, "day", "left")
     return out.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                for c in ["books", "accepted", "rejected", "deletes"]])
+
+
+def media_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads whose declared type differs from the type their bytes indicate.
+
+    Intake trusts the declared type; this audit reads the first bytes of each
+    non-empty upload (PNG, JPEG and GIF signatures) and lists every upload
+    where the two disagree, including files no signature matches.
+    """
+    uploads = _edits(spark, data_dir).filter(F.col("content").isNotNull() & (F.octet_length("content") > 0))
+    rows = uploads.select("seq", "book_id", F.col("content_type").alias("declared_type"),
+                          media.sniffed_type("content").alias("sniffed_type"))
+    return rows.filter(~F.col("declared_type").eqNullSafe(F.col("sniffed_type")))

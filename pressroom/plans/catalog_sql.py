@@ -210,3 +210,14 @@ SELECT d.day,
   (SELECT count(*) FROM merge_checked m JOIN post_days p USING (seq) WHERE p.day = d.day AND len(m.errors) > 0) AS rejected,
   (SELECT count(*) FROM post_days p WHERE p.day = d.day AND p.action = 'delete') AS deletes
 FROM days d"""
+
+# Non-empty uploads whose declared type differs from the type of their leading bytes.
+MEDIA_TYPE_AUDIT_SQL = """
+WITH e AS (SELECT * FROM book_edits QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+s AS (SELECT seq, book_id, content_type AS declared_type,
+             CASE WHEN starts_with(hex(content[1:8]), '89504E470D0A1A0A') THEN 'image/png'
+                  WHEN starts_with(hex(content[1:8]), 'FFD8FF') THEN 'image/jpeg'
+                  WHEN starts_with(hex(content[1:8]), '474946383761') OR starts_with(hex(content[1:8]), '474946383961')
+                       THEN 'image/gif' END AS sniffed_type
+      FROM e WHERE content IS NOT NULL AND octet_length(content) > 0)
+SELECT * FROM s WHERE declared_type IS DISTINCT FROM sniffed_type"""

@@ -101,3 +101,11 @@ def test_media_intake_and_extraction(spark):
     out = {r["id"]: (r["status"], r["content"]) for r in media.extract(books).collect()}
     assert out["a"] == ("ok", bytearray(range(58))) and out["b"] == ("no_photo", None)
     assert out["c"] == ("bad_base64", None) and out["d"] == ("ok", bytearray())
+
+
+def test_sniffed_types(spark):
+    rows = [(1, bytes.fromhex("89504E470D0A1A0A00")), (2, bytes.fromhex("FFD8FFE000")), (3, b"GIF89a..."),
+            (4, b"GIF87a"), (5, b"plain text"), (6, b"\x89PN")]
+    got = {r["i"]: r["t"] for r in spark.createDataFrame(rows, "i int, content binary")
+           .select("i", media.sniffed_type("content").alias("t")).collect()}
+    assert got == {1: "image/png", 2: "image/jpeg", 3: "image/gif", 4: "image/gif", 5: None, 6: None}

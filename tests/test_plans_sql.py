@@ -48,6 +48,7 @@ CASES = {
     "media_export": (catalog.media_export, catalog_sql.MEDIA_EXPORT_SQL),
     "media_status_daily": (catalog.media_status_daily, catalog_sql.MEDIA_STATUS_DAILY_SQL),
     "photo_download": (catalog.photo_download, catalog_sql.PHOTO_DOWNLOAD_SQL),
+    "media_type_audit": (catalog.media_type_audit, catalog_sql.MEDIA_TYPE_AUDIT_SQL),
     "subscription_intervals": (delivery.subscription_intervals, delivery_sql.SUBSCRIPTION_INTERVALS_SQL),
     "comment_fan_out": (delivery.comment_fan_out, delivery_sql.COMMENT_FAN_OUT_SQL),
     "comment_delivery_counts": (delivery.comment_delivery_counts, delivery_sql.COMMENT_DELIVERY_COUNTS_SQL),
