@@ -42,8 +42,17 @@ def duck_rows(sql: str, data_dir: str, tables: list[str] | None = None) -> tuple
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _to_utc(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc)
+    if isinstance(v, (list, tuple)):
+        return type(v)(_to_utc(x) for x in v)
+    return v
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
+    """Rows of a Spark result; collected timestamps are in the process's local zone."""
+    return df.columns, [tuple(_norm(_to_utc(x)) for x in r) for r in df.collect()]
 
 
 def assert_same(df, sql: str, data_dir: str) -> None:
