@@ -108,20 +108,21 @@ def latest_state(base: DataFrame, events: DataFrame, truncations: DataFrame) ->
 
     ``base`` rows (``key, value, seq`` and optionally ``op``, so a previous
     state with tombstones can be continued) come before every event when
-    their ``seq`` is null, otherwise they compete by ``seq``.  Rows of a
-    collection older than its last truncation are dropped first; counters
-    are never truncated.
+    their ``seq`` is null, otherwise they compete by ``seq``.  A key whose
+    last event is older than its collection's last truncation is gone: if
+    the last event came before the truncation, all of them did.  So the
+    truncation marks are applied after the per-key aggregation, to one row
+    per key; counters are never truncated.
     """
     base_op = F.col("op") if "op" in base.columns else F.lit("put")
     rows = (base.select("key", "value", "seq", base_op.alias("op"))
             .unionByName(events.select("key", "value", "seq", "op"))
-            .withColumn("_ord", F.coalesce(F.col("seq"), F.lit(LONG_MIN)))
-            .withColumn("_ns", key_namespace("key")))
-    marks = broadcast_if_small(truncations.withColumnRenamed("ns", "_ns"))
-    rows = (rows.join(marks, "_ns", "left")
-            .filter(F.col("truncate_seq").isNull() | (F.col("_ord") > F.col("truncate_seq"))))
+            .withColumn("_ord", F.coalesce(F.col("seq"), F.lit(LONG_MIN))))
     last = rows.groupBy("key").agg(
-        F.max_by(F.struct("op", "value", "seq"), F.col("_ord")).alias("_last"))
+        F.max_by(F.struct("op", "value", "seq", "_ord"), F.col("_ord")).alias("_last"))
+    marks = broadcast_if_small(truncations.withColumnRenamed("ns", "_ns"))
+    last = (last.withColumn("_ns", key_namespace("key")).join(marks, "_ns", "left")
+            .filter(F.col("truncate_seq").isNull() | (F.col("_last._ord") > F.col("truncate_seq"))))
     return last.select("key", "_last.op", "_last.value", "_last.seq")
 
 
