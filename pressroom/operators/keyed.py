@@ -80,8 +80,9 @@ def log_events(log: DataFrame, counters: DataFrame,
     """Split a log into keyed events, truncations and new counters.
 
     Redelivered rows are identical copies: last-writer-wins and maxima are
-    unaffected by them, and copies of an append receive the same number,
-    so the log is never shuffled by ``seq`` just to drop them.
+    unaffected by them and are combined map-side, so only appends, which
+    are numbered, are de-duplicated; the whole log is never shuffled by
+    ``seq`` just to drop copies.
 
     Returns ``(events, truncations, advanced)``: events are ``key, value,
     seq, op`` with appends turned into puts of their assigned keys and the
@@ -91,7 +92,9 @@ def log_events(log: DataFrame, counters: DataFrame,
     """
     keyed = (log.filter(F.col("op").isin("put", "delete"))
              .select("key", "value", "seq", "op"))
-    appends = log.filter(F.col("op") == "append").select("seq", "ns", "value")
+    # Copies of an append are combined map-side before the numbering shuffle,
+    # so even one seq redelivered very many times never lands in one task.
+    appends = dedupe(log.filter(F.col("op") == "append").select("seq", "ns", "value"), "seq")
     numbered = assign_keys(appends, counters, width)
     assigned = numbered.select("key", "value", "seq", F.lit("put").alias("op"))
     advanced = advance_counters(numbered, counters)
