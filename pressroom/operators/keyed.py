@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.columns import key_namespace
 from pressroom.operators.joins import broadcast_if_small
-from pressroom.operators.ordered import DEFAULT_WIDTH, number_rows
+from pressroom.operators.ordered import DEFAULT_WIDTH, number_rows_with_totals
 
 COUNTER_SUFFIX = "_nextval"
 LONG_MIN = -(1 << 63)
@@ -41,22 +41,35 @@ def store_counters(store: DataFrame) -> DataFrame:
                     F.coalesce(F.expr("try_cast(value AS BIGINT)"), F.lit(0)).alias("start_val")))
 
 
-def assign_keys(appends: DataFrame, counters: DataFrame,
-                width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Give appends consecutive keys ``<ns>-<counter + k>``.
+def assign_keys_and_counters(appends: DataFrame, counters: DataFrame,
+                             width: int = DEFAULT_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """Give appends consecutive keys ``<ns>-<counter + k>`` and advance the counters.
 
     ``appends``: ``seq, ns, value`` (copies of a seq get the same key; other
-    columns are carried along).  ``counters``: ``ns, start_val``; a collection without a
-    counter starts at 0.  Returns ``seq, ns, key, value, number`` and the
-    carried columns.
+    columns are carried along).  ``counters``: ``ns, start_val``; a
+    collection without a counter starts at 0.  Returns the appends with
+    ``key`` and ``number``, and ``ns, start_val, appends, next_val,
+    last_seq`` for every collection with appends (from the numbering's own
+    bucket summary, so without another pass over the appends).
     """
     extra = [c for c in appends.columns if c not in ("seq", "ns", "value")]
-    numbered = number_rows(appends, ["ns"], "seq", "k", width)
-    return (numbered.join(broadcast_if_small(counters), "ns", "left")
-            .withColumn("number", F.coalesce(F.col("start_val"), F.lit(0)) + F.col("k"))
-            .select("seq", "ns",
-                    F.concat(F.col("ns"), F.lit("-"), F.col("number").cast("string")).alias("key"),
-                    "value", "number", *extra))
+    numbered, totals = number_rows_with_totals(appends, ["ns"], "seq", "k", width)
+    starts = broadcast_if_small(counters)
+    assigned = (numbered.join(starts, "ns", "left")
+                .withColumn("number", F.coalesce(F.col("start_val"), F.lit(0)) + F.col("k"))
+                .select("seq", "ns",
+                        F.concat(F.col("ns"), F.lit("-"), F.col("number").cast("string")).alias("key"),
+                        "value", "number", *extra))
+    advanced = (totals.join(starts, "ns", "left")
+                .withColumn("start_val", F.coalesce(F.col("start_val"), F.lit(0)))
+                .select("ns", "start_val", F.col("_rows").alias("appends"),
+                        (F.col("start_val") + F.col("_rows")).alias("next_val"), F.col("_last").alias("last_seq")))
+    return assigned, advanced
+
+
+def assign_keys(appends: DataFrame, counters: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Appends with consecutive keys; see ``assign_keys_and_counters``."""
+    return assign_keys_and_counters(appends, counters, width)[0]
 
 
 def advance_counters(appends: DataFrame, counters: DataFrame) -> DataFrame:
@@ -95,9 +108,8 @@ def log_events(log: DataFrame, counters: DataFrame,
     # Copies of an append are combined map-side before the numbering shuffle,
     # so even one seq redelivered very many times never lands in one task.
     appends = dedupe(log.filter(F.col("op") == "append").select("seq", "ns", "value"), "seq")
-    numbered = assign_keys(appends, counters, width)
+    numbered, advanced = assign_keys_and_counters(appends, counters, width)
     assigned = numbered.select("key", "value", "seq", F.lit("put").alias("op"))
-    advanced = advance_counters(numbered, counters)
     counter_puts = advanced.select(counter_key("ns").alias("key"),
                                    F.col("next_val").cast("string").alias("value"),
                                    F.col("last_seq").alias("seq"), F.lit("put").alias("op"))

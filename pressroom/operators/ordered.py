@@ -90,6 +90,25 @@ def bucket_scan(df: DataFrame, by: list[str], order: str, *,
     return out.drop(*[c for c in out.columns if c.startswith(("_i_", "_c_"))], _B)
 
 
+def number_rows_with_totals(df: DataFrame, by: list[str], order: str, out: str = "k",
+                            width: int = DEFAULT_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """``number_rows`` plus per-group totals ``by..., _rows, _last`` (count, last order).
+
+    The totals come from the same per-bucket summary as the numbering, so
+    they add no pass over the rows.
+    """
+    d = df.withColumn(_B, F.floor(F.col(order) / F.lit(width)))
+    ranked = d.withColumn("_r", F.dense_rank().over(Window.partitionBy(*by, _B).orderBy(order)) - 1)
+    sizes = ranked.groupBy(*by, _B).agg((F.max("_r") + 1).alias("_n"), F.max(order).alias("_hi"))
+    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = (join_on(ranked, offsets, [*by, _B])
+                .withColumn(out, (F.col("_off") + F.col("_r")).cast("long"))
+                .drop(_B, "_off", "_r"))
+    totals = sizes.groupBy(*by).agg(F.sum("_n").cast("long").alias("_rows"), F.max("_hi").alias("_last"))
+    return numbered, totals
+
+
 def number_rows(df: DataFrame, by: list[str], order: str, out: str = "k",
                 width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... in ``order`` within each ``by`` group, no gaps.
@@ -98,14 +117,7 @@ def number_rows(df: DataFrame, by: list[str], order: str, out: str = "k",
     number.  The input is shuffled once, by (group, bucket): bucket sizes
     are read off the numbered buckets themselves.
     """
-    d = df.withColumn(_B, F.floor(F.col(order) / F.lit(width)))
-    ranked = d.withColumn("_r", F.dense_rank().over(Window.partitionBy(*by, _B).orderBy(order)) - 1)
-    sizes = ranked.groupBy(*by, _B).agg((F.max("_r") + 1).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (join_on(ranked, offsets, [*by, _B])
-            .withColumn(out, (F.col("_off") + F.col("_r")).cast("long"))
-            .drop(_B, "_off", "_r"))
+    return number_rows_with_totals(df, by, order, out, width)[0]
 
 
 def previous_in_group(df: DataFrame, by: list[str], order: str, cols: list[str],

@@ -76,16 +76,11 @@ def kv_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int | None = No
     return keyed.replay_changes(_store(spark, data_dir), log)
 
 
-def _assigned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    appends = _log(spark, data_dir).filter(F.col("op") == "append").select("seq", "ns", "value")
-    counters = keyed.store_counters(_store(spark, data_dir))
-    return keyed.assign_keys(appends, counters), counters
-
-
 def key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive keys for every append; writes the advanced counters."""
-    assigned, counters = _assigned(spark, data_dir)
-    advanced = keyed.advance_counters(assigned, counters)
+    appends = _log(spark, data_dir).filter(F.col("op") == "append").select("seq", "ns", "value")
+    counters = keyed.store_counters(_store(spark, data_dir))
+    assigned, advanced = keyed.assign_keys_and_counters(appends, counters)
     write_run(spark, advanced, "key_assignment", "counters")
     return assigned.select("seq", "ns", "key", "value")
 
