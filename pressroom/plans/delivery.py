@@ -52,27 +52,38 @@ def comment_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, fan_out_rows(spark, data_dir), "comment_fan_out", "deliveries")
 
 
-def _live_at_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publishes with ``live``: connections live on the topic at that moment."""
+def _live_counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic-log row with ``live``, the connections live on its topic after it.
+
+    Control rows carry ``opens_span``/``closes_span``; publishes carry
+    ``_pub`` and their message.
+    """
     ann = annotated_controls(spark, data_dir).select("topic", "seq", "opens_span", "closes_span")
     pubs = publishes(spark, data_dir).select(
         "topic", "seq", F.lit(False).alias("opens_span"), F.lit(False).alias("closes_span"),
         F.lit(True).alias("_pub"), F.col("payload.message").alias("message"))
     events = ann.withColumn("_pub", F.lit(False)).withColumn("message", F.lit(None).cast("string"))
-    counted = delivery.live_counts(events.unionByName(pubs), ["topic"])
-    return counted.filter("_pub").select("topic", "seq", "message", "live")
+    return delivery.live_counts(events.unionByName(pubs), ["topic"])
+
+
+def _live_at_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes with ``live``: connections live on the topic at that moment."""
+    return _live_counted(spark, data_dir).filter("_pub").select("topic", "seq", "message", "live")
 
 
 def comment_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic: comments, deliveries, comments that reached nobody, spans."""
-    topics = topic_log(spark, data_dir).select("topic").distinct()
-    pubs = _live_at_publish(spark, data_dir).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("publishes"), F.sum("live").alias("deliveries"),
-        F.count(F.when(F.col("live") == 0, 1)).alias("undelivered"))
-    subs = topic_spans(spark, data_dir).groupBy("topic").agg(F.count(F.lit(1)).alias("subscriptions"))
-    out = topics.join(pubs, "topic", "left").join(subs, "topic", "left")
-    return out.select("topic", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                 for c in ["publishes", "deliveries", "undelivered", "subscriptions"]])
+    """Per topic: comments, deliveries, comments that reached nobody, spans.
+
+    One pass: the live count at each publish is its number of deliveries,
+    and every span starts at exactly one opening event.
+    """
+    counted = _live_counted(spark, data_dir)
+    pub = F.col("_pub")
+    return counted.groupBy("topic").agg(
+        F.count(F.when(pub, 1)).alias("publishes"),
+        F.coalesce(F.sum(F.when(pub, F.col("live"))), F.lit(0)).cast("long").alias("deliveries"),
+        F.count(F.when(pub & (F.col("live") == 0), 1)).alias("undelivered"),
+        F.count(F.when(F.col("opens_span"), 1)).alias("subscriptions"))
 
 
 def undelivered_comments(spark: SparkSession, data_dir: str) -> DataFrame:
