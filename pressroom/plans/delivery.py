@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.columns import utc_day
 from pressroom.operators import delivery, keyed
-from pressroom.operators.joins import join_on
 from pressroom.operators.ordered import running_sum
 from pressroom.plans.common import write_run
 from pressroom.sources import read_table
@@ -94,29 +93,29 @@ def undelivered_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection and topic: spans, comments sent, still live at the end.
 
-    Deliveries of a span are the publishes of its topic between its ends:
-    a running count of publishes read at the open and at the close.
+    A span receives the publishes of its topic between its two ends, so with
+    a running count of publishes read at every open and close, the
+    connection's deliveries are the counts at its closes minus those at its
+    opens, plus the topic's total for a span still open.  Opens and closes
+    alternate, so no pairing of the two is needed.
     """
-    ann = annotated_controls(spark, data_dir).filter(F.col("opens_span") | F.col("closes_span"))
+    edges = annotated_controls(spark, data_dir).filter(F.col("opens_span") | F.col("closes_span"))
     pubs = publishes(spark, data_dir).select("topic", "seq")
-    events = (ann.select("topic", "subscriber_id", "seq", "opens_span", "closes_span", F.lit(0).alias("_p"))
+    events = (edges.select("topic", "subscriber_id", "seq", "opens_span", "closes_span", F.lit(0).alias("_p"))
               .unionByName(pubs.select("topic", F.lit(None).cast("string").alias("subscriber_id"), "seq",
                                        F.lit(False).alias("opens_span"), F.lit(False).alias("closes_span"),
                                        F.lit(1).alias("_p"))))
     counted = running_sum(events, ["topic"], "seq", "_p", "pubs_before", inclusive=False)
-    edges = counted.filter(F.col("_p") == 0)
+    per_conn = counted.filter(F.col("_p") == 0).groupBy(*BY).agg(
+        F.count(F.when(F.col("opens_span"), 1)).alias("spans"),
+        F.count(F.when(F.col("closes_span"), 1)).alias("_closes"),
+        F.sum(F.when(F.col("opens_span"), F.col("pubs_before"))).alias("_at_opens"),
+        F.coalesce(F.sum(F.when(F.col("closes_span"), F.col("pubs_before"))), F.lit(0)).alias("_at_closes"))
     totals = pubs.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
-    span_ends = delivery.spans(ann, BY).select(*BY, "start_seq", "end_seq")
-    opens = edges.filter("opens_span").select(*BY, F.col("seq").alias("start_seq"),
-                                               F.col("pubs_before").alias("_at_open"))
-    closes = edges.filter("closes_span").select(*BY, F.col("seq").alias("end_seq"),
-                                                 F.col("pubs_before").alias("_at_close"))
-    per_span = join_on(join_on(span_ends, opens, [*BY, "start_seq"]), closes, [*BY, "end_seq"], "left")
-    per_span = per_span.join(totals, "topic", "left")
-    sent = F.coalesce(F.col("_at_close"), F.col("_total")) - F.col("_at_open")
-    return per_span.groupBy(*BY).agg(
-        F.count(F.lit(1)).alias("spans"), F.sum(sent).cast("long").alias("deliveries"),
-        F.max_by(F.col("end_seq").isNull(), F.col("start_seq")).alias("live_at_end"))
+    live = F.col("spans") > F.col("_closes")
+    sent = F.col("_at_closes") - F.col("_at_opens") + F.when(live, F.coalesce(F.col("_total"), F.lit(0))).otherwise(0)
+    return (per_conn.join(totals, "topic", "left")
+            .select(*BY, "spans", sent.cast("long").alias("deliveries"), live.alias("live_at_end")))
 
 
 def live_subscribers_final(spark: SparkSession, data_dir: str) -> DataFrame:
