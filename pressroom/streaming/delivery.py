@@ -5,8 +5,10 @@ The set of live connections is stream state kept by
 events go to the shard of their connection, and every message is copied to
 all shards of its topic, so a busy topic is spread over ``shards`` tasks
 and each task's state holds only its own connections.  Within a
-micro-batch the rows of a group are applied in ``seq`` order; the log is
-expected in arrival order per topic across micro-batches.
+micro-batch the rows of a group are applied in ``seq`` order.  A row older
+than one its group has already applied would change history, so it is not
+applied: it is written with event ``late`` instead, and ``read_late`` lists
+such rows.  In a log that arrives in ``seq`` order per topic there are none.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ from pressroom.streaming.common import read_landing
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMMENT_EVENT = "commentPostedEvent"
+LATE_EVENT = "late"
 STATE_SCHEMA = "ids array<string>, starts array<bigint>, max_seq bigint"
 COMMENT_OUT = ("seq bigint, topic string, subscriber_id string, message string, date string, "
                "name string, event string")
-SOCKET_OUT = "seq bigint, session_id string, text string"
+SOCKET_OUT = "seq bigint, session_id string, text string, event string"
+SOCKET_EVENT = "message"
 
 
 def _sharded(events: DataFrame, conn: str, is_message: F.Column, shards: int) -> DataFrame:
@@ -60,6 +64,9 @@ def _comment_step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
     for seq, kind, sid, message, date, name in zip(rows["seq"], rows["kind"], rows["subscriber_id"],
                                                     rows["message"], rows["date"], rows["name"]):
         sid = None if pd.isna(sid) else sid
+        if int(seq) < max_seq:
+            out.append((int(seq), topic, sid, message, date, name, LATE_EVENT))
+            continue
         if kind == "subscribe":
             live.setdefault(sid, int(seq))
         elif kind == "leave":
@@ -95,16 +102,19 @@ def _socket_step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
     rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
     out = []
     for seq, kind, sid, text in zip(rows["seq"], rows["kind"], rows["session_id"], rows["text"]):
+        if int(seq) < max_seq:
+            out.append((int(seq), sid, text, LATE_EVENT))
+            continue
         if kind == "open":
             live.setdefault(sid, int(seq))
         elif kind in ("close", "error"):
             live.pop(sid, None)
         elif kind == "message":
             for conn in live:
-                out.append((int(seq), conn, text))
+                out.append((int(seq), conn, text, SOCKET_EVENT))
         max_seq = max(max_seq, int(seq))
     _save_state(state, live, max_seq)
-    frame = pd.DataFrame(out, columns=["seq", "session_id", "text"])
+    frame = pd.DataFrame(out, columns=["seq", "session_id", "text", "event"])
     frame["text"] = frame["text"].astype(object).where(frame["text"].notna(), None)
     yield frame
 
@@ -122,5 +132,10 @@ def start_socket_broadcast(spark: SparkSession, landing_dir: str, output_dir: st
 
 
 def read_output(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
-    """Rows committed by a file-sink stream (the sink's log guards against repeats)."""
-    return spark.read.schema(schema).parquet(output_dir)
+    """Deliveries committed by a file-sink stream (the sink's log guards against repeats)."""
+    return spark.read.schema(schema).parquet(output_dir).filter(F.col("event") != LATE_EVENT)
+
+
+def read_late(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """Rows that arrived after newer rows of their group and were not applied."""
+    return spark.read.schema(schema).parquet(output_dir).filter(F.col("event") == LATE_EVENT)
