@@ -42,6 +42,11 @@ def bucket_scan(df: DataFrame, by: list[str], order: str, *,
     * ``max_before``: the greatest value among rows before this one.
     * ``sum_upto`` / ``sum_before``: running sums including / excluding
       this row (0 when there is nothing to add).
+
+    The input is shuffled once, by (group, bucket).  Bucket totals are
+    whole-bucket window aggregates of that same window, and the per-bucket
+    summary is read off the window output, so both branches of the plan
+    share one exchange of the input and nothing upstream runs twice.
     """
     prev, max_before = prev or {}, max_before or {}
     sum_upto, sum_before = sum_upto or {}, sum_before or {}
@@ -50,33 +55,35 @@ def bucket_scan(df: DataFrame, by: list[str], order: str, *,
     sums = sorted(set(sum_upto.values()) | set(sum_before.values()))
     maxes = sorted(set(max_before.values()))
 
-    aggs = []
-    if prev:
-        aggs.append(F.max_by(F.struct(*[F.col(c).alias(c) for c in prev_fields]), F.col(order)).alias("_last"))
-    aggs += [F.max(c).alias(f"_mx_{c}") for c in maxes]
-    aggs += [F.sum(c).alias(f"_sm_{c}") for c in sums]
-    summary = d.groupBy(*by, _B).agg(*aggs)
-    wb = Window.partitionBy(*by).orderBy(_B)
-    wbx = wb.rowsBetween(Window.unboundedPreceding, -1)
-    carried_cols = []
-    if prev:
-        carried_cols.append(F.lag("_last").over(wb).alias("_c_last"))
-    carried_cols += [F.max(f"_mx_{c}").over(wbx).alias(f"_c_mx_{c}") for c in maxes]
-    carried_cols += [F.coalesce(F.sum(f"_sm_{c}").over(wbx), F.lit(0)).alias(f"_c_sm_{c}") for c in sums]
-    carried = summary.select(*by, _B, *carried_cols)
-
     w = Window.partitionBy(*by, _B).orderBy(order)
+    whole = Window.partitionBy(*by, _B)
     wx = w.rowsBetween(Window.unboundedPreceding, -1)
     wi = w.rowsBetween(Window.unboundedPreceding, 0)
+    row = F.struct(*[F.col(c).alias(c) for c in prev_fields])
+    cols = []
     if prev:
-        d = d.withColumn("_i_last", F.lag(F.struct(*[F.col(c).alias(c) for c in prev_fields])).over(w))
+        cols += [F.lag(row).over(w).alias("_i_last"), F.max_by(row, F.col(order)).over(whole).alias("_b_last")]
     for c in maxes:
-        d = d.withColumn(f"_i_mx_{c}", F.max(c).over(wx))
+        cols += [F.max(c).over(wx).alias(f"_i_mx_{c}"), F.max(c).over(whole).alias(f"_b_mx_{c}")]
     for c in sum_before.values():
-        d = d.withColumn(f"_i_sb_{c}", F.coalesce(F.sum(c).over(wx), F.lit(0)))
+        cols.append(F.coalesce(F.sum(c).over(wx), F.lit(0)).alias(f"_i_sb_{c}"))
     for c in sum_upto.values():
-        d = d.withColumn(f"_i_su_{c}", F.coalesce(F.sum(c).over(wi), F.lit(0)))
-    out = join_on(d, carried, [*by, _B])
+        cols.append(F.coalesce(F.sum(c).over(wi), F.lit(0)).alias(f"_i_su_{c}"))
+    cols += [F.sum(c).over(whole).alias(f"_b_sm_{c}") for c in sums]
+    scanned = d.select("*", *cols)
+
+    bucket_cols = [c for c in scanned.columns if c.startswith("_b_")]
+    summary = scanned.groupBy(*by, _B).agg(*[F.max(c).alias(c) for c in bucket_cols])
+    wb = Window.partitionBy(*by).orderBy(_B)
+    wbx = wb.rowsBetween(Window.unboundedPreceding, -1)
+    carried_cols = []
+    if prev:
+        carried_cols.append(F.lag("_b_last").over(wb).alias("_c_last"))
+    carried_cols += [F.max(f"_b_mx_{c}").over(wbx).alias(f"_c_mx_{c}") for c in maxes]
+    carried_cols += [F.coalesce(F.sum(f"_b_sm_{c}").over(wbx), F.lit(0)).alias(f"_c_sm_{c}") for c in sums]
+    carried = summary.select(*by, _B, *carried_cols)
+
+    out = join_on(scanned.drop(*bucket_cols), carried, [*by, _B])
     if prev:
         last = F.coalesce(F.col("_i_last"), F.col("_c_last"))
         for name, c in prev.items():
