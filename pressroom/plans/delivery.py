@@ -178,8 +178,13 @@ def socket_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def socket_session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session spans of the broadcast socket with the messages each received."""
-    spans = socket_spans(spark, data_dir)
+    """Session spans of the broadcast socket with the messages each received.
+
+    Messages per span come from a running count of messages read at the
+    span's ends; the spans (one row per session life, few next to the
+    messages) are cached since they are read three times.
+    """
+    spans = socket_spans(spark, data_dir).cache()
     log = _socket(spark, data_dir)
     msgs = log.filter(F.col("kind") == "message").select("seq", F.lit(1).alias("_m"))
     marks = (spans.select(F.col("start_seq").alias("seq"), F.lit(0).alias("_m"))
