@@ -309,3 +309,33 @@ def kv_daily_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = snaps.select("day").distinct().select("day", F.explode(F.array(*[F.lit(n) for n in NAMESPACES])).alias("ns"))
     return (grid.join(counts, ["day", "ns"], "left")
             .select("day", "ns", F.coalesce("entries", F.lit(0)).cast("long").alias("entries")))
+
+
+# A key number as appends write it: decimal without leading zeros.
+CANONICAL_NUMBER = r"^(0|[1-9][0-9]*)\z"
+
+
+def append_collision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current keys that a future append of their collection will overwrite.
+
+    Appends take ``<ns>-<counter>`` and count up, so every current key of
+    the collection written in that form at or above the counter will be
+    overwritten by a later append (``user-0123`` never will: appends write no
+    leading zeros).  One row per collection with a counter after the log:
+    the counter, how many keys are at risk and the nearest one.
+    """
+    cur = current_table(spark, data_dir)
+    counters = (cur.filter(F.col("key").endswith(keyed.COUNTER_SUFFIX))
+                .select(F.expr(f"left(key, length(key) - {len(keyed.COUNTER_SUFFIX)})").alias("ns"),
+                        F.expr("try_cast(value AS BIGINT)").alias("next_val")))
+    ns = key_namespace("key")
+    suffix = F.expr("substring(key, length(substring_index(key, '-', 1)) + 2)")
+    numbered = (cur.select(ns.alias("ns"), suffix.alias("_n"))
+                .filter(F.col("_n").rlike(CANONICAL_NUMBER))
+                .select("ns", F.expr("try_cast(_n AS BIGINT)").alias("number")))
+    at_risk = (numbered.join(broadcast_if_small(counters), "ns")
+               .filter(F.col("number") >= F.col("next_val"))
+               .groupBy("ns").agg(F.count(F.lit(1)).alias("keys_at_risk"), F.min("number").alias("nearest")))
+    return (counters.join(at_risk, "ns", "left")
+            .select("ns", "next_val", F.coalesce("keys_at_risk", F.lit(0)).alias("keys_at_risk"),
+                    F.col("nearest").alias("nearest_at_risk")))

@@ -183,3 +183,12 @@ live AS (
       AND t.seq > p.ord AND starts_with(p.key, t.ns || '-')))
 SELECT d.day, n.ns, (SELECT count(*) FROM live l WHERE l.day = d.day AND starts_with(l.key, n.ns || '-')) AS entries
 FROM days d, (VALUES ('user'), ('record'), ('book')) n(ns)"""
+
+# Per collection with a counter: keys in append form at or above the counter.
+APPEND_COLLISION_RISK_SQL = _current() + """,
+ctr AS (SELECT left(key, length(key) - 8) AS ns, try_cast(value AS BIGINT) AS next_val FROM cur WHERE suffix(key, '_nextval')),
+num AS (SELECT split_part(key, '-', 1) AS ns, try_cast(substr(key, length(split_part(key, '-', 1)) + 2) AS BIGINT) AS number
+        FROM cur WHERE contains(key, '-')
+          AND regexp_full_match(substr(key, length(split_part(key, '-', 1)) + 2), '0|[1-9][0-9]*'))
+SELECT c.ns, c.next_val, count(n.number) AS keys_at_risk, min(n.number) AS nearest_at_risk
+FROM ctr c LEFT JOIN num n ON n.ns = c.ns AND n.number >= c.next_val GROUP BY c.ns, c.next_val"""

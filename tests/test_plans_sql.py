@@ -30,6 +30,7 @@ CASES = {
     "hot_key_share": (kv.hot_key_share, kv_sql.HOT_KEY_SHARE_SQL),
     "user_body_json_share": (kv.user_body_json_share, kv_sql.USER_BODY_JSON_SHARE_SQL),
     "kv_daily_rollforward": (kv.kv_daily_rollforward, kv_sql.DAILY_ROLLFORWARD_SQL),
+    "append_collision_risk": (kv.append_collision_risk, kv_sql.APPEND_COLLISION_RISK_SQL),
     "catalog_seed_load": (catalog.catalog_seed_load, catalog_sql.SEED_CATALOG_SQL),
     "catalog_seed_rejects": (catalog.catalog_seed_rejects, catalog_sql.SEED_REJECTS_SQL),
     "catalog_import_kv": (catalog.catalog_import_kv, catalog_sql.IMPORT_SQL),
@@ -77,7 +78,7 @@ CASES = {
 ODD = ["kv_replay_current", "kv_snapshot_as_of", "append_overwrites", "late_change_rows", "kv_key_history",
        "catalog_seed_load", "catalog_import_kv", "catalog_edit_merge", "subscription_intervals", "comment_fan_out",
        "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "socket_session_spans", "sms_reconcile", "chat_rejects",
-       "media_export", "hot_key_share", "kv_upsert_puts"]
+       "media_export", "hot_key_share", "kv_upsert_puts", "append_collision_risk"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
