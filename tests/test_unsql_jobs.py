@@ -73,3 +73,19 @@ def test_failure_model_scores_every_held_out_request(spark, data_root):
     scored = outbox.sms_failure_model(spark, data)
     assert scored.count() > 0
     assert scored.filter(F.col("risk").isNull() | (F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
+
+
+def test_append_collision_risk_on_built_tables(spark, scratch_dir):
+    import datetime as dt
+    from pressroom.sources.tables import SCHEMAS
+    t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    store = [("user_nextval", "5"), ("user-7", "a"), ("user-07", "b"), ("user-4", "c"), ("record_nextval", "0")]
+    changes = [(1, "user", "user-9", "put", "d", t0), (2, "user", None, "append", "e", t0),
+               (3, "user", "user-9", "delete", None, t0), (4, "user", "user-12", "put", "f", t0)]
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(store, SCHEMAS["kv_store"]).write.parquet(os.path.join(folder, "kv_store.parquet"))
+    spark.createDataFrame(changes, SCHEMAS["kv_changes"]).write.parquet(os.path.join(folder, "kv_changes.parquet"))
+    got = {r["ns"]: (r["next_val"], r["keys_at_risk"], r["nearest_at_risk"])
+           for r in kv.append_collision_risk(spark, folder).collect()}
+    # the append took user-5, so the counter is 6; user-7 and user-12 lie ahead, user-07 never collides
+    assert got == {"user": (6, 2, 7), "record": (0, 0, None)}
