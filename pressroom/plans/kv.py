@@ -144,8 +144,9 @@ def kv_lookup_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored entry of every book id named in the form posts; a miss gives nulls."""
     ids = (read_table(spark, data_dir, "book_edits").select("book_id").distinct()
            .withColumn("key", F.concat(F.lit("book-"), F.col("book_id"))))
-    return (keyed.lookup(_store(spark, data_dir), ids, "key")
-            .select("book_id", "key", "found", "value"))
+    # Only book entries can match, so the prefix filter goes to the store scan.
+    books = keyed.scan_namespace(_store(spark, data_dir), "book")
+    return keyed.lookup(books, ids, "key").select("book_id", "key", "found", "value")
 
 
 def kv_upsert_puts(spark: SparkSession, data_dir: str) -> DataFrame:
