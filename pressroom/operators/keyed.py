@@ -141,17 +141,25 @@ def latest_state(base: DataFrame, events: DataFrame, truncations: DataFrame) ->
     return last.select("key", "_last.op", "_last.value", "_last.seq")
 
 
-def replay_changes(store: DataFrame, log: DataFrame,
-                   width: int = DEFAULT_WIDTH) -> DataFrame:
+def replay_changes(store: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH,
+                   keep_values: bool = True) -> DataFrame:
     """The table left by applying a change log to a store: ``key, value, seq``.
 
     ``store``: ``key, value`` (``seq`` optional).  ``log``: ``seq, ns, key,
     op, value``; redelivered copies are dropped here.  ``seq`` of a result
     row is the log row that last set it, null for untouched store rows.
+    With ``keep_values`` false only keys (and counter values) are kept.
     """
     if "seq" not in store.columns:
         store = store.withColumn("seq", F.lit(None).cast("long"))
-    events, truncations, _ = log_events(log, store_counters(store), width)
+    counters = store_counters(store)
+    if not keep_values:
+        # Only keys are wanted: values (user bodies can run to kilobytes) are
+        # neither read from the log nor shuffled; counters keep theirs.
+        is_counter = F.col("key").endswith(COUNTER_SUFFIX)
+        store = store.withColumn("value", F.when(is_counter, F.col("value")))
+        log = log.withColumn("value", F.lit(None).cast("string"))
+    events, truncations, _ = log_events(log, counters, width)
     state = latest_state(store.select("key", "value", "seq"), events, truncations)
     return state.filter(F.col("op") == "put").select("key", "value", "seq")
 

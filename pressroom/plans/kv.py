@@ -136,8 +136,10 @@ def namespace_scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namespace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current entries per collection, 0 for an empty one."""
-    return keyed.count_namespaces(current_table(spark, data_dir), NAMESPACES)
+    """Current entries per collection, 0 for an empty one (a keys-only replay)."""
+    keys = keyed.replay_changes(_store(spark, data_dir), read_table(spark, data_dir, "kv_changes"),
+                                keep_values=False)
+    return keyed.count_namespaces(keys, NAMESPACES)
 
 
 def kv_lookup_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +327,8 @@ def append_collision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     leading zeros).  One row per collection with a counter after the log:
     the counter, how many keys are at risk and the nearest one.
     """
-    cur = current_table(spark, data_dir)
+    cur = keyed.replay_changes(_store(spark, data_dir), read_table(spark, data_dir, "kv_changes"),
+                               keep_values=False)
     counters = (cur.filter(F.col("key").endswith(keyed.COUNTER_SUFFIX))
                 .select(F.expr(f"left(key, length(key) - {len(keyed.COUNTER_SUFFIX)})").alias("ns"),
                         F.expr("try_cast(value AS BIGINT)").alias("next_val")))
