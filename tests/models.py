@@ -57,3 +57,25 @@ def fan_out(events: list[tuple]) -> list[tuple]:
         elif kind == "publish":
             out += [(seq, topic, c) for (t, c) in live if t == topic]
     return out
+
+
+def merge_catalog(catalog: dict[str, str | None], posts: list[tuple], placeholder: str) -> dict[str, tuple]:
+    """``catalog`` id -> photo; ``posts`` rows ``(seq, id, action, valid, usable, read_error, data)``.
+
+    Returns id -> (photo, last_seq) after applying valid saves and deletes in seq order.
+    """
+    rows = {i: (p, None) for i, p in catalog.items()}
+    for seq, book, action, valid, usable, read_error, data in sorted(posts, key=lambda r: r[0]):
+        if action == "delete":
+            rows.pop(book, None)
+            continue
+        if not valid:
+            continue
+        if usable:
+            photo = placeholder if read_error else data
+        elif book in rows:
+            photo = rows[book][0]
+        else:
+            photo = placeholder
+        rows[book] = (photo, seq)
+    return rows
