@@ -41,6 +41,7 @@ def test_json_round_trip_keeps_nulls_and_text(spark):
 
 
 def test_unreadable_entries_are_flagged(spark):
+    # Made-up store entries for the test; the first is cut off on purpose.
     kv = spark.createDataFrame([("book-1", '{"id": "1", "name": "n"'), ("book-2", '{"id": "2", "dateOfPublication": "2008-5-8"}'),
                                 ("book-3", '{"id": "3", "dateOfPublication": null, "extra": 1}'), ("user-1", "{}")],
                                "key string, value string")

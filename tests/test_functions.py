@@ -56,6 +56,7 @@ def test_dates_in_english_and_french(spark):
 
 
 def test_json_object_accepts_only_one_complete_object(spark):
+    # Made-up texts for the test, several of them broken on purpose.
     ok = ['{"id": 1}', ' {"a": [1, 2]} ', '{}']
     bad = ['[1, 2]', '"text"', '12', '{"id": 5', '', '{"id":1} x', 'null']
     for text in ok:
