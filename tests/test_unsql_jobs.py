@@ -89,3 +89,21 @@ def test_append_collision_risk_on_built_tables(spark, scratch_dir):
            for r in kv.append_collision_risk(spark, folder).collect()}
     # the append took user-5, so the counter is 6; user-7 and user-12 lie ahead, user-07 never collides
     assert got == {"user": (6, 2, 7), "record": (0, 0, None)}
+
+
+def test_append_overwrites_on_built_tables(spark, scratch_dir):
+    import datetime as dt
+    from pressroom.sources.tables import SCHEMAS
+    t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    store = [("user_nextval", "5"), ("user-5", "stored"), ("record-0", "r")]
+    changes = [(1, "user", "user-6", "put", "explicit", t0), (2, "user", None, "append", "a", t0),
+               (3, "user", None, "append", "b", t0), (4, "record", None, "truncate", None, t0),
+               (5, "record", None, "append", "c", t0), (6, "user", "user-8", "put", "x", t0),
+               (7, "user", "user-8", "delete", None, t0), (8, "user", None, "append", "d", t0),
+               (9, "user", None, "append", "e", t0)]
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(store, SCHEMAS["kv_store"]).write.parquet(os.path.join(folder, "kv_store.parquet"))
+    spark.createDataFrame(changes, SCHEMAS["kv_changes"]).write.parquet(os.path.join(folder, "kv_changes.parquet"))
+    got = sorted(tuple(r) for r in kv.append_overwrites(spark, folder).collect())
+    # user-5 held a stored value, user-6 an explicit put; record-0 was truncated first and user-8 deleted
+    assert got == [(2, "user-5", None, "stored"), (3, "user-6", 1, "explicit")]
