@@ -101,28 +101,38 @@ def counter_final(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends whose assigned key was live just before them.
 
-    The previous event of each key comes from a bucketed scan (no single
-    task holds a hot key); a truncation of the key's collection between
-    that event and the append means the key was not live.
+    The previous event of each key comes from a bucketed scan over narrow
+    rows (key, order, op), so values are not shuffled with every event; a
+    truncation of the key's collection between that event and the append
+    means the key was not live.  Previous values are fetched afterwards for
+    the hits alone, broadcast when their count allows.
     """
     log = _log(spark, data_dir)
     store = _store(spark, data_dir)
     assigned = keyed.assign_keys(log.filter(F.col("op") == "append").select("seq", "ns", "value"),
                                  keyed.store_counters(store))
-    events = (store.select("key", "value", F.lit(None).cast("long").alias("seq"), F.lit("put").alias("op"))
-              .unionByName(log.filter(F.col("op").isin("put", "delete")).select("key", "value", "seq", "op"))
-              .unionByName(assigned.select("key", "value", "seq", F.lit("append").alias("op")))
+    events = (store.select("key", F.lit(None).cast("long").alias("seq"), F.lit("put").alias("op"))
+              .unionByName(log.filter(F.col("op").isin("put", "delete")).select("key", "seq", "op"))
+              .unionByName(assigned.select("key", "seq", F.lit("append").alias("op")))
               .withColumn("_ord", F.coalesce("seq", F.lit(keyed.LONG_MIN))))
-    prev = previous_in_group(events, ["key"], "_ord", ["seq", "op", "value"], prefix="p_")
+    prev = previous_in_group(events, ["key"], "_ord", ["seq", "op"], prefix="p_")
     hits = prev.filter((F.col("op") == "append") & F.col("p__ord").isNotNull()
                        & F.col("p_op").isin("put", "append"))
     truncs = broadcast_if_small(log.filter(F.col("op") == "truncate")
-                                .select(F.col("ns").alias("_ns"), F.col("seq").alias("_t")))
-    hits = hits.withColumn("_ns", key_namespace("key"))
+                                .select(F.col("ns").alias("_tns"), F.col("seq").alias("_t")))
     cut = (F.col("_ns") == F.col("_tns")) & (F.col("_t") > F.col("p__ord")) & (F.col("_t") < F.col("seq"))
-    live = hits.join(truncs.withColumnRenamed("_ns", "_tns"), cut, "left_anti")
-    return live.select("seq", "key", F.col("p_seq").alias("previous_seq"),
-                       F.col("p_value").alias("previous_value"))
+    live = (hits.withColumn("_ns", key_namespace("key")).join(truncs, cut, "left_anti")
+            .select("seq", "key", F.col("p_seq").alias("previous_seq"))).cache()
+    wanted = broadcast_if_small(live.select("key", "previous_seq"))
+    from_log = (log.filter(F.col("op") == "put").select(F.col("seq").alias("previous_seq"), "value")
+                .unionByName(assigned.select(F.col("seq").alias("previous_seq"), "value"))
+                .join(wanted.select("previous_seq").filter(F.col("previous_seq").isNotNull()), "previous_seq",
+                      "left_semi"))
+    from_store = store.join(wanted.filter(F.col("previous_seq").isNull()).select("key"), "key", "left_semi")
+    with_log = live.filter(F.col("previous_seq").isNotNull()).join(from_log, "previous_seq", "left")
+    with_store = live.filter(F.col("previous_seq").isNull()).join(from_store, "key", "left")
+    return (with_log.unionByName(with_store)
+            .select("seq", "key", "previous_seq", F.col("value").alias("previous_value")))
 
 
 def namespace_scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
