@@ -2,8 +2,8 @@
 
 Jobs that must write intermediate or final tables put them under the folder
 named by ``spark.checkpoint.dir``.  On a cluster this is a shared location
-(HDFS, object store) configured by the operator; the library never falls
-back to a machine-local temporary folder.
+(HDFS, object store) configured by the operator.  Where it is not set, the
+session's warehouse serves, which all executors share as well.
 """
 
 from __future__ import annotations
@@ -37,15 +37,9 @@ def build_session(master: str | None = None, app_name: str = "pressroom",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a "
-            "shared folder; set it when building the session")
-    return root.rstrip("/")
+    """The shared folder for written tables: ``spark.checkpoint.dir``, or else one in the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
