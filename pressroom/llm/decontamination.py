@@ -76,7 +76,45 @@ class ItemIndex:
         self.items = [[i for i, _ in p] for p in postings.values()]
         self.weights = [[x for _, x in p] for p in postings.values()]
         self.block_max = [[max(w[b:b + BLOCK]) for b in range(0, len(w), BLOCK)] for w in self.weights]
-        self.most = np.array([0.0, *[max(b) for b in self.block_max]])
+        self.most = [max(b) for b in self.block_max]
+        self._split_terms()
+
+    def _split_terms(self) -> None:
+        """Set the most frequent terms apart, as long as they give no item half of the threshold.
+
+        An item must earn the rest, ``self.needed``, from its rarer terms, whose
+        postings are also kept in flat arrays, so that most passages can be
+        passed over without a search.
+        """
+        common, totals = set(), np.zeros(len(self.ids))
+        for t in sorted(range(len(self.items)), key=lambda t: -len(self.items[t])):
+            more = totals.copy()
+            more[self.items[t]] += self.weights[t]
+            if more.max() > THRESHOLD / 2:
+                break
+            common.add(t)
+            totals = more
+        self.needed = THRESHOLD - totals
+        rare = [([], []) if t in common else (self.items[t], self.weights[t]) for t in range(len(self.items))]
+        self.ends = np.cumsum([0, *[len(i) for i, _ in rare]])  # by term number, 0: no term
+        self.rare_items = np.array([i for items, _ in rare for i in items], dtype=np.int64)
+        self.rare_weights = np.array([x for _, weights in rare for x in weights])
+
+    def _worth_a_search(self, terms: np.ndarray) -> np.ndarray:
+        """Numbers of the passages in which some item could reach the threshold, counting repeated terms each time."""
+        begins = self.ends[np.maximum(terms - 1, 0)]
+        many = np.where(terms > 0, self.ends[terms] - begins, 0)
+        total = int(many.sum())
+        if not total:
+            return np.empty(0, dtype=np.int64)
+        posting = np.repeat(begins - np.cumsum(many) + many, many) + np.arange(total)
+        # Passage p covers steps p and p + 1, so a word counts for the passage of its step and the one before.
+        step = np.repeat(np.arange(len(terms)) // self.longest, many)
+        pair = (np.concatenate([step, np.maximum(step - 1, 0)]) * len(self.ids) + np.tile(self.rare_items[posting], 2))
+        weight = np.concatenate([self.rare_weights[posting], np.where(step > 0, self.rare_weights[posting], 0.0)])
+        pairs, place = np.unique(pair, return_inverse=True)
+        enough = np.bincount(place, weight) >= self.needed[pairs % len(self.ids)] - 1e-9
+        return np.unique(pairs[enough] // len(self.ids))
 
     def search(self, terms: list[int], threshold: float) -> list[int]:
         """All items whose score for the distinct ``terms`` reaches ``threshold``."""
@@ -95,7 +133,7 @@ class ItemIndex:
             lists.sort(key=here)
             reach, pivot = 0.0, None
             for k, c in enumerate(lists):
-                reach += self.most[c[0] + 1]
+                reach += self.most[c[0]]
                 if reach >= threshold:
                     pivot = k
                     break
@@ -126,13 +164,9 @@ class ItemIndex:
         """
         words = words_of(text)
         terms = np.fromiter(map(self.term.get, words, repeat(0)), dtype=np.int64, count=len(words))
-        reach = np.concatenate([[0.0], np.cumsum(self.most[terms])])
-        starts = np.arange(0, max(len(words), 1), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(words))
         found: dict[object, tuple[float, float]] = {}
-        for start, end in zip(starts, ends):
-            if reach[end] - reach[start] < THRESHOLD - 1e-9:  # all lists together cannot reach it
-                continue
+        for start in (self._worth_a_search(terms) * self.longest).tolist():
+            end = start + 2 * self.longest
             hits = self.search([int(t) for t in np.unique(terms[start:end]) if t], THRESHOLD - 1e-9)
             there = shingles(words[start:end]) if hits else set()
             for hit in hits:
