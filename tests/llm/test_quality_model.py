@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pressroom.llm.quality_model import Network, score_quality
 from tests.llm.corpus import frame, odd_texts, sentence
 
-HELD_OUT = F.col("doc_id") % 3 == 1
+def held_out():
+    return F.col("doc_id") % 3 == 1
 
 
 def test_held_out_documents_are_told_apart(spark):
@@ -20,7 +21,7 @@ def test_held_out_documents_are_told_apart(spark):
         labels.append((i, int(good) if i % 3 != 1 else int(not good)))
     labels += [(20, None), (None, 1)]
     frames = frame(spark, texts).selectExpr("*", "1 as features", "2 as label"), spark.createDataFrame(labels, "doc_id long, quality int")
-    rows = {r.doc_id: r for r in score_quality(*frames, HELD_OUT).collect()}
+    rows = {r.doc_id: r for r in score_quality(*frames, held_out()).collect()}
     assert len(rows) == len(texts) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows.values())
     held = [(i, good) for i, good in labels if i is not None and good is not None and i % 3 == 1]
     assert sum(rows[i].predicted != wrong for i, wrong in held) > 0.95 * len(held)
@@ -40,7 +41,7 @@ def test_temperature_calibrates():
 def test_no_rows_no_labels_one_kind_of_label(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     ones = spark.createDataFrame([(i, 1) for i in range(5)], "doc_id long, quality int")
-    assert score_quality(frame(spark, []), none, HELD_OUT).count() == 0
+    assert score_quality(frame(spark, []), none, held_out()).count() == 0
     docs = frame(spark, ["a b", None], ids=[None, 2])
-    assert {r.score for r in score_quality(docs, none, HELD_OUT).collect()} == {0.5}
-    assert {r.score for r in score_quality(docs, ones, HELD_OUT).collect()} == {1.0}
+    assert {r.score for r in score_quality(docs, none, held_out()).collect()} == {0.5}
+    assert {r.score for r in score_quality(docs, ones, held_out()).collect()} == {1.0}
