@@ -29,17 +29,17 @@ from xxhash import xxh64_intdigest
 
 from pressroom.llm.attention_model import (CONTEXT, Scorer, classes_of, first_params, projected, train, windows)
 from pressroom.llm.common import read_corpus, texts, written
-from pressroom.llm.word_encoder import word_encoder
+from pressroom.llm.word_encoder import TABLE_SIZE, word_encoder
 
 # Subwords with an entry of their own in the pair table; the others share one and are told apart by their counts.
 VOCABULARY = 2048
 END, OTHER = 0, VOCABULARY - 1
 # Words whose baseline is looked up in the task; that of rarer words comes from a join with all counts.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 16
 ROUNDS = 2
-WINDOW_STEP = 16  # windows per trained window, both rounds together
+WINDOW_STEP = 32  # windows per trained window, both rounds together
 _WINDOWS_AT_ONCE = 256
-_COUNTED_AT_ONCE = 1 << 19
+_COUNTED_AT_ONCE = 1 << 18
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +57,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def _most_frequent(words: DataFrame) -> DataFrame:
+    """Words above the lowest step of frequency that no more than ``FREQUENT_WORDS`` words reach."""
+    step = F.floor(F.log2("n") * 8)
+    enough, total = 1 << 30, 0
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # a few hundred at most
+        total += row["count"]
+        if total > FREQUENT_WORDS:
+            break
+        enough = row["step"]
+    return words.filter(step >= enough)
+
+
 def _subword_counts(words: DataFrame, tokenizer: str) -> np.ndarray:
     """How often each id of the tokenizer occurs in words ``word`` counted ``n`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,23 +89,77 @@ def _subword_counts(words: DataFrame, tokenizer: str) -> np.ndarray:
     return found
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for; ``new`` lists those not yet described."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
+class _WordTable:
+    """What a task knows of each distinct word: ids, their correction, baseline and hash."""
+
+    def __init__(self, encoder, place: np.ndarray, rarity: np.ndarray, known: dict[bytes, float]):
+        self.encoder, self.place, self.rarity, self.known = encoder, place, rarity, known
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers, self.ids, self.ends = _Numbers(), np.empty(0, "<u2"), np.zeros(1, np.int64)
+        self.spelling, self.base, self.hashes = np.empty(0), np.empty(0), np.empty(0, np.int64)
+
+    def learn(self) -> None:
+        new, self.numbers.new = self.numbers.new, []
+        found = [self.encoder.word_ids(w) for w in new]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        ends = np.cumsum([0, *[len(f) // 4 for f in found]])
+        more = np.concatenate([[0.0], np.cumsum(self.rarity[ids])])
+        self.ids = np.concatenate([self.ids, self.place[ids].astype("<u2")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
+        self.spelling = np.concatenate([self.spelling, more[ends[1:]] - more[ends[:-1]]])
+        self.base = np.concatenate([self.base, np.fromiter(map(self.known.get, new, repeat(0.0)), np.float64, len(new))])
+        hashes = np.fromiter(map(xxh64_intdigest, new, repeat(42)), np.uint64, len(new))
+        self.hashes = np.concatenate([self.hashes, hashes.view(np.int64)])
+
+    def describe(self, texts_at_once: list[bytes]) -> list[tuple]:
+        """``n_tokens, n_frequent, base, rare, ids, spelling`` of each text."""
+        if len(self.numbers) > TABLE_SIZE:
+            self.clear()
+        lines = [np.fromiter(map(self.numbers.__getitem__, words := t.lower().split()), np.int64, len(words)) for t in texts_at_once]
+        self.learn()
+        rows = []
+        for line in lines:
+            base, begins = self.base[line], self.ends[line]
+            sizes = self.ends[line + 1] - begins
+            ends = np.cumsum(sizes)
+            ids = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+            rare = self.hashes[line[base == 0]]
+            rows.append((len(line) + 1, len(line) - len(rare), base.sum(), rare, ids.tobytes(), self.spelling[line].sum()))
+        return rows
+
+
 def _encode(tokenizer: str, shared):
     """Per document: its words, its frequent words' baseline, its other words' hashes, its ids and their correction."""
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary(), pa.float64()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (places, rarities, known) = word_encoder(tokenizer), shared.value
+        table = _WordTable(word_encoder(tokenizer), *shared.value)
         for batch in batches:
-            rows = []
+            rows, held, size = [], [], 0
             for text in texts(batch.column(2)):
-                text = text.lower()
-                words = text.split()
-                found = np.fromiter(map(known.get, words, repeat(0.0)), dtype=np.float64, count=len(words))
-                rare = np.flatnonzero(found == 0)
-                hashes = np.fromiter((xxh64_intdigest(words[i], 42) for i in rare), dtype=np.uint64, count=len(rare))
-                ids = np.frombuffer(encoder.encode(text), "<u4")
-                rows.append((len(words) + 1, len(words) - len(rare), found.sum(), hashes.view(np.int64),
-                             places[ids].astype("<u2").tobytes(), rarities[ids].sum()))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)]],
+                held.append(text)
+                size += len(text)
+                if size > 1 << 22:
+                    rows += table.describe(held)
+                    held, size = [], 0
+            rows += table.describe(held)
+            columns = zip(*rows) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                                              ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "rare", "ids", "spelling"])
 
     return run
@@ -108,9 +174,9 @@ def _ids_of(column: pa.Array) -> Iterator[np.ndarray]:
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(VOCABULARY * VOCABULARY, dtype=np.int64)
     for batch in batches:
-        lines = [np.append(END, ids) for ids in _ids_of(batch.column(0))]
-        if lines:
-            np.add.at(total, np.concatenate([line[:-1] * VOCABULARY + line[1:] for line in lines]), 1)
+        end = END.to_bytes(2, "little")
+        line = np.frombuffer(end + end.join(batch.column(0).to_pylist()) + end, "<u2").astype(np.int64)
+        np.add.at(total, line[:-1] * VOCABULARY + line[1:], 1)
     at = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
 
@@ -193,7 +259,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, doc_id: str =
     tokens, distinct = tokens + ends, distinct + (ends > 0)
     base = lambda n: np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
 
-    often = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    often = _most_frequent(words).toArrow()
     frequent = dict(zip(often["word"].to_pylist(), base(often["n"].to_numpy()).tolist()))
     counts = _subword_counts(words, tokenizer)
     place = np.full(len(counts), OTHER)

@@ -40,22 +40,26 @@ class WordEncoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if text else b""
 
     def _ids_of_letters(self, letters: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(letters.lower().translate(self.alphabet))]).tobytes()
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.translate(self.alphabet)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+    def word_ids(self, word: bytes) -> bytes:
+        """The ids of one word, not kept in the table unless it is all marks."""
+        split = _LETTERS_THEN_MARKS.fullmatch(word.decode()) if self.direct else None
+        if not split:
+            return self._ids(word.decode())
+        marks = split[2].encode()
+        if marks and marks not in self.table:
+            self.table[marks] = self._ids(split[2])
+        return self._ids_of_letters(split[1]) + (self.table[marks] if marks else b"")
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.table) > TABLE_SIZE:
             self.table.clear()
         for word in words.difference(self.table):
-            split = _LETTERS_THEN_MARKS.fullmatch(word.decode()) if self.direct else None
-            if not split:
-                self.table[word] = self._ids(word.decode())
-                continue
-            letters, marks = split[1].lower().encode(), split[2].encode()
-            if letters not in self.table:
-                self.table[letters] = self._ids_of_letters(split[1])
-            if marks not in self.table:
-                self.table[marks] = self._ids(split[2])
-            self.table[word] = self.table[letters] + self.table[marks]
+            self.table[word] = self.word_ids(word)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
