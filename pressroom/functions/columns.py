@@ -107,14 +107,17 @@ def french_date(d: Column | str, long: bool = False) -> Column:
 def json_object(text: Column | str) -> Column:
     """The text parsed as a VARIANT when it is one complete JSON object, else null.
 
-    ``try_parse_json`` stops after the first value, so text must also begin
-    with '{' and end with '}' once surrounding blanks are removed.
+    ``try_parse_json`` ignores what follows the first value.  The text is
+    therefore parsed as the first of two fields: only if nothing but one value
+    stands there does the parser reach the second field and find just two.
+    An object that names a field twice is no valid object.
     """
     t = _c(text)
-    v = F.try_parse_json(t)
-    trimmed = F.trim(t, F.lit(" \t\r\n"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT<") | (F.schema_of_variant(v) == "OBJECT")
-    return F.when(is_object & trimmed.startswith("{") & trimmed.endswith("}"), v)
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit(',"end of text":0}')))
+    fields = F.try_variant_get(whole, "$", "map<string,variant>")
+    v = F.try_variant_get(whole, "$.v", "variant")
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    return F.when((F.size(fields) == 2) & F.map_contains_key(fields, "end of text") & is_object, v)
 
 
 def key_namespace(key: Column | str) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.operators.joins import broadcast_if_small, join_on
+from pressroom.operators.joins import join_on
 from pressroom.operators.ordered import DEFAULT_WIDTH, bucket_scan, previous_in_group, running_sum
 
 # Messages of one topic per bucket of the interval join; spans are copied
@@ -92,7 +92,7 @@ def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
     per_group = m.groupBy(*keys).agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"),
                                      F.count(F.lit(1)).alias("_n"))
     buckets = F.ceil(F.col("_n") / F.lit(messages_per_bucket))
-    stats = broadcast_if_small(per_group.select(
+    stats = (per_group.select(
         *keys, "_lo", "_hi", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets)).alias("_w")))
 
     def bucket(c):

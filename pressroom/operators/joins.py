@@ -1,25 +1,10 @@
-"""Join helpers that only broadcast sides of a checked size."""
+"""Join helpers.  The planner chooses how to join from the sizes it finds at run time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is shipped to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cache ``df``, count it, and mark it for broadcast when it is small.
-
-    Meant for per-collection or per-topic summaries that the planner cannot
-    size before running them.  Above ``max_rows`` the join falls back to a
-    shuffle join, which AQE may still turn into a broadcast at run time.
-    """
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Join on equal ``cols`` where null matches null (group keys may be null).
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import key_namespace
-from pressroom.operators.joins import broadcast_if_small
 from pressroom.operators.ordered import DEFAULT_WIDTH, number_rows_with_totals
 
 COUNTER_SUFFIX = "_nextval"
@@ -54,7 +53,7 @@ def assign_keys_and_counters(appends: DataFrame, counters: DataFrame,
     """
     extra = [c for c in appends.columns if c not in ("seq", "ns", "value")]
     numbered, totals = number_rows_with_totals(appends, ["ns"], "seq", "k", width)
-    starts = broadcast_if_small(counters)
+    starts = counters
     assigned = (numbered.join(starts, "ns", "left")
                 .withColumn("number", F.coalesce(F.col("start_val"), F.lit(0)) + F.col("k"))
                 .select("seq", "ns",
@@ -135,7 +134,7 @@ def latest_state(base: DataFrame, events: DataFrame, truncations: DataFrame) ->
             .withColumn("_ord", F.coalesce(F.col("seq"), F.lit(LONG_MIN))))
     last = rows.groupBy("key").agg(
         F.max_by(F.struct("op", "value", "seq", "_ord"), F.col("_ord")).alias("_last"))
-    marks = broadcast_if_small(truncations.withColumnRenamed("ns", "_ns"))
+    marks = truncations.withColumnRenamed("ns", "_ns")
     last = (last.withColumn("_ns", key_namespace("key")).join(marks, "_ns", "left")
             .filter(F.col("truncate_seq").isNull() | (F.col("_last._ord") > F.col("truncate_seq"))))
     return last.select("key", "_last.op", "_last.value", "_last.seq")

@@ -203,17 +203,19 @@ def rollforward_catalog(spark: SparkSession, catalog: DataFrame, posts: DataFram
                         placeholder: str = PLACEHOLDER) -> DataFrame:
     """Write one catalog snapshot per day of posts under ``root``; returns dated posts.
 
-    When ``root`` already holds snapshots, the run restarts from the last
-    written one and only writes later days.
+    When ``root`` already holds snapshots, the run goes on after the last post
+    applied.  Further posts of the last written day complete its snapshot.
     """
     dated = rollforward.arrival_days(keyed.dedupe(posts, "seq"), "submitted_at").cache()
-    last = snapshots.last_written_day(spark, root)
+    last = snapshots.last_applied(spark, root, "id", "last_seq")
     todo = dated
     if last is not None:
-        catalog = snapshots.read_snapshot(spark, root, last)
-        todo = dated.filter(F.col("day") > F.lit(last))
+        # Written again, so that the snapshot can be replaced while it is read.
+        catalog = write_run(spark, snapshots.read_snapshot(spark, root, last[0], "id"), "catalog_daily_rollforward", "base")
+        todo = dated.filter(F.col("seq") > F.lit(last[1]))
     versions = rollforward.catalog_versions(catalog, todo, placeholder)
-    snapshots.write_snapshots(snapshots.explode_versions(versions, snapshots.day_index(todo)), root)
+    rows = snapshots.explode_versions(versions, snapshots.day_index(todo))
+    snapshots.write_snapshots(rows, todo, root, "id", "last_seq")
     return dated
 
 
@@ -222,7 +224,7 @@ def catalog_daily_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{new_run_dir(spark, 'catalog_daily_rollforward')}/snapshots"
     dated = rollforward_catalog(spark, stored_catalog(spark, data_dir), read_table(spark, data_dir, "book_edits"),
                                 root)
-    books = spark.read.parquet(root).groupBy("day").agg(F.count(F.lit(1)).alias("books"))
+    books = snapshots.read_snapshots(spark, root, "id").groupBy("day").agg(F.count(F.lit(1)).alias("books"))
     checked = cat.edit_errors(dated)
     outcomes = checked.groupBy("day").agg(
         F.count(F.when(F.size("errors") == 0, 1)).alias("accepted"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.session import new_run_dir
+from pressroom.sources.tables import read_existing
 
 NAMESPACES = ["user", "record", "book"]
 
@@ -53,9 +54,8 @@ def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = N
 
 def current_version_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version under ``root``, if any."""
-    try:
-        versions = spark.read.parquet(f"{root.rstrip('/')}/_versions")
-    except Exception:
+    versions = read_existing(spark, f"{root.rstrip('/')}/_versions")
+    if versions is None:
         return None
     row = versions.agg(F.max_by("path", "version").alias("p")).first()
     return row["p"] if row else None

@@ -15,14 +15,16 @@ BY = ["topic", "subscriber_id"]
 SESSION = ["session_id"]
 
 
-def topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic log with redelivered copies removed."""
-    return keyed.dedupe(read_table(spark, data_dir, "topic_log"), "seq")
+def topic_log(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    """The topic log's rows of these kinds (all by default) with redelivered copies removed."""
+    log = read_table(spark, data_dir, "topic_log")
+    return keyed.dedupe(log.filter(F.col("kind").isin(*kinds)) if kinds else log, "seq")
 
 
 def annotated_controls(spark: SparkSession, data_dir: str) -> DataFrame:
-    controls = topic_log(spark, data_dir).filter(F.col("kind").isin("subscribe", "leave"))
-    return delivery.annotate_controls(controls.select(*BY, "seq", "kind"), BY, ["subscribe"], ["leave"])
+    log = read_table(spark, data_dir, "topic_log").filter(F.col("kind").isin("subscribe", "leave"))
+    controls = keyed.dedupe(log.select(*BY, "seq", "kind"), "seq")
+    return delivery.annotate_controls(controls, BY, ["subscribe"], ["leave"])
 
 
 def topic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def topic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_log(spark, data_dir).filter(F.col("kind") == "publish")
+    return topic_log(spark, data_dir, "publish")
 
 
 def subscription_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

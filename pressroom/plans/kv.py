@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import json_object, key_namespace, utc_day
 from pressroom.operators import keyed, quality, rollforward, snapshots
-from pressroom.operators.joins import broadcast_if_small
 from pressroom.operators.ordered import number_rows, previous_in_group, running_max_before
 from pressroom.plans.common import (
     NAMESPACES, current_version_path, publish_version, write_run,
@@ -20,9 +19,15 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kv_store")
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log with redelivered copies removed."""
-    return keyed.dedupe(read_table(spark, data_dir, "kv_changes"), "seq")
+def _log(spark: SparkSession, data_dir: str, where: Column | None = None, *columns: str) -> DataFrame:
+    """The change log with redelivered copies removed.
+
+    Copies are alike in every column, so rows are chosen by ``where`` and cut
+    to ``columns`` first: the scan reads and the shuffle moves only those.
+    """
+    log = read_table(spark, data_dir, "kv_changes")
+    log = log if where is None else log.filter(where)
+    return keyed.dedupe(log.select(*columns) if columns else log, "seq")
 
 
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +83,7 @@ def kv_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int | None = No
 
 def key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive keys for every append; writes the advanced counters."""
-    appends = _log(spark, data_dir).filter(F.col("op") == "append").select("seq", "ns", "value")
+    appends = _log(spark, data_dir, F.col("op") == "append", "seq", "ns", "value")
     counters = keyed.store_counters(_store(spark, data_dir))
     assigned, advanced = keyed.assign_keys_and_counters(appends, counters)
     write_run(spark, advanced, "key_assignment", "counters")
@@ -87,7 +92,7 @@ def key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection counter after all appends, with the numbers used."""
-    appends = _log(spark, data_dir).filter(F.col("op") == "append").select("seq", "ns")
+    appends = _log(spark, data_dir, F.col("op") == "append", "seq", "ns")
     counters = keyed.store_counters(_store(spark, data_dir))
     wanted = spark.createDataFrame([("user",), ("record",)], "ns string")
     used = appends.groupBy("ns").agg(F.count(F.lit(1)).alias("appends"))
@@ -118,12 +123,12 @@ def append_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     prev = previous_in_group(events, ["key"], "_ord", ["seq", "op"], prefix="p_")
     hits = prev.filter((F.col("op") == "append") & F.col("p__ord").isNotNull()
                        & F.col("p_op").isin("put", "append"))
-    truncs = broadcast_if_small(log.filter(F.col("op") == "truncate")
+    truncs = (log.filter(F.col("op") == "truncate")
                                 .select(F.col("ns").alias("_tns"), F.col("seq").alias("_t")))
     cut = (F.col("_ns") == F.col("_tns")) & (F.col("_t") > F.col("p__ord")) & (F.col("_t") < F.col("seq"))
     live = (hits.withColumn("_ns", key_namespace("key")).join(truncs, cut, "left_anti")
             .select("seq", "key", F.col("p_seq").alias("previous_seq"))).cache()
-    wanted = broadcast_if_small(live.select("key", "previous_seq"))
+    wanted = live.select("key", "previous_seq")
     from_log = (log.filter(F.col("op") == "put").select(F.col("seq").alias("previous_seq"), "value")
                 .unionByName(assigned.select(F.col("seq").alias("previous_seq"), "value"))
                 .join(wanted.select("previous_seq").filter(F.col("previous_seq").isNotNull()), "previous_seq",
@@ -164,7 +169,7 @@ def kv_lookup_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def kv_upsert_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the explicit puts of the log into the store image and write it."""
     store = _store(spark, data_dir).withColumn("seq", F.lit(None).cast("long"))
-    puts = _log(spark, data_dir).filter(F.col("op") == "put").select("key", "value", "seq")
+    puts = read_table(spark, data_dir, "kv_changes").filter(F.col("op") == "put").select("key", "value", "seq")
     return write_run(spark, keyed.upsert(store, puts, "key", "seq"), "kv_upsert_puts", "store")
 
 
@@ -189,7 +194,7 @@ def namespace_reset_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key named in the log: op counts, first and last change."""
-    log = _log(spark, data_dir).filter(F.col("key").isNotNull())
+    log = _log(spark, data_dir, F.col("key").isNotNull())
     return (log.groupBy("key").agg(
         F.count(F.when(F.col("op") == "put", 1)).alias("puts"),
         F.count(F.when(F.col("op") == "delete", 1)).alias("deletes"),
@@ -202,7 +207,7 @@ def kv_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check record writes: the data must not be empty; invalid ones are quarantined."""
-    rows = _log(spark, data_dir).filter((F.col("ns") == "record") & F.col("op").isin("put", "append"))
+    rows = _log(spark, data_dir, (F.col("ns") == "record") & F.col("op").isin("put", "append"))
     checked = quality.check(rows.select("seq", "op", "value"), quality.record_rules("value"))
     run = write_run(spark, checked, "record_validation", "checked", ["valid"])
     return run.select("seq", "op", "valid", "errors")
@@ -213,7 +218,7 @@ LATE_MICROS = 3_600_000_000
 
 def late_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows whose client time is over an hour behind earlier arrivals."""
-    log = _log(spark, data_dir).select("seq", "ns", "key", "ts")
+    log = _log(spark, data_dir, None, "seq", "ns", "key", "ts")
     with_prior = running_max_before(log, [], "seq", "ts", "prior_max_ts")
     lag = F.unix_micros("prior_max_ts") - F.unix_micros("ts")
     return (with_prior.filter(lag > LATE_MICROS)
@@ -249,7 +254,7 @@ def change_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_change_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most changed keys, ties by key in code point order."""
-    counts = (_log(spark, data_dir).filter(F.col("key").isNotNull())
+    counts = (_log(spark, data_dir, F.col("key").isNotNull())
               .groupBy("key").agg(F.count(F.lit(1)).alias("changes")))
     w = Window.orderBy(F.col("changes").desc(), F.col("key").asc())
     top = counts.orderBy(F.col("changes").desc(), F.col("key").asc()).limit(k)
@@ -268,7 +273,7 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def hot_key_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each collection's log rows taken by its busiest key."""
-    per_key = (_log(spark, data_dir).filter(F.col("key").isNotNull())
+    per_key = (_log(spark, data_dir, F.col("key").isNotNull())
                .groupBy("ns", "key").agg(F.count(F.lit(1)).alias("n")))
     # The least (-rows, key) is the busiest key, ties going to the least key.
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("key").alias("key")))
@@ -281,8 +286,7 @@ def hot_key_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_body_json_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: user writes, JSON object bodies, empty and long values."""
-    rows = (_log(spark, data_dir)
-            .filter((F.col("ns") == "user") & F.col("op").isin("put", "append"))
+    rows = (_log(spark, data_dir, (F.col("ns") == "user") & F.col("op").isin("put", "append"))
             .withColumn("day", utc_day("ts")))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("writes"),
@@ -294,20 +298,22 @@ def user_body_json_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollforward_kv(spark: SparkSession, store: DataFrame, log: DataFrame, root: str) -> None:
     """Write one snapshot of the key/value table per day under ``root``.
 
-    When ``root`` already holds snapshots, the run restarts from the last
-    written one and only writes later days.
+    When ``root`` already holds snapshots, the run goes on after the last log
+    row applied.  Further rows of the last written day complete its snapshot.
     """
     days = rollforward.arrival_days(keyed.dedupe(log, "seq"), "ts")
-    last = snapshots.last_written_day(spark, root)
+    last = snapshots.last_applied(spark, root, "key", "seq")
     if last is None:
         base = store.select("key", "value", F.lit(None).cast("long").alias("seq"))
     else:
-        base = snapshots.read_snapshot(spark, root, last).select("key", "value", "seq")
-        days = days.filter(F.col("day") > F.lit(last))
+        # Written again, so that the snapshot can be replaced while it is read.
+        base = write_run(spark, snapshots.read_snapshot(spark, root, last[0], "key").select("key", "value", "seq"),
+                         "kv_daily_rollforward", "base")
+        days = days.filter(F.col("seq") > F.lit(last[1]))
     days = days.cache()
     versions = rollforward.kv_versions(base, days)
-    day_idx = snapshots.day_index(days)
-    snapshots.write_snapshots(snapshots.explode_versions(versions, day_idx), root)
+    rows = snapshots.explode_versions(versions, snapshots.day_index(days))
+    snapshots.write_snapshots(rows, days, root, "key", "seq")
     days.unpersist()
 
 
@@ -347,7 +353,7 @@ def append_collision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = (cur.select(ns.alias("ns"), suffix.alias("_n"))
                 .filter(F.col("_n").rlike(CANONICAL_NUMBER))
                 .select("ns", F.expr("try_cast(_n AS BIGINT)").alias("number")))
-    at_risk = (numbered.join(broadcast_if_small(counters), "ns")
+    at_risk = (numbered.join(counters, "ns")
                .filter(F.col("number") >= F.col("next_val"))
                .groupBy("ns").agg(F.count(F.lit(1)).alias("keys_at_risk"), F.min("number").alias("nearest")))
     return (counters.join(at_risk, "ns", "left")

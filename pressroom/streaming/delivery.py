@@ -1,141 +1,106 @@
 """Live delivery streams: comments to topic subscribers, socket broadcast.
 
-The set of live connections is stream state kept by
-``applyInPandasWithState``.  State is keyed by (topic, shard): control
-events go to the shard of their connection, and every message is copied to
-all shards of its topic, so a busy topic is spread over ``shards`` tasks
-and each task's state holds only its own connections.  Within a
-micro-batch the rows of a group are applied in ``seq`` order.  A row older
-than one its group has already applied would change history, so it is not
-applied: it is written with event ``late`` instead, and ``read_late`` lists
-such rows.  In a log that arrives in ``seq`` order per topic there are none.
+The order of the log alone (``seq``) decides who was live when a message
+came, whatever order its rows arrive in.  Who was live at a message depends
+only on rows before it, so a batch can change deliveries only from the
+smallest ``seq`` it brings to a topic on.  Each micro-batch therefore
+
+1. adds its rows to the kept log,
+2. notes, per topic, the first ``seq`` it touches (its cut), and
+3. writes the deliveries of every message of the topic from there on, with the
+   same spans and interval join as the batch jobs.
+
+A reader takes a delivery unless a later batch has a cut at or before it.  When
+a log arrives in order, cuts lie behind all earlier messages and each batch
+delivers its own; when an older row arrives, deliveries it makes due appear and
+those it rules out are gone.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from pressroom.streaming.common import read_landing
 
-# The state functions run in Python workers; ship them by value so workers
-# do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pressroom.operators import delivery
+from pressroom.streaming.common import BatchTables, read_landing
 
 COMMENT_EVENT = "commentPostedEvent"
-LATE_EVENT = "late"
-STATE_SCHEMA = "ids array<string>, starts array<bigint>, max_seq bigint"
 COMMENT_OUT = ("seq bigint, topic string, subscriber_id string, message string, date string, "
                "name string, event string")
-SOCKET_OUT = "seq bigint, session_id string, text string, event string"
-SOCKET_EVENT = "message"
-
-
-def _sharded(events: DataFrame, conn: str, is_message: F.Column, shards: int) -> DataFrame:
-    """Control rows go to their connection's shard; messages to every shard."""
-    own = F.array(F.pmod(F.hash(F.coalesce(F.col(conn), F.lit(""))), F.lit(shards)))
-    every = F.sequence(F.lit(0), F.lit(shards - 1))
-    return events.withColumn("shard", F.explode(F.when(is_message, every).otherwise(own)))
-
-
-def _live_from_state(state) -> tuple[dict, int]:
-    if not state.exists:
-        return {}, -(1 << 63)
-    ids, starts, max_seq = state.get
-    return dict(zip(ids, starts)), max_seq
-
-
-def _save_state(state, live: dict, max_seq: int) -> None:
-    state.update((list(live.keys()), [int(v) for v in live.values()], int(max_seq)))
-
-
-def _comment_step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    topic = key[0]
-    live, max_seq = _live_from_state(state)
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for seq, kind, sid, message, date, name in zip(rows["seq"], rows["kind"], rows["subscriber_id"],
-                                                    rows["message"], rows["date"], rows["name"]):
-        sid = None if pd.isna(sid) else sid
-        if int(seq) < max_seq:
-            out.append((int(seq), topic, sid, message, date, name, LATE_EVENT))
-            continue
-        if kind == "subscribe":
-            live.setdefault(sid, int(seq))
-        elif kind == "leave":
-            live.pop(sid, None)
-        elif kind == "publish":
-            for conn in live:
-                out.append((int(seq), topic, conn, message, date, name, COMMENT_EVENT))
-        max_seq = max(max_seq, int(seq))
-    _save_state(state, live, max_seq)
-    cols = ["seq", "topic", "subscriber_id", "message", "date", "name", "event"]
-    frame = pd.DataFrame(out, columns=cols)
-    for c in ["message", "date", "name"]:
-        frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
-    yield frame
-
-
-def start_comment_fan_out(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                          shards: int = 8, files_per_batch: int = 1) -> StreamingQuery:
+SOCKET_OUT = "seq bigint, session_id string, text string"
+
+# The kept log of either stream: a message's payload is empty on control rows.
+_LOG = "seq bigint, topic string, kind string, connection string, payload struct<message:string,date:string,name:string>"
+_DELIVERIES = "seq bigint, topic string, connection string, payload struct<message:string,date:string,name:string>"
+_CUTS = "topic string, cut bigint"
+
+
+def _start(events: DataFrame, output_root: str, checkpoint: str, opens: list[str], closes: list[str]) -> StreamingQuery:
+    """Deliver the messages of ``events`` (columns of ``_LOG``; other kinds than opens and closes are messages)."""
+    tables, by = BatchTables(output_root), ["topic", "connection"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        tables.write(batch, "log", batch_id)
+        rows = tables.read(session, "log", batch_id, batch.schema)
+        tables.write(rows.groupBy("topic").agg(F.min("seq").alias("cut")), "cuts", batch_id)
+        cuts = tables.read(session, "cuts", batch_id, _schema(session, _CUTS))
+        # A retried batch sees only the batches before it, whatever it wrote the first time.
+        known = tables.read_all(session, "log", batch.schema, before=batch_id).join(cuts.select("topic"), "topic", "left_semi")
+        log = known.unionByName(rows)
+        controls = log.filter(F.col("kind").isin(*opens, *closes)).select(*by, "seq", "kind")
+        spans = delivery.spans(delivery.annotate_controls(controls, by, opens, closes), by)
+        messages = log.filter(~F.col("kind").isin(*opens, *closes)).join(cuts, "topic").filter("seq >= cut")
+        due = delivery.fan_out(messages.select("seq", "topic", "payload"), spans, ["topic"])
+        tables.write(due.select("seq", "topic", "connection", "payload"), "deliveries", batch_id)
+        tables.commit(session, batch_id)
+
+    return (events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def _schema(spark: SparkSession, ddl: str):
+    return spark.createDataFrame([], ddl).schema
+
+
+def _current(spark: SparkSession, output_root: str) -> DataFrame:
+    """Deliveries that no later batch has replaced."""
+    tables = BatchTables(output_root)
+    made = tables.read_all(spark, "deliveries", _schema(spark, _DELIVERIES), with_batch=True)
+    cuts = tables.read_all(spark, "cuts", _schema(spark, _CUTS), with_batch=True)
+    later = Window.partitionBy("topic").orderBy(F.desc("_batch")).rowsBetween(Window.unboundedPreceding, -1)
+    valid = cuts.select("topic", "_batch", F.min("cut").over(later).alias("until"))
+    return made.join(valid, ["topic", "_batch"]).filter(F.col("until").isNull() | (F.col("seq") < F.col("until")))
+
+
+def _events(log: DataFrame, topic: Column, connection: str, payload: Column) -> DataFrame:
+    return log.select("seq", topic.alias("topic"), "kind", F.col(connection).alias("connection"), payload.alias("payload"))
+
+
+def start_comment_fan_out(spark: SparkSession, landing_dir: str, output_root: str, checkpoint: str,
+                          files_per_batch: int = 1) -> StreamingQuery:
     """Deliver each published comment to the connections live on its topic."""
     log = read_landing(spark, "topic_log", landing_dir, files_per_batch).dropDuplicates(["seq"])
-    events = log.select("seq", "topic", "kind", "subscriber_id",
-                        F.col("payload.message").alias("message"), F.col("payload.date").alias("date"),
-                        F.col("payload.name").alias("name"))
-    sharded = _sharded(events, "subscriber_id", F.col("kind") == "publish", shards)
-    out = sharded.groupBy("topic", "shard").applyInPandasWithState(
-        _comment_step, COMMENT_OUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start(output_dir))
-
-
-def _socket_step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    live, max_seq = _live_from_state(state)
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for seq, kind, sid, text in zip(rows["seq"], rows["kind"], rows["session_id"], rows["text"]):
-        if int(seq) < max_seq:
-            out.append((int(seq), sid, text, LATE_EVENT))
-            continue
-        if kind == "open":
-            live.setdefault(sid, int(seq))
-        elif kind in ("close", "error"):
-            live.pop(sid, None)
-        elif kind == "message":
-            for conn in live:
-                out.append((int(seq), conn, text, SOCKET_EVENT))
-        max_seq = max(max_seq, int(seq))
-    _save_state(state, live, max_seq)
-    frame = pd.DataFrame(out, columns=["seq", "session_id", "text", "event"])
-    frame["text"] = frame["text"].astype(object).where(frame["text"].notna(), None)
-    yield frame
-
-
-def start_socket_broadcast(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                           shards: int = 8, files_per_batch: int = 1) -> StreamingQuery:
-    """Send each peer message to every session open at that moment."""
-    log = read_landing(spark, "socket_log", landing_dir, files_per_batch).dropDuplicates(["seq"])
-    events = log.select("seq", "session_id", "kind", "text")
-    sharded = _sharded(events, "session_id", F.col("kind") == "message", shards)
-    out = sharded.groupBy("shard").applyInPandasWithState(
-        _socket_step, SOCKET_OUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start(output_dir))
+    log = log.filter(F.col("kind").isin("subscribe", "leave", "publish"))
+    return _start(_events(log, F.col("topic"), "subscriber_id", F.col("payload")), output_root, checkpoint, ["subscribe"], ["leave"])
+
+
+def read_comment_deliveries(spark: SparkSession, output_root: str) -> DataFrame:
+    """The comment deliveries due by all rows read so far."""
+    return _current(spark, output_root).select("seq", "topic", F.col("connection").alias("subscriber_id"), "payload.*",
+                                               F.lit(COMMENT_EVENT).alias("event"))
 
 
-def read_output(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
-    """Deliveries committed by a file-sink stream (the sink's log guards against repeats)."""
-    return spark.read.schema(schema).parquet(output_dir).filter(F.col("event") != LATE_EVENT)
+def start_socket_broadcast(spark: SparkSession, landing_dir: str, output_root: str, checkpoint: str,
+                           files_per_batch: int = 1) -> StreamingQuery:
+    """Send each peer message to every session open at that moment."""
+    log = read_landing(spark, "socket_log", landing_dir, files_per_batch).dropDuplicates(["seq"])
+    log = log.filter(F.col("kind").isin("open", "close", "error", "message"))
+    text = F.struct(F.col("text").alias("message"), F.lit(None).cast("string").alias("date"), F.lit(None).cast("string").alias("name"))
+    return _start(_events(log, F.lit("socket"), "session_id", text), output_root, checkpoint, ["open"], ["close", "error"])
 
 
-def read_late(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
-    """Rows that arrived after newer rows of their group and were not applied."""
-    return spark.read.schema(schema).parquet(output_dir).filter(F.col("event") == LATE_EVENT)
+def read_socket_deliveries(spark: SparkSession, output_root: str) -> DataFrame:
+    """The socket deliveries due by all rows read so far."""
+    return _current(spark, output_root).select("seq", F.col("connection").alias("session_id"), F.col("payload.message").alias("text"))

@@ -3,11 +3,11 @@
 Both sources are read as streams and unioned.  Pending requests and
 answers that arrived before their request are versioned state (see
 ``BatchTables``).  A request is settled when its answer arrives within 24
-hours of ``requested_at``, at once when it cannot be sent, or as
-unanswered once event time has moved more than 24 hours (plus the allowed
-lateness) past it.  Answers later than 24 hours, and answers that match no
-request, are ignored.  ``flush`` settles what is still pending when the
-input has ended.
+hours of ``requested_at``, or at once when it cannot be sent.  It is settled
+as unanswered only when no answer can arrive any more: at the end of the
+input, by ``flush``, or, where answers are known to arrive in order but for a
+given lateness, once the answers themselves have moved past its 24 hours.
+Answers later than 24 hours, and answers that match no request, are ignored.
 """
 
 from __future__ import annotations
@@ -61,11 +61,11 @@ def _settle(requests: DataFrame, answers: DataFrame, clock: int | None, lateness
 
 
 def start_sms_reconcile(spark: SparkSession, requests_dir: str, answers_dir: str, output_root: str,
-                        checkpoint: str, allowed_lateness_hours: int = 24,
+                        checkpoint: str, allowed_lateness_hours: int | None = None,
                         files_per_batch: int = 1) -> StreamingQuery:
     events = _events(spark, requests_dir, answers_dir, files_per_batch)
     tables = BatchTables(output_root)
-    lateness = allowed_lateness_hours * 3_600_000_000
+    lateness = (allowed_lateness_hours or 0) * 3_600_000_000
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -73,8 +73,8 @@ def start_sms_reconcile(spark: SparkSession, requests_dir: str, answers_dir: str
         req = batch.filter(F.col("kind") == "request").select("transaction_id", "message", "target", "requested_at")
         ans = batch.filter(F.col("kind") == "answer").select(
             "transaction_id", "batch_id", "message_ids", "error_kind", "answered_at")
-        clock = batch.agg(F.max(F.greatest(F.unix_micros("requested_at"), F.unix_micros("answered_at")))
-                          .alias("t")).first()["t"]
+        # The progress of the answers alone: requests that run ahead say nothing about them.
+        clock = None if allowed_lateness_hours is None else ans.agg(F.max(F.unix_micros("answered_at")).alias("t")).first()["t"]
         prev = tables.latest(session, before=batch_id)
         if prev is not None:
             req = req.unionByName(tables.read(session, "requests", prev, req.schema))

@@ -6,13 +6,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from pressroom.operators import keyed, risk
+from pressroom.operators import keyed, risk, snapshots
 from pressroom.plans import catalog, kv
 from pressroom.sources import read_table
+from pressroom.sources.tables import SCHEMAS
 
 
 def _snapshots(spark, root):
-    return sorted(tuple(r) for r in spark.read.parquet(root).select("day", "key", "value", "seq").collect())
+    return sorted((tuple(r) for r in spark.read.parquet(root).select("day", "key", "value", "seq").collect()), key=str)
 
 
 def test_kv_rollforward_resumes_from_last_snapshot(spark, data_root, scratch_dir):
@@ -29,10 +30,36 @@ def test_kv_rollforward_resumes_from_last_snapshot(spark, data_root, scratch_dir
     kv.rollforward_kv(spark, store, first, staged)
     kv.rollforward_kv(spark, store, log, staged)
     assert _snapshots(spark, staged) == _snapshots(spark, full)
-    last = spark.read.parquet(full).filter(F.col("day") == F.lit(days[-1])).select("key", "value", "seq")
+    last = snapshots.read_snapshot(spark, full, days[-1], "key").select("key", "value", "seq")
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, keyed.replay_changes(store, log).collect()))
 
 
+def test_restart_within_a_day_loses_nothing(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "sf0.001")
+    store, log = read_table(spark, data, "kv_store"), read_table(spark, data, "kv_changes")
+    books, posts = catalog.stored_catalog(spark, data), read_table(spark, data, "book_edits")
+    kv_run = lambda rows, root: kv.rollforward_kv(spark, store, rows, root)
+    book_run = lambda rows, root: catalog.rollforward_catalog(spark, books, rows, root)
+    for name, run, rows in (("kv", kv_run, log), ("catalog", book_run, posts)):
+        full, parts = f"{scratch_dir}/{name}-full", f"{scratch_dir}/{name}-parts"
+        run(rows, full)
+        seqs = sorted(r["seq"] for r in rows.select("seq").distinct().collect())
+        for share in (0.31, 0.32, 1):
+            run(rows.filter(F.col("seq") <= seqs[int(share * (len(seqs) - 1))]), parts)
+        every = lambda root: sorted((tuple(r) for r in spark.read.parquet(root).collect()), key=str)
+        assert every(parts) == every(full)
+
+
+def test_a_day_that_empties_the_table_keeps_its_snapshot(spark, scratch_dir):
+    day = lambda d: dt.datetime(2026, 1, d, 12, tzinfo=dt.timezone.utc)
+    rows = [(1, "user", "user-1", "put", "a", day(5)), (2, "user", "user-1", "delete", None, day(6)),
+            (3, "user", "user-2", "put", "b", day(7))]
+    kv.rollforward_kv(spark, spark.createDataFrame([], "key string, value string"),
+                      spark.createDataFrame(rows, SCHEMAS["kv_changes"]), scratch_dir + "/s")
+    found = spark.read.parquet(scratch_dir + "/s").groupBy("day").agg(F.count("key").alias("n")).orderBy("day").collect()
+    assert [r["n"] for r in found] == [1, 0, 1]
+
+
 def kv_days(spark, log):
     from pressroom.operators.rollforward import arrival_days
     return arrival_days(keyed.dedupe(log, "seq"), "ts").select("seq", "day")
@@ -42,7 +69,7 @@ def test_catalog_rollforward_last_snapshot_equals_merge(spark, data_root, scratc
     data = os.path.join(data_root, "sf0.01")
     root = os.path.join(scratch_dir, "catalog")
     catalog.rollforward_catalog(spark, catalog.stored_catalog(spark, data), read_table(spark, data, "book_edits"), root)
-    snaps = spark.read.parquet(root)
+    snaps = snapshots.read_snapshots(spark, root, "id")
     last_day = snaps.agg(F.max("day")).first()[0]
     last = snaps.filter(F.col("day") == F.lit(last_day)).drop("day")
     merged = catalog.merged_catalog(spark, data)[0]
