@@ -41,12 +41,12 @@ def store_counters(store: DataFrame) -> DataFrame:
 
 
 def assign_keys_and_counters(appends: DataFrame, counters: DataFrame,
-                             width: int = DEFAULT_WIDTH) -> tuple[DataFrame, DataFrame]:
+                             width: int = DEFAULT_WIDTH, start: int = 0) -> tuple[DataFrame, DataFrame]:
     """Give appends consecutive keys ``<ns>-<counter + k>`` and advance the counters.
 
     ``appends``: ``seq, ns, value`` (copies of a seq get the same key; other
     columns are carried along).  ``counters``: ``ns, start_val``; a
-    collection without a counter starts at 0.  Returns the appends with
+    collection without a counter starts at ``start``.  Returns the appends with
     ``key`` and ``number``, and ``ns, start_val, appends, next_val,
     last_seq`` for every collection with appends (from the numbering's own
     bucket summary, so without another pass over the appends).
@@ -55,12 +55,12 @@ def assign_keys_and_counters(appends: DataFrame, counters: DataFrame,
     numbered, totals = number_rows_with_totals(appends, ["ns"], "seq", "k", width)
     starts = counters
     assigned = (numbered.join(starts, "ns", "left")
-                .withColumn("number", F.coalesce(F.col("start_val"), F.lit(0)) + F.col("k"))
+                .withColumn("number", F.coalesce(F.col("start_val"), F.lit(start)) + F.col("k"))
                 .select("seq", "ns",
                         F.concat(F.col("ns"), F.lit("-"), F.col("number").cast("string")).alias("key"),
                         "value", "number", *extra))
     advanced = (totals.join(starts, "ns", "left")
-                .withColumn("start_val", F.coalesce(F.col("start_val"), F.lit(0)))
+                .withColumn("start_val", F.coalesce(F.col("start_val"), F.lit(start)))
                 .select("ns", "start_val", F.col("_rows").alias("appends"),
                         (F.col("start_val") + F.col("_rows")).alias("next_val"), F.col("_last").alias("last_seq")))
     return assigned, advanced
@@ -71,22 +71,6 @@ def assign_keys(appends: DataFrame, counters: DataFrame, width: int = DEFAULT_WI
     return assign_keys_and_counters(appends, counters, width)[0]
 
 
-def advance_counters(appends: DataFrame, counters: DataFrame) -> DataFrame:
-    """Counters after numbered appends (``assign_keys`` output):
-    ``ns, start_val, appends, next_val, last_seq``.
-
-    Only collections with appends appear; ``last_seq`` is their last append.
-    Copies of an append share its number, so they are counted once.
-    """
-    used = appends.groupBy("ns").agg(F.max("number").alias("_last_number"),
-                                      F.max("seq").alias("last_seq"))
-    return (used.join(counters, "ns", "left")
-            .withColumn("start_val", F.coalesce(F.col("start_val"), F.lit(0)))
-            .withColumn("next_val", F.col("_last_number") + 1)
-            .withColumn("appends", F.col("next_val") - F.col("start_val"))
-            .select("ns", "start_val", "appends", "next_val", "last_seq"))
-
-
 def log_events(log: DataFrame, counters: DataFrame,
                width: int = DEFAULT_WIDTH) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split a log into keyed events, truncations and new counters.

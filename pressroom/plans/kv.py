@@ -44,6 +44,20 @@ def kv_replay_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, current_table(spark, data_dir), "kv_replay_current", "current")
 
 
+def kv_push_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The puts and deletes that bring the live store from its image to the current table.
+
+    One row per key whose text value differs; unchanged keys give none, so
+    applying the rows again changes nothing.
+    """
+    old = _store(spark, data_dir).select("key", F.col("value").alias("_old"), F.lit(True).alias("_had"))
+    new = current_table(spark, data_dir).select("key", "value", F.lit(True).alias("_has"))
+    both = new.join(old, "key", "full_outer")
+    same = F.col("_had") & F.col("_has") & F.col("value").eqNullSafe(F.col("_old"))
+    return both.filter(~F.coalesce(same, F.lit(False))).select(
+        "key", F.when(F.col("_has"), "put").otherwise("delete").alias("op"), "value")
+
+
 def kv_current_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current table with one folder per collection.
 

@@ -192,3 +192,9 @@ num AS (SELECT split_part(key, '-', 1) AS ns, try_cast(substr(key, length(split_
           AND regexp_full_match(substr(key, length(split_part(key, '-', 1)) + 2), '0|[1-9][0-9]*'))
 SELECT c.ns, c.next_val, count(n.number) AS keys_at_risk, min(n.number) AS nearest_at_risk
 FROM ctr c LEFT JOIN num n ON n.ns = c.ns AND n.number >= c.next_val GROUP BY c.ns, c.next_val"""
+
+# Keys that differ between the stored image and the current table, as puts and deletes.
+PUSH_DELTA_SQL = f"""
+SELECT coalesce(n.key, o.key) AS key, CASE WHEN n.key IS NULL THEN 'delete' ELSE 'put' END AS op, n.value AS value
+FROM ({CURRENT_TABLE_SQL}) n FULL JOIN kv_store o ON n.key = o.key
+WHERE n.key IS NULL OR o.key IS NULL OR n.value IS DISTINCT FROM o.value"""

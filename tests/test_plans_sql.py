@@ -23,6 +23,7 @@ CASES = {
     "namespace_reset_records": (kv.namespace_reset_records, kv_sql.RESET_RECORDS_SQL),
     "kv_key_history": (kv.kv_key_history, kv_sql.KEY_HISTORY_SQL),
     "record_validation": (kv.record_validation, kv_sql.RECORD_VALIDATION_SQL),
+    "kv_push_delta": (kv.kv_push_delta, kv_sql.PUSH_DELTA_SQL),
     "late_change_rows": (kv.late_change_rows, kv_sql.LATE_ROWS_SQL),
     "log_redelivery_counts": (kv.log_redelivery_counts, kv_sql.REDELIVERY_SQL),
     "change_volume_daily": (kv.change_volume_daily, kv_sql.CHANGE_VOLUME_DAILY_SQL),
