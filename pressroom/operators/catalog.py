@@ -99,19 +99,21 @@ def usable_upload() -> Column:
 EDIT_FIELDS = ["name", "publisher", "date_of_publication", "description"]
 
 
-def edit_events(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple[DataFrame, DataFrame]:
+def edit_events(catalog: DataFrame, edits: DataFrame, placeholder: str,
+                upload: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Catalog rows and form posts as events ``id, kind, _ord, seq, fields, _decided``.
 
     Returns ``(events, rejects)``; rejected saves are not events.  Catalog
     rows come before every post; ``_decided`` is the photo an event settles
     (the stored photo for a catalog row, the upload or the placeholder for a
     save with a usable upload) and null when the event keeps the photo.
+    ``upload`` is what to keep of an uploaded photo, its Base64 text by default.
     """
     checked = edit_errors(edits)
     rejects = checked.filter(F.size("errors") > 0).select("seq", "book_id", "errors")
     accepted = checked.filter(F.size("errors") == 0)
     decided = F.when(usable_upload(), F.when(F.coalesce("read_error", F.lit(False)), F.lit(placeholder))
-                     .otherwise(base64_text("content")))
+                     .otherwise(base64_text("content") if upload is None else upload))
     saves = accepted.select(
         F.col("book_id").alias("id"), F.lit("save").alias("kind"), F.col("seq").alias("_ord"), "seq",
         "name", "publisher", strict_date("date_of_publication").alias("date_of_publication"),
@@ -159,8 +161,9 @@ def resolve(aggregates: DataFrame, placeholder: str) -> DataFrame:
                        F.col("_last.seq").alias("last_seq"))
 
 
-def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple[DataFrame, DataFrame]:
-    """Apply form posts (one row per seq) to a catalog keyed by ``id``.
+def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str,
+                upload: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply form posts to a catalog keyed by ``id``; rows that share a ``seq`` are copies.
 
     The catalog may carry ``last_seq`` from an earlier merge; it is kept for
     rows no post touches.  Returns ``(catalog, rejects)``.  Rejected saves
@@ -168,7 +171,8 @@ def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str) -> tuple
     upload when usable (the placeholder on a read error), else the photo
     present at that moment (even null), else the placeholder.  A delete ends
     the id's life, so a re-created id never inherits an older photo.  All of
-    it is one aggregation per id (see ``aggregate_events``).
+    it is one aggregation per id (see ``aggregate_events``), which copies do not
+    change, so posts and their uploads are never shuffled to remove them.
     """
-    events, rejects = edit_events(catalog, edits, placeholder)
-    return resolve(aggregate_events(events), placeholder), rejects
+    events, rejects = edit_events(catalog, edits, placeholder, upload)
+    return resolve(aggregate_events(events), placeholder), rejects.dropDuplicates(["seq"])

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pressroom.operators.joins import join_on
 from pressroom.operators.ordered import DEFAULT_WIDTH, bucket_scan, previous_in_group, running_sum
 
-# Messages of one topic per bucket of the interval join; spans are copied
-# once per bucket they overlap, so larger buckets mean fewer copies but more
-# pairs tested at a span's two ends.
-MESSAGES_PER_BUCKET = 50_000
+# Deliveries expected of one bucket of the interval join.  Spans are copied
+# once per bucket they overlap, so larger buckets mean fewer copies but
+# larger tasks.
+DELIVERIES_PER_BUCKET = 5_000_000
 
 
 def annotate_controls(controls: DataFrame, by: list[str], opens: list[str],
@@ -75,37 +75,46 @@ def live_counts(events: DataFrame, by: list[str], width: int = DEFAULT_WIDTH) ->
 
 
 def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
-            messages_per_bucket: int = MESSAGES_PER_BUCKET) -> DataFrame:
+            deliveries_per_bucket: int = DELIVERIES_PER_BUCKET) -> DataFrame:
     """One row per (message, span) with ``start_seq < seq < end_seq``.
 
     ``messages`` carry ``seq`` and the ``by`` columns; ``span_rows`` carry
     ``by``, ``start_seq``, ``end_seq``.  Each group (topic) is cut into
-    buckets of consecutive ``seq`` holding about ``messages_per_bucket`` of
-    its messages; a span is copied to every bucket of its group it overlaps
-    (open spans up to the group's last message) and the join is on the group
-    plus the bucket.  A busy topic is thus spread over many tasks, and a
-    span is copied about once per ``messages_per_bucket`` deliveries.
+    buckets of consecutive ``seq``; a span is copied to every bucket of its
+    group it overlaps (open spans up to the group's last message) and the
+    join is on the group plus the bucket.  The number of buckets follows from
+    the deliveries to expect: messages times the spans live on average.  Where
+    more spans than ``deliveries_per_bucket`` are live at once, they are dealt
+    over several parts and each message goes to all of them.
     """
     keys = by or ["_all"]
     m = messages if by else messages.withColumn("_all", F.lit(0))
     s = span_rows if by else span_rows.withColumn("_all", F.lit(0))
     per_group = m.groupBy(*keys).agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"),
                                      F.count(F.lit(1)).alias("_n"))
-    buckets = F.ceil(F.col("_n") / F.lit(messages_per_bucket))
-    stats = (per_group.select(
-        *keys, "_lo", "_hi", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets)).alias("_w")))
+    room = F.col("end_seq").isNull() | (F.col("end_seq") - F.col("start_seq") > 1)
+    reached = (join_on(s.filter(room), per_group, keys)
+               .withColumn("_from", F.greatest(F.col("start_seq") + 1, "_lo"))
+               .withColumn("_to", F.least(F.coalesce(F.col("end_seq") - 1, "_hi"), "_hi")).filter("_from <= _to"))
+    length = F.col("_hi") - F.col("_lo") + 1
+    live = F.sum(F.col("_to") - F.col("_from") + 1) / F.first(length)
+    stats = reached.groupBy(*keys, "_lo", "_hi", "_n").agg(live.alias("_live"))
+    stats = stats.withColumn("_parts", F.ceil(F.col("_live") / deliveries_per_bucket))
+    buckets = F.ceil(F.col("_n") * F.col("_live") / F.col("_parts") / deliveries_per_bucket)
+    stats = stats.select(*keys, "_lo", "_hi", "_parts", F.ceil(length / buckets).alias("_w"))
 
     def bucket(c):
         return F.floor((c - F.col("_lo")) / F.col("_w"))
 
-    m = join_on(m, stats, keys).withColumn("_b", bucket(F.col("seq"))).drop("_lo", "_hi", "_w")
-    room = F.col("end_seq").isNull() | (F.col("end_seq") - F.col("start_seq") > 1)
+    m = join_on(m, stats, keys).withColumn("_b", bucket(F.col("seq")))
+    m = m.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_lo", "_hi", "_w", "_parts")
     s = (join_on(s.filter(room), stats, keys)
          .filter(F.col("end_seq").isNull() | (F.col("end_seq") - 1 >= F.col("_lo")))
          .filter(F.col("start_seq") + 1 <= F.col("_hi")))
     first = F.greatest(bucket(F.col("start_seq") + 1), F.lit(0))
     last = F.least(bucket(F.coalesce(F.col("end_seq") - 1, F.col("_hi"))), bucket(F.col("_hi")))
-    s = s.withColumn("_b", F.explode(F.sequence(first, last))).drop("_lo", "_hi", "_w")
+    s = s.withColumn("_part", F.pmod(F.xxhash64("start_seq"), "_parts"))
+    s = s.withColumn("_b", F.explode(F.sequence(first, last))).drop("_lo", "_hi", "_w", "_parts")
     m, s = m.alias("_m"), s.alias("_s")
 
     def mc(c):
@@ -114,7 +123,7 @@ def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
     def sc(c):
         return F.col(f"_s.`{c}`")
 
-    cond = [mc(c).eqNullSafe(sc(c)) for c in keys] + [mc("_b") == sc("_b"), sc("start_seq") < mc("seq"),
+    cond = [mc(c).eqNullSafe(sc(c)) for c in keys] + [mc("_b") == sc("_b"), mc("_part") == sc("_part"), sc("start_seq") < mc("seq"),
                                                       sc("end_seq").isNull() | (mc("seq") < sc("end_seq"))]
     joined = m.join(s, cond)
     span_cols = [c for c in span_rows.columns if c not in by]

@@ -10,8 +10,8 @@ small, and joined back.  With unique integer order values a bucket never
 holds more than ``width`` rows of one key, so no task is larger than that.
 
 One scan computes any mix of: the previous row's values, running maxima
-before each row and running sums up to (or before) each row.  The big
-input is shuffled once per scan.
+before each row and running sums up to (or before) each row.  The join of
+the summary uses the window's own keys, so it moves no row again.
 """
 
 from __future__ import annotations
@@ -19,13 +19,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressroom.operators.joins import join_on
-
 DEFAULT_WIDTH = 1 << 20
 
 _B = "_bucket"
 
 
+def _bucketed(df: DataFrame, by: list[str], order: str, width: int) -> tuple[DataFrame, list[str]]:
+    """``df`` with its bucket and a text that is never null for each ``by`` column; the names of all these keys.
+
+    Windows and joins on such keys agree on where a row belongs, which
+    null-safe joins on the columns themselves do not.
+    """
+    keys = {f"_key_{c}": F.coalesce(F.concat(F.col(c).cast("string"), F.lit("=")), F.lit("")) for c in by}
+    return df.withColumns({**keys, _B: F.floor(F.col(order) / F.lit(width))}), [*keys, _B]
+
+
 def bucket_scan(df: DataFrame, by: list[str], order: str, *,
                 prev: dict[str, str] | None = None,
                 max_before: dict[str, str] | None = None,
@@ -43,20 +51,19 @@ def bucket_scan(df: DataFrame, by: list[str], order: str, *,
     * ``sum_upto`` / ``sum_before``: running sums including / excluding
       this row (0 when there is nothing to add).
 
-    The input is shuffled once, by (group, bucket).  Bucket totals are
+    Whole rows are shuffled once, by (group, bucket).  Bucket totals are
     whole-bucket window aggregates of that same window, and the per-bucket
-    summary is read off the window output, so both branches of the plan
-    share one exchange of the input and nothing upstream runs twice.
+    summary is read off the window output.
     """
     prev, max_before = prev or {}, max_before or {}
     sum_upto, sum_before = sum_upto or {}, sum_before or {}
-    d = df.withColumn(_B, F.floor(F.col(order) / F.lit(width)))
+    d, keys = _bucketed(df, by, order, width)
     prev_fields = sorted(set(prev.values()) | {order})
     sums = sorted(set(sum_upto.values()) | set(sum_before.values()))
     maxes = sorted(set(max_before.values()))
 
-    w = Window.partitionBy(*by, _B).orderBy(order)
-    whole = Window.partitionBy(*by, _B)
+    w = Window.partitionBy(*keys).orderBy(order)
+    whole = Window.partitionBy(*keys)
     wx = w.rowsBetween(Window.unboundedPreceding, -1)
     wi = w.rowsBetween(Window.unboundedPreceding, 0)
     row = F.struct(*[F.col(c).alias(c) for c in prev_fields])
@@ -73,17 +80,17 @@ def bucket_scan(df: DataFrame, by: list[str], order: str, *,
     scanned = d.select("*", *cols)
 
     bucket_cols = [c for c in scanned.columns if c.startswith("_b_")]
-    summary = scanned.groupBy(*by, _B).agg(*[F.max(c).alias(c) for c in bucket_cols])
-    wb = Window.partitionBy(*by).orderBy(_B)
+    summary = scanned.groupBy(*keys).agg(*[F.max(c).alias(c) for c in bucket_cols])
+    wb = Window.partitionBy(*keys[:-1]).orderBy(_B)
     wbx = wb.rowsBetween(Window.unboundedPreceding, -1)
     carried_cols = []
     if prev:
         carried_cols.append(F.lag("_b_last").over(wb).alias("_c_last"))
     carried_cols += [F.max(f"_b_mx_{c}").over(wbx).alias(f"_c_mx_{c}") for c in maxes]
     carried_cols += [F.coalesce(F.sum(f"_b_sm_{c}").over(wbx), F.lit(0)).alias(f"_c_sm_{c}") for c in sums]
-    carried = summary.select(*by, _B, *carried_cols)
+    carried = summary.select(*keys, *carried_cols)
 
-    out = join_on(scanned.drop(*bucket_cols), carried, [*by, _B])
+    out = scanned.drop(*bucket_cols).join(carried, keys)
     if prev:
         last = F.coalesce(F.col("_i_last"), F.col("_c_last"))
         for name, c in prev.items():
@@ -94,7 +101,7 @@ def bucket_scan(df: DataFrame, by: list[str], order: str, *,
         out = out.withColumn(name, F.col(f"_i_sb_{c}") + F.col(f"_c_sm_{c}"))
     for name, c in sum_upto.items():
         out = out.withColumn(name, F.col(f"_i_su_{c}") + F.col(f"_c_sm_{c}"))
-    return out.drop(*[c for c in out.columns if c.startswith(("_i_", "_c_"))], _B)
+    return out.drop(*[c for c in out.columns if c.startswith(("_i_", "_c_"))], *keys)
 
 
 def number_rows_with_totals(df: DataFrame, by: list[str], order: str, out: str = "k",
@@ -104,14 +111,15 @@ def number_rows_with_totals(df: DataFrame, by: list[str], order: str, out: str =
     The totals come from the same per-bucket summary as the numbering, so
     they add no pass over the rows.
     """
-    d = df.withColumn(_B, F.floor(F.col(order) / F.lit(width)))
-    ranked = d.withColumn("_r", F.dense_rank().over(Window.partitionBy(*by, _B).orderBy(order)) - 1)
-    sizes = ranked.groupBy(*by, _B).agg((F.max("_r") + 1).alias("_n"), F.max(order).alias("_hi"))
-    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = (join_on(ranked, offsets, [*by, _B])
+    d, keys = _bucketed(df, by, order, width)
+    ranked = d.withColumn("_r", F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)) - 1)
+    sizes = ranked.groupBy(*keys).agg((F.max("_r") + 1).alias("_n"), F.max(order).alias("_hi"),
+                                      *[F.first(c).alias(c) for c in by])
+    before = Window.partitionBy(*keys[:-1]).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = (ranked.join(offsets, keys)
                 .withColumn(out, (F.col("_off") + F.col("_r")).cast("long"))
-                .drop(_B, "_off", "_r"))
+                .drop(*keys, "_off", "_r"))
     totals = sizes.groupBy(*by).agg(F.sum("_n").cast("long").alias("_rows"), F.max("_hi").alias("_last"))
     return numbered, totals
 

@@ -30,12 +30,16 @@ def stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.select(F.expr("substring(key, 6)").alias("id"), *cat.BOOK_FIELDS[1:])
 
 
-def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed.dedupe(read_table(spark, data_dir, "book_edits"), "seq")
+def merged_catalog(spark: SparkSession, data_dir: str, placeholder: str = PLACEHOLDER):
+    return cat.merge_edits(stored_catalog(spark, data_dir), read_table(spark, data_dir, "book_edits"), placeholder)
 
 
-def merged_catalog(spark: SparkSession, data_dir: str, placeholder: str = PLACEHOLDER):
-    return cat.merge_edits(stored_catalog(spark, data_dir), _edits(spark, data_dir), placeholder)
+def catalog_without_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after all form posts, with ``image`` in place of each image, so that none is moved."""
+    image = F.lit("image")
+    has_image = F.col("photo").isNotNull() & (F.col("photo") != PLACEHOLDER)
+    stored = stored_catalog(spark, data_dir).withColumn("photo", F.when(has_image, image).otherwise(F.col("photo")))
+    return cat.merge_edits(stored, read_table(spark, data_dir, "book_edits"), PLACEHOLDER, image)[0]
 
 
 def catalog_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +113,8 @@ def catalog_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_form_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form save with all of its rule errors."""
-    checked = cat.validate_saves(_edits(spark, data_dir))
-    return checked.select("seq", "book_id", "valid", "errors")
+    checked = cat.validate_saves(read_table(spark, data_dir, "book_edits"))
+    return keyed.dedupe(checked.select("seq", "book_id", "valid", "errors"))
 
 
 def catalog_edit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +126,13 @@ def catalog_edit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves the merge rejects, with every reason."""
-    return cat.edit_errors(_edits(spark, data_dir)).filter(F.size("errors") > 0)\
-        .select("seq", "book_id", "errors")
+    checked = cat.edit_errors(read_table(spark, data_dir, "book_edits"))
+    return keyed.dedupe(checked.filter(F.size("errors") > 0).select("seq", "book_id", "errors"))
 
 
 def catalog_after_edits_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """English list view of the catalog after all form posts."""
-    c = merged_catalog(spark, data_dir)[0]
+    c = catalog_without_images(spark, data_dir)
     has_image = F.col("photo").isNotNull() & (F.col("photo") != PLACEHOLDER)
     return c.select("id", "name", "publisher", english_date("date_of_publication").alias("published"),
                     has_image.alias("has_image"))
@@ -136,7 +140,7 @@ def catalog_after_edits_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_publisher_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books per publisher of the current catalog, with their date range."""
-    c = merged_catalog(spark, data_dir)[0]
+    c = catalog_without_images(spark, data_dir)
     return c.groupBy("publisher").agg(
         F.count(F.lit(1)).alias("books"), F.count("date_of_publication").alias("dated"),
         F.min("date_of_publication").alias("first_date"), F.max("date_of_publication").alias("last_date"))
@@ -144,23 +148,22 @@ def catalog_publisher_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_photo_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books of the current catalog by kind of photo: none, placeholder, image."""
-    c = merged_catalog(spark, data_dir)[0]
+    c = catalog_without_images(spark, data_dir)
     kind = (F.when(F.col("photo").isNull(), F.lit("none"))
             .when(F.col("photo") == PLACEHOLDER, F.lit("placeholder")).otherwise(F.lit("image")))
     return c.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("books"))
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
-    uploads = _edits(spark, data_dir).filter(F.col("content").isNotNull())
-    return media.ingest(uploads)
+def _ingested(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of every upload's intake; copies are removed last, when only they are left."""
+    uploads = read_table(spark, data_dir, "book_edits").filter(F.col("content").isNotNull())
+    return keyed.dedupe(media.ingest(uploads).select("seq", *columns))
 
 
 def media_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of every upload and the Base64 text of accepted ones (written)."""
-    out = _ingested(spark, data_dir).select("seq", "book_id", "content_type", "bytes", "status", "photo")
-    write_run(spark, out.filter(F.col("status") == "accepted").select("seq", "book_id", "photo"),
-              "media_ingest", "accepted")
-    return out
+    """Status of every upload and the Base64 text of accepted ones, written with a folder per status."""
+    out = _ingested(spark, data_dir, "book_id", "content_type", "bytes", "status", "photo")
+    return write_run(spark, out, "media_ingest", "uploads", ["status"])
 
 
 def media_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +174,7 @@ def media_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads and bytes per UTC day, declared type and intake status."""
-    rows = _ingested(spark, data_dir).withColumn("day", utc_day("submitted_at"))
+    rows = _ingested(spark, data_dir, "submitted_at", "content_type", "status", "bytes").withColumn("day", utc_day("submitted_at"))
     return rows.groupBy("day", "content_type", "status").agg(
         F.count(F.lit(1)).alias("uploads"), F.sum("bytes").cast("long").alias("bytes"))
 
@@ -182,7 +185,7 @@ QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 def upload_size_quantiles_approx(spark: SparkSession, data_dir: str,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles, 90th and 99th percentile of accepted upload sizes."""
-    acc = _ingested(spark, data_dir).filter(F.col("status") == "accepted")
+    acc = _ingested(spark, data_dir, "content_type", "status", "bytes").filter(F.col("status") == "accepted")
     q = F.percentile_approx("bytes", QUANTILES, accuracy)
     per = acc.groupBy("content_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     names = ["p25", "p50", "p75", "p90", "p99"]
@@ -243,7 +246,7 @@ def media_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     non-empty upload (PNG, JPEG and GIF signatures) and lists every upload
     where the two disagree, including files no signature matches.
     """
-    uploads = _edits(spark, data_dir).filter(F.col("content").isNotNull() & (F.octet_length("content") > 0))
+    uploads = read_table(spark, data_dir, "book_edits").filter(F.octet_length("content") > 0)
     rows = uploads.select("seq", "book_id", F.col("content_type").alias("declared_type"),
                           media.sniffed_type("content").alias("sniffed_type"))
-    return rows.filter(~F.col("declared_type").eqNullSafe(F.col("sniffed_type")))
+    return keyed.dedupe(rows.filter(~F.col("declared_type").eqNullSafe(F.col("sniffed_type"))))

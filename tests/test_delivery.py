@@ -75,3 +75,19 @@ def test_socket_sessions_end_on_close_or_error(spark):
     msgs = df.filter("kind = 'message'").select("seq")
     out = {(r["seq"], r["session_id"]) for r in delivery.fan_out(msgs, spans.drop("end_kind"), []).collect()}
     assert out == {(3, "s1"), (3, "s2"), (6, "s2"), (8, "s2"), (8, "s1")}
+
+
+def test_few_messages_to_many_connections_spread_over_tasks(spark):
+    spans = spark.range(1, 2001).select(F.lit("t").alias("topic"), F.col("id").alias("subscriber_id"),
+                                        F.col("id").alias("start_seq"), F.lit(None).cast("long").alias("end_seq"))
+    msgs = spark.createDataFrame([(s, "t") for s in (3000, 3001, 3500, 4000)], "seq long, topic string")
+    out = delivery.fan_out(msgs, spans, ["topic"], 500)
+    assert out.distinct().count() == out.count() == 4 * 2000
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = delivery.fan_out(msgs, spans, ["topic"], 500).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(rows) > 3 and max(r["count"] for r in rows) < 4000

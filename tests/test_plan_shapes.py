@@ -3,12 +3,14 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from pressroom.operators import catalog as cat
 from pressroom.operators import delivery, keyed
+from pressroom.operators.ordered import previous_in_group
 from pressroom.plans import catalog, delivery as delivery_plans, kv, outbox
 from pressroom.sources import read_table
 
@@ -66,3 +68,27 @@ def test_hot_keys_are_bucketed_before_windows(spark, data):
     assert "_bucket" in plan and "Window" in plan
     merged, _ = cat.merge_edits(catalog.stored_catalog(spark, data), read_table(spark, data, "book_edits"), "X")
     assert "Window" not in _plan(merged)
+
+
+def _shuffled(df) -> list[str]:
+    """The columns of every exchange of rows in the plan."""
+    return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", _plan(df))
+
+
+def test_uploads_are_not_shuffled_unless_returned(spark, data):
+    jobs = [catalog.catalog_edit_rejects, catalog.book_form_validation, catalog.catalog_publisher_summary,
+            catalog.catalog_photo_audit, catalog.catalog_after_edits_report, catalog.media_status_daily,
+            catalog.upload_size_quantiles_approx, catalog.media_type_audit]
+    for job in jobs:
+        columns = _shuffled(job(spark, data))
+        assert columns and not any(re.search(r"\bcontent#", c) for c in columns), job.__name__
+
+
+def test_a_bucketed_scan_joins_its_summary_without_moving_rows_again(spark, data):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        log = read_table(spark, data, "sms_requests").select("target", "transaction_id", "message")
+        scanned = previous_in_group(log, ["target"], "transaction_id", [])
+        assert sum("message#" in c for c in _shuffled(scanned)) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
