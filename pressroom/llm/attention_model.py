@@ -27,7 +27,7 @@ LENGTH = CONTEXT + NEW
 LEAST_SHIFT = -6.0
 
 Params = dict[str, np.ndarray]
-_MASK = np.where(np.tril(np.ones((LENGTH, LENGTH), dtype=bool)), np.float32(0), np.float32(-8))  # e(-8) is 0
+_MASK = np.where(np.tril(np.ones((LENGTH, LENGTH), dtype=bool)), np.float32(0), np.float32(-1e9))  # e is 0 below -8
 _BACK = np.maximum(np.arange(LENGTH)[:, None] - np.arange(LENGTH)[None, :], 0)  # steps back from row to column
 
 
@@ -82,21 +82,28 @@ def windows(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return line[at], line[at + 1], scored
 
 
+def _eighth_power(x: np.ndarray) -> np.ndarray:
+    y = x * x
+    y *= y
+    y *= y
+    return y
+
+
 def _power(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """e(x), and 1 + x/8, by which its derivative is less than itself; 0 below -8.  Overwrites ``x``."""
     x *= np.float32(1 / 8)
     x += np.float32(1)
     np.maximum(x, np.float32(0), out=x)
-    y = x * x
-    y *= y
-    y *= y
-    return y, x
+    return _eighth_power(x), x
 
 
 def projected(p: Params) -> Params:
-    """What the linear layers make of each subword, so that a window only looks it up."""
+    """What the linear layers make of each subword, so that a window only looks it up.
+
+    ``query`` and ``back`` give 1 + x/8 for attention x, of which e(x) is the eighth power.
+    """
     now, before, _ = np.split(p["mix"], 3)
-    return {"query": p["embed"] @ (p["query"] * np.float32(WIDTH ** -0.5)), "pair": p["embed"] @ np.concatenate([p["key"], p["value"]], axis=1),
+    return {"query": p["embed"] @ (p["query"] * np.float32(WIDTH ** -0.5 / 8)), "back": 1 + (p["back"][_BACK] + _MASK) / 8, "pair": p["embed"] @ np.concatenate([p["key"], p["value"]], axis=1),
             "now": p["embed"] @ now + p["bias"], "before": p["embed"] @ before}
 
 
@@ -106,17 +113,17 @@ def _forward(p: Params, table: Params, x: np.ndarray, first: int) -> tuple[np.nd
     q = table["query"][now]
     k, v = np.split(table["pair"][x], 2, axis=2)
     a = q @ k.transpose(0, 2, 1)
-    a += p["back"][_BACK[first:]]
-    np.minimum(a, np.float32(40), out=a)
-    a += _MASK[first:] * 6
-    a, slope = _power(a)
-    a /= a.sum(axis=2, keepdims=True) + np.float32(1e-9)
+    a += table["back"][first:]
+    slope = np.clip(a, np.float32(0), np.float32(6), out=a)  # x up to 40
+    a = _eighth_power(slope)
+    total = a.sum(axis=2, keepdims=True) + np.float32(1e-9)
     attended = a @ v
+    attended /= total
     hidden = attended @ p["mix"][2 * WIDTH:]
     hidden += table["now"][now]
     hidden += table["before"][before]
     np.maximum(hidden, 0, out=hidden)
-    return hidden @ p["out"], (before, q, k, v, a, slope, attended, hidden)
+    return hidden @ p["out"], (before, q, k, v, a, total, slope, attended, hidden)
 
 
 class Scorer:
@@ -140,7 +147,8 @@ class Scorer:
 
     def gradient(self, p: Params, x: np.ndarray, y: np.ndarray, scored: np.ndarray) -> Params:
         """Gradient of the mean negative log-probability of the scored targets, all from position CONTEXT on."""
-        shift, (before, q, k, v, a, slope, attended, hidden) = _forward(p, projected(p), x, CONTEXT)
+        shift, (before, q, k, v, a, total, slope, attended, hidden) = _forward(p, projected(p), x, CONTEXT)
+        a /= total
         e, every_x = p["embed"][x], x
         x, y, scored = x[:, CONTEXT:], y[:, CONTEXT:], scored[:, CONTEXT:]
         joined = np.concatenate([e[:, CONTEXT:], p["embed"][before], attended], axis=2)
@@ -163,7 +171,7 @@ class Scorer:
         da = d_attended @ v.transpose(0, 2, 1)
         da = a * (da - (da * a).sum(axis=2, keepdims=True)) / np.maximum(slope, np.float32(1e-3))
         g["back"] = np.bincount(_BACK[CONTEXT:].ravel(), da.sum(axis=0).ravel(), LENGTH).astype(np.float32)
-        dq, dk = da @ k * np.float32(WIDTH ** -0.5), da.transpose(0, 2, 1) @ q
+        dq, dk = da @ k * np.float32(WIDTH ** -0.5), da.transpose(0, 2, 1) @ (q * np.float32(8))
         for name, m, at in (("query", dq, CONTEXT), ("key", dk, 0), ("value", dv, 0)):
             g[name] = flat(e[:, at:]).T @ flat(m)
             de[:, at:] += m @ p[name].T

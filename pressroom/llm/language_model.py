@@ -1,9 +1,9 @@
 """Score texts with a causal self-attention model trained on the corpus itself.
 
-1. Words are counted over all training documents.  The counts give the word
-   baseline, and, with each distinct word encoded once, the subword counts.
-2. Every document is encoded once and kept as ids of the model's vocabulary.
-3. Pairs of neighbouring subwords are counted over all training documents.
+1. Words are counted over all training documents, for the word baseline.
+2. Every document is encoded once and kept as ids of the tokenizer.
+3. Subwords, which gives the model's vocabulary, and then pairs of neighbouring
+   ones are counted over all training documents.
 4. Tasks train the attention model on windows of their documents, all from the
    same parameters; the results are averaged, and the next round goes on from
    there.  One window in ``WINDOW_STEP`` of every document is used, so training
@@ -69,22 +69,26 @@ def _most_frequent(words: DataFrame) -> DataFrame:
     return words.filter(step >= enough)
 
 
-def _subword_counts(words: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each id of the tokenizer occurs in words ``word`` counted ``n`` times."""
+def _id_type(tokenizer: str) -> str:
+    """The narrowest numbers that hold every id of the tokenizer."""
+    return "<u2" if word_encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def _subword_counts(encoded: DataFrame, tokenizer: str) -> np.ndarray:
+    """How often each id of the tokenizer occurs in the documents with these ``ids``."""
+    size, id_type = word_encoder(tokenizer).tokenizer.get_vocab_size(), _id_type(tokenizer)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = word_encoder(tokenizer), np.zeros(0)
+        total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            ids = [np.frombuffer(encoder.encode(w), "<u4") for w in batch.column(0).to_pylist()]
-            n = np.repeat(batch.column(1).to_numpy(), [len(i) for i in ids])
-            if len(n):
-                found = np.bincount(np.concatenate(ids), n)
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
+            for ids in batch.column(0):
+                found = np.bincount(np.frombuffer(ids.as_py(), id_type))
                 total[:len(found)] += found
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at].astype(np.int64))], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
 
-    counts = words.select("word", "n").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    found = np.zeros(word_encoder(tokenizer).tokenizer.get_vocab_size(), dtype=np.int64)
+    counts = encoded.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(size, dtype=np.int64)
     found[counts["id"].to_numpy()] = counts["n"].to_numpy()
     return found
 
@@ -103,31 +107,29 @@ class _Numbers(dict):
 
 
 class _WordTable:
-    """What a task knows of each distinct word: ids, their correction, baseline and hash."""
+    """What a task knows of each distinct word: ids, baseline and hash."""
 
-    def __init__(self, encoder, place: np.ndarray, rarity: np.ndarray, known: dict[bytes, float]):
-        self.encoder, self.place, self.rarity, self.known = encoder, place, rarity, known
+    def __init__(self, encoder, id_type: str, known: dict[bytes, float]):
+        self.encoder, self.id_type, self.known = encoder, id_type, known
         self.clear()
 
     def clear(self) -> None:
-        self.numbers, self.ids, self.ends = _Numbers(), np.empty(0, "<u2"), np.zeros(1, np.int64)
-        self.spelling, self.base, self.hashes = np.empty(0), np.empty(0), np.empty(0, np.int64)
+        self.numbers, self.ids, self.ends = _Numbers(), np.empty(0, self.id_type), np.zeros(1, np.int64)
+        self.base, self.hashes = np.empty(0), np.empty(0, np.int64)
 
     def learn(self) -> None:
         new, self.numbers.new = self.numbers.new, []
         found = [self.encoder.word_ids(w) for w in new]
         ids = np.frombuffer(b"".join(found), "<u4")
         ends = np.cumsum([0, *[len(f) // 4 for f in found]])
-        more = np.concatenate([[0.0], np.cumsum(self.rarity[ids])])
-        self.ids = np.concatenate([self.ids, self.place[ids].astype("<u2")])
+        self.ids = np.concatenate([self.ids, ids.astype(self.id_type)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
-        self.spelling = np.concatenate([self.spelling, more[ends[1:]] - more[ends[:-1]]])
         self.base = np.concatenate([self.base, np.fromiter(map(self.known.get, new, repeat(0.0)), np.float64, len(new))])
         hashes = np.fromiter(map(xxh64_intdigest, new, repeat(42)), np.uint64, len(new))
         self.hashes = np.concatenate([self.hashes, hashes.view(np.int64)])
 
     def describe(self, texts_at_once: list[bytes]) -> list[tuple]:
-        """``n_tokens, n_frequent, base, rare, ids, spelling`` of each text."""
+        """``n_tokens, n_frequent, base, rare, ids`` of each text."""
         if len(self.numbers) > TABLE_SIZE:
             self.clear()
         lines = [np.fromiter(map(self.numbers.__getitem__, words := t.lower().split()), np.int64, len(words)) for t in texts_at_once]
@@ -139,16 +141,16 @@ class _WordTable:
             ends = np.cumsum(sizes)
             ids = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
             rare = self.hashes[line[base == 0]]
-            rows.append((len(line) + 1, len(line) - len(rare), base.sum(), rare, ids.tobytes(), self.spelling[line].sum()))
+            rows.append((len(line) + 1, len(line) - len(rare), base.sum(), rare, ids.tobytes()))
         return rows
 
 
-def _encode(tokenizer: str, shared):
-    """Per document: its words, its frequent words' baseline, its other words' hashes, its ids and their correction."""
-    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary(), pa.float64()]
+def _encode(tokenizer: str, known):
+    """Per document: its words, its frequent words' baseline, its other words' hashes and its ids."""
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _WordTable(word_encoder(tokenizer), *shared.value)
+        table = _WordTable(word_encoder(tokenizer), _id_type(tokenizer), known.value)
         for batch in batches:
             rows, held, size = [], [], 0
             for text in texts(batch.column(2)):
@@ -160,28 +162,44 @@ def _encode(tokenizer: str, shared):
             rows += table.describe(held)
             columns = zip(*rows) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                                             ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "rare", "ids", "spelling"])
+                                             ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "rare", "ids"])
 
     return run
 
 
-def _ids_of(column: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each document with the end behind them."""
-    for value in column:
-        yield np.append(np.frombuffer(value.as_py(), "<u2"), END).astype(np.int64)
+class _Vocabulary:
+    """The model's subwords: ``place`` of each id of the tokenizer, and how rare it is among those that share one."""
 
+    def __init__(self, counts: np.ndarray, id_type: str):
+        self.id_type, self.place = id_type, np.full(len(counts), OTHER)
+        own = np.argsort(-counts, kind="stable")[:VOCABULARY - 2]
+        self.place[own] = np.arange(1, len(own) + 1)
+        others = np.where(self.place == OTHER, counts + 0.5, 0)
+        self.rarity = np.where(self.place == OTHER, np.log(np.maximum(others, 0.5) / max(others.sum(), 0.5)), 0.0)
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(VOCABULARY * VOCABULARY, dtype=np.int64)
-    for batch in batches:
-        end = END.to_bytes(2, "little")
-        line = np.frombuffer(end + end.join(batch.column(0).to_pylist()) + end, "<u2").astype(np.int64)
-        np.add.at(total, line[:-1] * VOCABULARY + line[1:], 1)
-    at = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
+    def lines(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The model's subwords of each document with the end behind them."""
+        for value in column:
+            yield np.append(self.place[np.frombuffer(value.as_py(), self.id_type)], END)
+
+    def spelling(self, column: pa.Array) -> list[float]:
+        """Log-probability of each document's shared subwords, given that they are such."""
+        return [self.rarity[np.frombuffer(value.as_py(), self.id_type)].sum() for value in column]
+
+
+def _count_pairs(vocabulary):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(VOCABULARY * VOCABULARY, dtype=np.int64)
+        for batch in batches:
+            line = np.concatenate([[END], *vocabulary.value.lines(batch.column(0))])
+            np.add.at(total, line[:-1] * VOCABULARY + line[1:], 1)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
+
+    return run
 
 
-def _train_round(spark: SparkSession, learned_from: DataFrame, scorer, params: dict, turn: int) -> dict:
+def _train_round(spark: SparkSession, learned_from: DataFrame, vocabulary, scorer, params: dict, turn: int) -> dict:
     """Parameters trained in every task on its own windows, averaged by the number of windows."""
     start = spark.sparkContext.broadcast(params)
 
@@ -189,7 +207,7 @@ def _train_round(spark: SparkSession, learned_from: DataFrame, scorer, params: d
         chosen, seen = [], turn
         step = WINDOW_STEP
         for batch in batches:
-            for ids in _ids_of(batch.column(0)):
+            for ids in vocabulary.value.lines(batch.column(0)):
                 parts = windows(ids, END)
                 mine = slice((-seen) % step, None, step)
                 seen += len(parts[0])
@@ -212,7 +230,7 @@ def _train_round(spark: SparkSession, learned_from: DataFrame, scorer, params: d
     return {k: piece.reshape(params[k].shape) for k, piece in zip(names, pieces)}
 
 
-def _score(scorer, params):
+def _score(vocabulary, scorer, params):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = projected(params.value)
 
@@ -228,7 +246,7 @@ def _score(scorer, params):
 
         for batch in batches:
             found, held, size = [], [], 0
-            for ids in _ids_of(batch.column(1)):
+            for ids in vocabulary.value.lines(batch.column(1)):
                 held.append(ids)
                 size += len(ids)
                 if size > 1 << 16:
@@ -236,7 +254,8 @@ def _score(scorer, params):
                     held, size = [], 0
             if held:
                 found.append(scores(held))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*found, np.empty(0)]))], ["row", "score"])
+            score = np.concatenate([*found, np.empty(0)]) + vocabulary.value.spelling(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["row", "score"])
 
     return run
 
@@ -261,28 +280,23 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, doc_id: str =
 
     often = _most_frequent(words).toArrow()
     frequent = dict(zip(often["word"].to_pylist(), base(often["n"].to_numpy()).tolist()))
-    counts = _subword_counts(words, tokenizer)
-    place = np.full(len(counts), OTHER)
-    own = np.argsort(-counts, kind="stable")[:VOCABULARY - 2]
-    place[own] = np.arange(1, len(own) + 1)
-    others = np.where(place == OTHER, counts + 0.5, 0)
-    rarity = np.where(place == OTHER, np.log(np.maximum(others, 0.5) / max(others.sum(), 0.5)), 0.0)
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    encoded = rows.mapInArrow(_encode(tokenizer, spark.sparkContext.broadcast((place, rarity, frequent))), f"doc_id {id_type}, held_out boolean, n_tokens long, "
-                              "n_frequent long, base double, rare array<long>, ids binary, spelling double")
+    encoded = rows.mapInArrow(_encode(tokenizer, spark.sparkContext.broadcast(frequent)), f"doc_id {id_type}, held_out boolean, n_tokens long, "
+                              "n_frequent long, base double, rare array<long>, ids binary")
     encoded = written(encoded.withColumn("row", F.monotonically_increasing_id()), "language_model", "encoded")
 
     learned_ids = encoded.filter("NOT held_out").select("ids")
-    found = learned_ids.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    vocabulary = spark.sparkContext.broadcast(_Vocabulary(_subword_counts(learned_ids, tokenizer), _id_type(tokenizer)))
+    found = learned_ids.mapInArrow(_count_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(VOCABULARY * VOCABULARY, dtype=np.float32)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(VOCABULARY, VOCABULARY)
     of_class, embeddings = classes_of(pairs)
     scorer, params = spark.sparkContext.broadcast(Scorer(pairs, of_class)), first_params(embeddings)
     for turn in range(ROUNDS):
-        params = _train_round(spark, learned_ids, scorer, params, turn * WINDOW_STEP // ROUNDS)
-    scores = encoded.select("row", "ids").mapInArrow(_score(scorer, spark.sparkContext.broadcast(params)), "row long, score double")
+        params = _train_round(spark, learned_ids, vocabulary, scorer, params, turn * WINDOW_STEP // ROUNDS)
+    scores = encoded.select("row", "ids").mapInArrow(_score(vocabulary, scorer, spark.sparkContext.broadcast(params)), "row long, score double")
 
     # Words that are not frequent: a word never learned keeps the baseline of zero occurrences.
     unseen = float(base(0))
@@ -297,7 +311,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, doc_id: str =
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + (1 if ends else 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + end + F.size("rare") * unseen + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-        ((F.col("score") + F.col("spelling")) / float(np.log(10))).alias("score"))
+        (F.col("score") / float(np.log(10))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
