@@ -42,7 +42,7 @@ def subscription_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = publishes(spark, data_dir).select("seq", "topic", "payload")
-    spans = topic_spans(spark, data_dir)
+    spans = write_run(spark, topic_spans(spark, data_dir), "comment_fan_out", "spans")  # read twice
     d = delivery.fan_out(msgs, spans, ["topic"])
     return d.select("seq", "topic", "subscriber_id", F.col("payload.message").alias("message"),
                     F.col("payload.date").alias("date"), F.col("payload.name").alias("name"))
@@ -210,6 +210,7 @@ def socket_broadcast_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peer message delivered to every session open at that moment (written)."""
     msgs = _socket(spark, data_dir).filter(F.col("kind") == "message").select("seq", "text")
     spans = socket_spans(spark, data_dir).select("session_id", "start_seq", "end_seq")
+    spans = write_run(spark, spans, "socket_broadcast_fan_out", "spans")  # read twice
     d = delivery.fan_out(msgs, spans, [])
     return write_run(spark, d.select("seq", "session_id", "text"), "socket_broadcast_fan_out", "deliveries")
 
