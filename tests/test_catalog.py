@@ -29,7 +29,7 @@ def test_seed_lines(spark):
 
 
 def test_json_round_trip_keeps_nulls_and_text(spark):
-    rows = [("13", "Name test", "Publisher test", None, "Description test", "iVBORw0KGgoA"),
+    rows = [("41", "Tides of the northern harbours", "Lantern & Quay", None, "Tables for one year", "R0lGODlhAQAB"),
             ("x", "Été \"quoted\" \\ / ✨", None, dt.date(999, 1, 2), "", None)]
     catalog = spark.createDataFrame(rows, "id string, name string, publisher string, date_of_publication date, "
                                           "description string, photo string")
