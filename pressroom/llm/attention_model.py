@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 
-WIDTH = 8
-HIDDEN = 16
-CLASSES = 16
+WIDTH = 16
+HIDDEN = 32
+CLASSES = 32
 # A window is CONTEXT subwords that were scored before and NEW ones that it scores.
-CONTEXT = 8
+CONTEXT = 16
 NEW = 16
 LENGTH = CONTEXT + NEW
 
@@ -181,7 +181,7 @@ class Scorer:
 
 
 def train(scorer: Scorer, p: Params, x: np.ndarray, y: np.ndarray, scored: np.ndarray, rate: float = 4e-3,
-          batch: int = 32) -> Params:
+          batch: int = 16) -> Params:
     """One pass of Adam over the windows, in the order given."""
     p = {k: v.copy() for k, v in p.items()}
     m, s = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))

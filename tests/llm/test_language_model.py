@@ -68,6 +68,18 @@ def test_windows_score_every_subword_once():
         assert sorted(y[scored]) == ids.tolist() and np.array_equal(x[:, 1:], y[:, :-1])
 
 
+def test_sixteen_subwords_before_a_target_count(small):
+    scorer, params = small
+    ids = np.random.default_rng(7).integers(1, 60, 48)
+    changed = ids.copy()
+    changed[16] = ids[16] % 59 + 1
+    logs = []
+    for line in (ids, changed):
+        x, y, _ = model.windows(line, 0)
+        logs.append(scorer.log_probability(params, model.projected(params), x, y).ravel())  # one for each subword
+    assert not np.isclose(logs[0][32], logs[1][32], rtol=0, atol=1e-7)
+
+
 def test_baseline_equals_its_definition_and_the_model_beats_it(spark, tokenizer, monkeypatch):
     monkeypatch.setattr("pressroom.llm.language_model.FREQUENT_WORDS", 50)
     rng = random.Random(19)
