@@ -13,6 +13,8 @@ The parameters are few enough to be trained in many tasks at once and averaged.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 WIDTH = 16
@@ -22,6 +24,8 @@ CLASSES = 32
 CONTEXT = 16
 NEW = 16
 LENGTH = CONTEXT + NEW
+# Windows per training step, at first and at most.
+FIRST_BATCH, LAST_BATCH = 16, 256
 
 # A class is never made less likely than by e(LEAST_SHIFT), so no probability becomes zero.
 LEAST_SHIFT = -6.0
@@ -175,22 +179,29 @@ class Scorer:
         for name, m, at in (("query", dq, CONTEXT), ("key", dk, 0), ("value", dv, 0)):
             g[name] = flat(e[:, at:]).T @ flat(m)
             de[:, at:] += m @ p[name].T
-        g["embed"] = np.zeros_like(p["embed"])
-        np.add.at(g["embed"], every_x, de)
+        at = every_x[..., None] * WIDTH + np.arange(WIDTH)
+        g["embed"] = np.bincount(at.ravel(), de.ravel(), p["embed"].size).astype(np.float32).reshape(p["embed"].shape)
         return g
 
 
-def train(scorer: Scorer, p: Params, x: np.ndarray, y: np.ndarray, scored: np.ndarray, rate: float = 4e-3,
-          batch: int = 16) -> Params:
-    """One pass of Adam over the windows, in the order given."""
+def train(scorer: Scorer, p: Params, blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 4e-3) -> tuple[Params, int]:
+    """One pass of Adam over all windows of the blocks, in the order given, and how many there were.
+
+    Steps take more windows the more were seen, from ``FIRST_BATCH`` to
+    ``LAST_BATCH``: late steps want a steadier gradient, not a new direction.
+    """
     p = {k: v.copy() for k, v in p.items()}
     m, s = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    steps = -(-len(x) // batch)
-    for i in range(steps):
-        part = slice(i * batch, (i + 1) * batch)
-        slower = rate * min(1, (i + 1) / (1 + steps / 10)) * (1 - 0.9 * i / steps)
-        for name, g in scorer.gradient(p, x[part], y[part], scored[part]).items():
-            m[name] += 0.1 * (g - m[name])
-            s[name] += 0.01 * (g * g - s[name])
-            p[name] -= slower * m[name] / (1 - 0.9 ** (i + 1)) / (np.sqrt(s[name] / (1 - 0.99 ** (i + 1))) + 1e-8)
-    return p
+    steps = seen = 0
+    for x, y, scored in blocks:
+        at = 0
+        while at < len(x):
+            part = slice(at, at + min(LAST_BATCH, FIRST_BATCH + seen // 64))
+            gradient = scorer.gradient(p, x[part], y[part], scored[part])
+            steps, seen, at = steps + 1, seen + len(x[part]), part.stop
+            slower = rate * min(1, steps / 20) / np.sqrt(1 + steps / 100)
+            for name, g in gradient.items():
+                m[name] += 0.1 * (g - m[name])
+                s[name] += 0.01 * (g * g - s[name])
+                p[name] -= slower * m[name] / (1 - 0.9 ** steps) / (np.sqrt(s[name] / (1 - 0.99 ** steps)) + 1e-8)
+    return p, seen

@@ -6,8 +6,8 @@
    ones are counted over all training documents.
 4. Tasks train the attention model on windows of their documents, all from the
    same parameters; the results are averaged, and the next round goes on from
-   there.  One window in ``WINDOW_STEP`` of every document is used, so training
-   grows with the corpus.
+   there.  Each round takes other windows, and together they take every window
+   of every training document.
 5. Overlapping windows score every subword of every document once.
 
 Only tables of fixed size (frequent words, subword pairs, parameters) pass
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -37,8 +37,8 @@ END, OTHER = 0, VOCABULARY - 1
 # Words whose baseline is looked up in the task; that of rarer words comes from a join with all counts.
 FREQUENT_WORDS = 1 << 18
 ROUNDS = 2
-WINDOW_STEP = 32  # windows per trained window, both rounds together
 _WINDOWS_AT_ONCE = 256
+_WINDOWS_SHUFFLED = 1 << 14
 _COUNTED_AT_ONCE = 1 << 18
 
 
@@ -199,25 +199,40 @@ def _count_pairs(vocabulary):
     return run
 
 
+def _round_windows(batches: Iterable[pa.RecordBatch], vocabulary: _Vocabulary, turn: int) -> Iterator[list[np.ndarray]]:
+    """Blocks of shuffled windows that round ``turn`` trains on, from rows ``row, ids``.
+
+    Window ``i`` of a document belongs to the round ``(row + i) % ROUNDS``, so
+    every window has one, also the only window of a short text.
+    """
+    rng, held, size = np.random.default_rng(turn), [], 0
+
+    def block() -> list[np.ndarray]:
+        parts = [np.concatenate(p) for p in zip(*held)]
+        order = rng.permutation(len(parts[0]))
+        return [p[order] for p in parts]
+
+    for batch in batches:
+        for row, ids in zip(batch.column(0).to_pylist(), vocabulary.lines(batch.column(1))):
+            mine = slice((turn - row) % ROUNDS, None, ROUNDS)
+            held.append([p[mine] for p in windows(ids, END)])
+            size += len(held[-1][0])
+            if size >= _WINDOWS_SHUFFLED:
+                yield block()
+                held, size = [], 0
+    if size:
+        yield block()
+
+
 def _train_round(spark: SparkSession, learned_from: DataFrame, vocabulary, scorer, params: dict, turn: int) -> dict:
     """Parameters trained in every task on its own windows, averaged by the number of windows."""
     start = spark.sparkContext.broadcast(params)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, seen = [], turn
-        step = WINDOW_STEP
-        for batch in batches:
-            for ids in vocabulary.value.lines(batch.column(0)):
-                parts = windows(ids, END)
-                mine = slice((-seen) % step, None, step)
-                seen += len(parts[0])
-                chosen.append([p[mine] for p in parts])
-        x, y, scored = map(np.concatenate, zip(*chosen)) if chosen else (np.empty((0, 1)),) * 3
-        if len(x):
-            order = np.random.default_rng(turn).permutation(len(x))
-            new = train(scorer.value, start.value, x[order], y[order], scored[order])
+        new, n = train(scorer.value, start.value, _round_windows(batches, vocabulary.value, turn))
+        if n:
             flat = np.concatenate([new[k].ravel() for k in sorted(new)]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * len(x)), pa.array(np.full(len(flat), len(x)))], ["at", "value", "weight"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["at", "value", "weight"])
 
     found = learned_from.mapInArrow(run, "at long, value double, weight long").groupBy("at").agg(
         (F.sum("value") / F.sum("weight")).alias("value")).toArrow()
@@ -286,7 +301,8 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, doc_id: str =
                               "n_frequent long, base double, rare array<long>, ids binary")
     encoded = written(encoded.withColumn("row", F.monotonically_increasing_id()), "language_model", "encoded")
 
-    learned_ids = encoded.filter("NOT held_out").select("ids")
+    learned_rows = encoded.filter("NOT held_out").select("row", "ids")
+    learned_ids = learned_rows.select("ids")
     vocabulary = spark.sparkContext.broadcast(_Vocabulary(_subword_counts(learned_ids, tokenizer), _id_type(tokenizer)))
     found = learned_ids.mapInArrow(_count_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(VOCABULARY * VOCABULARY, dtype=np.float32)
@@ -295,7 +311,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, doc_id: str =
     of_class, embeddings = classes_of(pairs)
     scorer, params = spark.sparkContext.broadcast(Scorer(pairs, of_class)), first_params(embeddings)
     for turn in range(ROUNDS):
-        params = _train_round(spark, learned_ids, vocabulary, scorer, params, turn * WINDOW_STEP // ROUNDS)
+        params = _train_round(spark, learned_rows, vocabulary, scorer, params, turn)
     scores = encoded.select("row", "ids").mapInArrow(_score(vocabulary, scorer, spark.sparkContext.broadcast(params)), "row long, score double")
 
     # Words that are not frequent: a word never learned keeps the baseline of zero occurrences.

@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pressroom.llm import attention_model as model
+from pressroom.llm import language_model
 from pressroom.llm.language_model import score_texts
 from tests.llm.corpus import frame, odd_texts, sentence
 
@@ -80,6 +82,20 @@ def test_sixteen_subwords_before_a_target_count(small):
     assert not np.isclose(logs[0][32], logs[1][32], rtol=0, atol=1e-7)
 
 
+def test_training_rounds_take_every_window_once():
+    # ids of a tokenizer with 3,000 entries; each text has ids of its own
+    texts = [np.arange(a, b) for a, b in ((0, 5), (5, 21), (21, 300), (300, 310), (310, 2000))]
+    counts = np.zeros(3000, dtype=np.int64)
+    counts[:2000] = 1
+    vocabulary = language_model._Vocabulary(counts, "<u2")
+    batch = pa.RecordBatch.from_arrays([pa.array([7, 8, 11, 12, 14]), pa.array([t.astype("<u2").tobytes() for t in texts])], ["row", "ids"])
+    taken = Counter()
+    for turn in range(language_model.ROUNDS):
+        for x, y, scored in language_model._round_windows([batch], vocabulary, turn):
+            taken.update(y[scored].tolist())
+    assert taken == {**dict.fromkeys(vocabulary.place[:2000].tolist(), 1), language_model.END: len(texts)}
+
+
 def test_baseline_equals_its_definition_and_the_model_beats_it(spark, tokenizer, monkeypatch):
     monkeypatch.setattr("pressroom.llm.language_model.FREQUENT_WORDS", 50)
     rng = random.Random(19)
