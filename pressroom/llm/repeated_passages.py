@@ -1,10 +1,15 @@
-"""Find passages that repeat across or within documents, by content-defined chunking.
+"""Find passages that repeat across documents, down to the word.
+
+A passage repeats where every ``MIN_WORDS`` words in a row also stand, byte for
+byte, in another document.  Comparing all such stretches of all texts would take
+a row for every word, so anchors choose the ones worth comparing first.
 
 A gear rolling hash runs over the bytes of a text and cuts wherever its low
-bits are zero.  Cuts depend on the few bytes before them alone, so text
-inserted or removed elsewhere doesn't move them, and a repeated passage falls
-into the same chunks wherever it stands.  Chunks are compared by digest.
-Chunks in a row that all occur elsewhere form a repeated passage.
+bits are zero.  Cuts depend on the few bytes before them alone, so the same
+stretch has the same cuts wherever it stands.  The bytes between its first cuts
+are its anchor; a stretch with too few cuts, as in text that repeats one short
+line, is its own anchor.  Only stretches whose anchor another document has are
+compared as a whole, which loses none.
 """
 
 from __future__ import annotations
@@ -22,11 +27,12 @@ from pressroom.llm.common import read_corpus, texts, whole_row, written
 # One cut in 2**CUT_BITS bytes on average.  The hash sees the last GEAR_WINDOW bytes.
 CUT_BITS = 5
 GEAR_WINDOW = 16
-# A repeated passage of MIN_WORDS words or more is reported.  Its first and last chunk also
-# hold what stands around it, so the chunks that are equal elsewhere cover less than the passage.
+# A repeated passage of MIN_WORDS words or more is reported.
 MIN_WORDS = 50
-EDGE_WORDS = 26
+# Chunks in an anchor: with fewer, more texts share one by chance; with more, fewer stretches hold one.
+ANCHOR_CHUNKS = 3
 _BYTES_AT_ONCE = 1 << 22
+_ROWS_AT_ONCE = 1 << 16
 
 _GEAR = np.random.default_rng(42).integers(0, 1 << 32, size=256, dtype=np.uint32)
 
@@ -51,64 +57,94 @@ def cuts(text: bytes) -> np.ndarray:
     return ends[((following & 0xC0) != 0x80) | (ends == len(text))]  # never inside a character
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row ``id, digest, start, end, words`` per chunk of the batches' rows ``id, text``."""
+def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    found = (xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+    return np.fromiter(found, np.uint64, len(starts)).view(np.int64)
+
+
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and digest of the anchor of every ``MIN_WORDS`` words in a row."""
+    letters = np.frombuffer(text, dtype=np.uint8) > 32
+    edges = np.flatnonzero(np.diff(letters, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2][MIN_WORDS - 1:]
+    starts = starts[:len(ends)]
+    if not len(starts):
+        return starts, ends, np.empty(0, np.int64)
+    cut = cuts(text)
+    first = np.searchsorted(cut, starts + GEAR_WINDOW)  # cuts before it depend on what stands before the stretch
+    last = first + ANCHOR_CHUNKS
+    inside = cut[np.minimum(last, len(cut) - 1)] < ends  # at its end, a cut may depend on what follows
+    inside &= last < len(cut)
+    anchors = np.empty(len(starts), np.int64)
+    chosen, of = np.unique(first[inside], return_inverse=True)
+    anchors[inside] = _digests(text, cut[chosen], cut[chosen + ANCHOR_CHUNKS])[of]
+    anchors[~inside] = _digests(text, starts[~inside], ends[~inside])
+    return starts, ends, anchors
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row ``id, digest`` per different anchor in each of the rows ``id, text``."""
     for batch in batches:
-        row, digests, starts, ends, words = [], [], [], [], []
-        for i, text in enumerate(texts(batch.column(1))):
-            end = cuts(text)
-            if not end.size:
-                continue
-            places = np.concatenate([[0], end])
-            cut = places.tolist()
-            letters = np.frombuffer(text, dtype=np.uint8) > 32
-            first = letters.copy()
-            first[1:] &= ~letters[:-1]
-            row.append(np.full(len(end), i))
-            digests.append(np.fromiter((xxh3_64_intdigest(text[a:b]) for a, b in zip(cut, cut[1:])), np.uint64, len(end)))
-            starts.append(places[:-1])
-            ends.append(end)
-            words.append(np.diff(np.concatenate([[0], np.cumsum(first)])[places]))
-        if row:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.concatenate(row))), pa.array(np.concatenate(digests).view(np.int64)),
-                 *[pa.array(np.concatenate(c)) for c in (starts, ends, words)]], ["id", "digest", "start", "end", "words"])
-
-
-def _repeated_chunks(docs: DataFrame, doc_id: str, text: str, later: bool = False) -> DataFrame:
-    """``id, run, start, end, words, first``: chunks in runs long enough for a repeated passage.
-
-    ``first`` is the smallest id of a document with the same chunk.  With
-    ``later``, runs are of chunks that an earlier document has.
+        found = [np.unique(stretches(text)[2]) for text in texts(batch.column(1))]
+        row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(np.concatenate([np.empty(0, np.int64), *found]))],
+                                         ["id", "digest"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row ``id, digest, word, start, end`` per stretch with one of the anchors, from rows ``id, text, anchors``."""
+    for batch in batches:
+        for i, (text, anchors) in enumerate(zip(texts(batch.column(1)), batch.column(2))):
+            starts, ends, own = stretches(text)
+            word = np.flatnonzero(np.isin(own, anchors.values.to_numpy()))
+            for at in range(0, len(word), _ROWS_AT_ONCE):
+                part = word[at:at + _ROWS_AT_ONCE]
+                start, end = starts[part], ends[part]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.full(len(part), i))), *map(pa.array, (_digests(text, start, end), part, start, end))],
+                    ["id", "digest", "word", "start", "end"])
+
+
+def _elsewhere(found: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose ``digest`` another id has as well, with the ``first`` id that has it."""
+    repeated = found.groupBy(F.col("digest").alias("_digest")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return found.join(repeated.filter("first != last").drop("last"), F.col("digest") == F.col("_digest")).drop("_digest")
+
+
+def _passages(docs: DataFrame, doc_id: str, text: str, later: bool = False) -> DataFrame:
+    """``id, run, start, end, n_words, first`` of each passage, which is a run of repeated stretches.
+
+    ``first`` is the smallest id of a document with the passage's first
+    stretch.  With ``later``, only stretches count that an earlier document has.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     own_id = F.coalesce(F.col(doc_id), F.xxhash64(text).cast(id_type))  # texts without an id are told apart by content
-    chunks = docs.select(own_id.alias("id"), F.col(text).alias("text")).mapInArrow(
-        _chunks, f"id {id_type}, digest long, start long, end long, words long")
-    chunks = written(chunks, "repeated_passages", "chunks")
-    repeated = chunks.groupBy(F.col("digest").alias("_digest")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    found = chunks.join(repeated.filter("first != last").drop("last"), F.col("digest") == F.col("_digest"))
+    rows = docs.select(own_id.alias("id"), F.col(text).alias("text"))
+    anchors = written(rows.mapInArrow(_anchors, f"id {id_type}, digest long"), "repeated_passages", "anchors")
+    wanted = _elsewhere(anchors).groupBy(F.col("id").alias("_id")).agg(F.collect_set("digest").alias("anchors"))
+    compared = rows.join(wanted, F.col("id") == F.col("_id")).select("id", "text", "anchors").mapInArrow(
+        _compared, f"id {id_type}, digest long, word long, start long, end long")
+    found = _elsewhere(written(compared, "repeated_passages", "compared"))
     found = found.filter("first != id") if later else found
-    found = found.select("id", "start", "end", "words", "first").dropDuplicates(["id", "start"])
-    in_text = Window.partitionBy("id").orderBy("start")
-    begins = F.coalesce(F.lag("end").over(in_text) != F.col("start"), F.lit(True)).cast("int")
-    runs = found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_text))
-    total = F.sum("words").over(Window.partitionBy("id", "run"))
-    return runs.withColumn("total", total).filter(F.col("total") >= MIN_WORDS - EDGE_WORDS).drop("begins", "total")
+    in_text = Window.partitionBy("id").orderBy("word")
+    begins = F.coalesce(F.lag("word").over(in_text) < F.col("word") - 1, F.lit(True)).cast("int")  # repeated rows have each word again
+    so_far = in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(so_far))
+    return runs.groupBy("id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("word") - F.min("word") + MIN_WORDS).alias("n_words"),
+        F.min_by("first", "word").alias("first"))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per repeated passage: document, byte range, words and the first document that has its longest chunk.
+    """One row per repeated passage: document, byte range, words and the first document that has its first ``MIN_WORDS`` words.
 
-    The range holds the chunks that are equal elsewhere, which is the passage
-    but for some words at its ends.  Ids are expected to be unique; rows that
-    share one count as one document, so a repeated row repeats nothing.  A row
-    with a null id is known by a hash of its text.  Null and empty texts have
-    no passages.
+    The range holds whole words, all that are equal elsewhere.  Passages that
+    overlap but stand in different documents are reported each.  Ids are
+    expected to be unique; rows that share one count as one document, so a
+    repeated row repeats nothing.  A row with a null id is known by a hash of
+    its text.  Null and empty texts have no passages.
     """
-    return _repeated_chunks(docs, doc_id, text).groupBy(F.col("id").alias(doc_id), "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-        F.max_by("first", F.col("end") - F.col("start")).alias("first_doc_id")).drop("run")
+    return _passages(docs, doc_id, text).select(F.col("id").alias(doc_id), "start", "end", "n_words", F.col("first").alias("first_doc_id"))
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,17 +152,17 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Rows stay, also those whose text becomes empty.
     """
-    later = _repeated_chunks(docs, doc_id, text, later=True).groupBy("id").agg(
+    later = _passages(docs, doc_id, text, later=True).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_gone"))
     id_type = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(whole_row(docs).alias("_row"), F.coalesce(F.col(doc_id), F.xxhash64(text).cast(id_type)).alias("_id"))
     rows = rows.join(later, F.col("_id") == F.col("id"), "left")
     data = F.encode(F.col("_row")[text], "UTF-8")
     gone = F.coalesce(F.col("_gone"), F.array().cast("array<struct<start:bigint,end:bigint>>"))
-    # What stays lies between the end of one removed chunk and the start of the next.
+    # What stays lies between the end of one removed passage and the start of the next, which may overlap.
     begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(gone, lambda g: g["end"]))
     ends = F.concat(F.transform(gone, lambda g: g["start"]), F.array(F.length(data).cast("long")))
-    pieces = F.zip_with(begins, ends, lambda a, b: F.decode(F.substring(data, (a + 1).cast("int"), (b - a).cast("int")), "UTF-8"))
+    pieces = F.zip_with(begins, ends, lambda a, b: F.decode(F.substring(data, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int")), "UTF-8"))
     shorter = F.when(F.size(gone) > 0, F.array_join(pieces, "")).otherwise(F.col("_row")[text])
     return rows.select(*[(shorter if c == text else F.col("_row")[c]).alias(c) for c in docs.columns])
 

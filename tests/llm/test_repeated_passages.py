@@ -25,13 +25,34 @@ def test_planted_passages_are_found_and_clean_documents_are_not(spark):
     texts += [sentence(rng, 100) + " " + shared + " " + sentence(rng, 100) for _ in range(60)]
     found = repeated_passages(frame(spark, texts)).collect()
     ids = {r.doc_id for r in found}
-    assert ids <= set(range(120)) and len(ids) >= 114
+    assert ids <= set(range(120)) and len(ids) == 120
     for r in found:
         part = texts[r.doc_id].encode()[r.start:r.end].decode()
         assert len(set(part.split()[1:-1]) - set(passages[r.doc_id % 60].split())) <= 6
         assert r.first_doc_id == r.doc_id % 60
 
 
+def test_passages_of_just_enough_words_are_reported_exactly(spark):
+    rng = random.Random(17)
+    line = "to be read again and again by everyone "  # repeats without end, so few or no cuts fall into it
+    passages = [sentence(rng, 50 + i % 3) for i in range(150)] + [(line * 9).strip(), "la " * 51 + "la", "é " * 49 + "é"]
+    passages += [sentence(rng, 49) for _ in range(20)]  # one word too few
+    n = len(passages)
+    texts = [" ".join([sentence(rng, rng.randint(1, 80)), passages[i % n], sentence(rng, rng.randint(1, 80))]) for i in range(2 * n)]
+    found = {r.doc_id: r for r in repeated_passages(frame(spark, texts)).collect()}
+    assert set(found) == {i for i in range(2 * n) if len(passages[i % n].split()) >= 50}
+    for i, r in found.items():
+        assert texts[i].encode()[r.start:r.end].decode() == passages[i % n]
+        assert (r.n_words, r.first_doc_id) == (len(passages[i % n].split()), i % n)
+
+
+def test_overlapping_passages_of_two_documents_are_removed_once(spark):
+    words = sentence(random.Random(18), 120).split()
+    texts = [" ".join(words[:70]), " ".join(words[40:]), "new " + " ".join(words) + " end"]
+    rows = {r.doc_id: r.text for r in without_repeats(frame(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: texts[1], 2: "new  end"}
+
+
 def test_removal_keeps_every_text_once(spark):
     rng = random.Random(15)
     text, other = sentence(rng, 500), sentence(rng, 500)
