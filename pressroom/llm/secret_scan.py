@@ -37,8 +37,12 @@ FEATURES = ["length", "digits", "upper", "changes", "variety", "dictionary", "sl
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``entry``: letter sequences of three or more that are frequent in the corpus, in lower case."""
-    words = docs.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("entry")).filter(F.length("entry") >= 3)
+    """``entry``: letter sequences of three or more that are frequent in the corpus, in lower case.
+
+    Candidates don't count, so a secret in many copied texts doesn't become a word.
+    """
+    prose = F.regexp_replace(text, CANDIDATE, " ")
+    words = docs.select(F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("entry")).filter(F.length("entry") >= 3)
     return words.groupBy("entry").count().filter(F.col("count") >= DICTIONARY_TIMES).select("entry")
 
 

@@ -37,6 +37,16 @@ def test_planted_secrets_are_found_and_numbers_are_not(spark):
     assert all(texts[r.doc_id].split()[r.word_no].find(r.value) >= 0 for r in rows)
 
 
+def test_copies_do_not_make_a_secret_a_dictionary_word(spark):
+    rng = random.Random(24)
+    copied = "notice " + sentence(rng, 20) + " password=kTqWmZrVbNxPdLs7 " + sentence(rng, 20)  # made up for this test
+    texts = [copied] * 60 + [f"{sentence(rng, 20)} {secret(rng) if i % 2 else card(rng)} {sentence(rng, 9)}" for i in range(200)]
+    docs = frame(spark, texts)
+    entries = {r.entry for r in dictionary(docs).collect()}
+    assert "notice" in entries and "ktqwmzrvbnxpdls" not in entries
+    assert {r.doc_id for r in find_secrets(docs).collect()} >= set(range(60))
+
+
 def test_forest_learns_from_reviewed_findings(spark):
     rng = random.Random(22)
     texts = [f"{sentence(rng, 5)} {'x9' * 10 if i % 2 else '7' * 30} {sentence(rng, 3)}" for i in range(200)]
