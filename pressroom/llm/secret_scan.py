@@ -1,7 +1,8 @@
 """Find credentials in text and drop false alarms with a random forest.
 
-Every run of 12 or more letters, digits and ``+/_-`` with a digit in it is a
-candidate.  Most are harmless: card and phone numbers, identifiers, parts of
+Every value assigned to a credential's name is a candidate, whatever its length
+and characters, and so is every run of 12 or more letters, digits and ``+/_-``
+with a digit in it.  Most are harmless: card and phone numbers, identifiers, parts of
 addresses.  A random forest tells them apart by length, changes between kinds
 of characters, the share covered by dictionary words, the path or address
 around the value, and the neighbouring words.
@@ -26,7 +27,13 @@ from pressroom.llm.common import WORD_BREAK, read_corpus, written
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
 # Key formats of well-known services, and names under which credentials are assigned.
 KEY_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[A-Za-z0-9-]{16,}|AIza[A-Za-z0-9_-]{35})$"
-CREDENTIAL_NAME = r"(?i)(passw|pwd|secret|token|api_?key|credential|auth|private_?key)"
+CREDENTIAL_NAME = r"(?i)(passw|pwd|secret|token|api_?key|credential|auth(?!or(?!iz))|private_?key)"
+# A value behind such a name and = or :, up to its closing quote, or else to a blank or the next assignment.
+_NAMED = CREDENTIAL_NAME + r"[\w.-]{0,40}[\"'\])]{0,3}[\x20\t]?(?::=|=>|[=:]{1,3})[\x20\t]?"
+_PLAIN = r"[^\s\"'](?:(?![\"']?[&,;][\"']?[\w-]{1,40}[\"']?[=:])\S)*?(?=[\"',;.)\]}>]*(?:\s|$)|[\"']?[&,;][\"']?[\w-]{1,40}[\"']?[=:])"
+ASSIGNED = rf"({_NAMED})(?:(\")([^\"\r\n]{{1,1000}})(?=\")|(')([^'\r\n]{{1,1000}})(?=')|([\"']?)({_PLAIN}))"
+# Stand around each assigned value while a text is taken apart.
+_OPEN, _CLOSE = "\x01", "\x02"
 IDENTIFIER = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 # A dictionary word occurs at least this often in the corpus.
 DICTIONARY_TIMES = 20
@@ -36,26 +43,46 @@ TREES, DEPTH, SEED = 40, 7, 42
 FEATURES = ["length", "digits", "upper", "changes", "variety", "dictionary", "slashes", "dots", "named", "assigned", "quoted", "before_length"]
 
 
+def _marked(text: Column) -> Column:
+    """``text`` with ``_OPEN`` and ``_CLOSE`` around the values assigned to credentials' names."""
+    return F.regexp_replace(F.translate(text, _OPEN + _CLOSE, "\x03\x03"), ASSIGNED, f"$1$3$5$7{_OPEN}$4$6$8{_CLOSE}")
+
+
+def _unmarked(text: Column) -> Column:
+    return F.translate(text, _OPEN + _CLOSE, "")
+
+
 def dictionary(docs: DataFrame, text: str = "text") -> DataFrame:
     """``entry``: letter sequences of three or more that are frequent in the corpus, in lower case.
 
     Candidates don't count, so a secret in many copied texts doesn't become a word.
     """
-    prose = F.regexp_replace(text, CANDIDATE, " ")
+    prose = F.regexp_replace(_marked(F.col(text)), f"{_OPEN}[^{_CLOSE}]*{_CLOSE}|{CANDIDATE}", " ")
     words = docs.select(F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("entry")).filter(F.length("entry") >= 3)
     return words.groupBy("entry").count().filter(F.col("count") >= DICTIONARY_TIMES).select("entry")
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per candidate: document, number of the word it stands in, the value and its surroundings."""
+    """One row per candidate: document, number of the word it begins in, the value and its surroundings."""
     words = F.array_remove(F.split(F.col("_text"), WORD_BREAK), "")
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text")).filter(F.col("_text").rlike(CANDIDATE))
-    found = found.select("doc_id", words.alias("words")).select(
-        "doc_id", F.explode(F.filter(F.transform("words", lambda w, i: F.struct(
-            i.alias("word_no"), w.alias("around"),
-            F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"), F.get("words", i + 1).alias("after"))),
-            lambda s: s["around"].rlike(CANDIDATE))).alias("found")).select("doc_id", "found.*")
-    return found.withColumn("value", F.explode(F.regexp_extract_all("around", F.lit(f"({CANDIDATE})"), F.lit(1))))
+    found = docs.select(F.col(doc_id).alias("doc_id"), _marked(F.col(text)).alias("_text"))
+    found = found.filter(F.col("_text").contains(_OPEN) | F.col("_text").rlike(CANDIDATE)).select("doc_id", words.alias("words"))
+    chosen = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("word_no"), w.alias("word"))),
+                      lambda s: s["word"].contains(_OPEN) | s["word"].rlike(CANDIDATE))
+    # A quoted value of several words goes on in those that follow, at most as many as it may have characters.
+    whole = lambda s: F.when(F.substring_index(s["word"], _OPEN, -1).contains(_CLOSE) | ~s["word"].contains(_OPEN), s["word"]).otherwise(
+        F.regexp_extract(F.array_join(F.slice("words", s["word_no"] + 1, 1000), " "), rf"^\S*{_OPEN}[^{_CLOSE}]*{_CLOSE}\S*", 0))
+    found = found.select("doc_id", F.explode(F.transform(chosen, lambda s: F.struct(
+        s["word_no"].alias("word_no"), whole(s).alias("_marked"),
+        _unmarked(F.concat_ws(" ", F.get("words", s["word_no"] - 2), F.get("words", s["word_no"] - 1))).alias("before"),
+        _unmarked(F.get("words", s["word_no"] + 1)).alias("after")))).alias("found")).select("doc_id", "found.*")
+    parts, others = F.split("_marked", _OPEN), F.regexp_replace("_marked", f"{_OPEN}[^{_CLOSE}]*{_CLOSE}", _OPEN)
+    assigned = F.transform(F.slice(parts, 2, F.size(parts)), lambda part, i: F.struct(
+        F.substring_index(part, _CLOSE, 1).alias("value"), _unmarked(F.get(parts, i)).alias("lead")))
+    other = F.transform(F.regexp_extract_all(others, F.lit(f"({CANDIDATE})"), F.lit(1)), lambda value: F.struct(
+        value.alias("value"), _unmarked(F.call_function("substring_index", others, value, F.lit(1))).alias("lead")))
+    return found.select("doc_id", "word_no", _unmarked(F.col("_marked")).alias("around"), "before", "after",
+                        F.explode(F.concat(assigned, other)).alias("found")).select("*", "found.*").drop("found")
 
 
 def _share(value: Column, kind: str) -> Column:
@@ -64,12 +91,11 @@ def _share(value: Column, kind: str) -> Column:
 
 def described(found: DataFrame, entries: DataFrame) -> DataFrame:
     """``found`` with the columns of ``FEATURES``; ``entries`` is the dictionary."""
-    value, around = F.col("value"), F.col("around")
+    value, around, lead = F.col("value"), F.col("around"), F.col("lead")
     # Words inside the values, looked up in the dictionary: few rows against a table of any size.
     inside = found.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"([a-z]{3,})"), F.lit(1))).alias("_part"))
     covered = inside.join(entries, F.col("_part") == F.col("entry")).groupBy(F.col("value").alias("_value")).agg(F.sum(F.length("_part")).alias("_covered"))
     kinds = F.translate(value, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "A" * 26 + "a" * 26 + "0" * 10)
-    lead = F.call_function("substring_index", around, value, F.lit(1))
     return found.join(covered, value == F.col("_value"), "left").withColumns({
         "length": F.length(value).cast("double"),
         "digits": _share(value, "0-9"),
@@ -96,11 +122,14 @@ def _check_digit_holds(value: Column) -> Column:
 
 def evident_labels(found: DataFrame) -> DataFrame:
     """``found`` with ``label``: 1 and 0 for findings that prove themselves, else null."""
-    value = F.col("value")
-    secret = value.rlike(KEY_FORMAT) | ((F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("dictionary") < 0.5) & ~value.rlike("^[0-9]+$"))
+    value, given = F.col("value"), (F.col("named") == 1) & (F.col("assigned") == 1)
+    # Short or plain words behind such a name may be prose, and a number may be a password: the forest decides.
+    telling = value.rlike("[0-9]") | (F.length(value) >= 12)
+    secret = value.rlike(KEY_FORMAT) | (given & (F.col("dictionary") < 0.5) & telling & ~value.rlike("^[0-9]+$"))
     address = F.col("around").rlike(r"(?i)^\W*(https?://|www\.)") & (F.col("named") == 0)
-    harmless = address | (value.rlike("^[0-9]{13,19}$") & _check_digit_holds(value)) | value.rlike(IDENTIFIER) | value.rlike("^[0-9_/+-]+$")
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless | (F.col("dictionary") >= 0.5), 0.0))
+    harmless = address | (value.rlike("^[0-9]{13,19}$") & _check_digit_holds(value)) | value.rlike(IDENTIFIER) | (~given & value.rlike("^[0-9_/+-]+$"))
+    prose = ((F.col("dictionary") >= 0.5) & (~given | value.rlike(r"^\p{L}+$"))) | value.rlike(r"^\p{L}{1,3}$")
+    return found.withColumn("label", F.when(secret, 1.0).when(harmless | prose, 0.0))
 
 
 def judged(found: DataFrame, labelled: DataFrame) -> DataFrame:

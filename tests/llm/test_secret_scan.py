@@ -47,6 +47,19 @@ def test_copies_do_not_make_a_secret_a_dictionary_word(spark):
     assert {r.doc_id for r in find_secrets(docs).collect()} >= set(range(60))
 
 
+def test_every_value_assigned_to_a_credential_name_is_judged(spark):
+    rng = random.Random(25)
+    # made up for this test
+    assigned = {"password=hunter22": "hunter22", "secret: correcthorsebattery": "correcthorsebattery", "pwd=P@ssw0rd!2024": "P@ssw0rd!2024",
+                'password = "four words of it"': "four words of it", '{"user":"me","token":"q!7","n":1}': "q!7", "/?pwd=x1&page=2": "x1"}
+    texts = [f"{sentence(rng, 20)} {a} {sentence(rng, 20)}" for a in assigned]
+    rows = candidates(frame(spark, texts)).collect()
+    assert [(r.doc_id, r.value) for r in sorted(rows, key=lambda r: r.doc_id)] == list(enumerate(assigned.values()))
+    assert all(texts[r.doc_id].split()[r.word_no].find(r.value.split()[0]) >= 0 for r in rows)
+    texts += [f"{sentence(rng, 20)} {secret(rng) if i % 2 else card(rng)} {sentence(rng, 9)}" for i in range(200)]
+    assert {r.value for r in find_secrets(frame(spark, texts)).collect()} >= {"hunter22", "correcthorsebattery", "P@ssw0rd!2024"}
+
+
 def test_forest_learns_from_reviewed_findings(spark):
     rng = random.Random(22)
     texts = [f"{sentence(rng, 5)} {'x9' * 10 if i % 2 else '7' * 30} {sentence(rng, 3)}" for i in range(200)]
