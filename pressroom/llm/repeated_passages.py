@@ -6,9 +6,10 @@ a row for every word, so anchors choose the ones worth comparing first.
 
 A gear rolling hash runs over the bytes of a text and cuts wherever its low
 bits are zero.  Cuts depend on the few bytes before them alone, so the same
-stretch has the same cuts wherever it stands.  The bytes between its first cuts
-are its anchor; a stretch with too few cuts, as in text that repeats one short
-line, is its own anchor.  Only stretches whose anchor another document has are
+stretch has the same cuts wherever it stands.  Of the bytes between its cuts,
+those with the least digest are its anchor, which neighbouring stretches mostly
+share; a stretch with too few cuts, as in text that repeats one short line, is
+its own anchor.  Only stretches whose anchor another document has are
 compared as a whole, which loses none.
 """
 
@@ -72,12 +73,16 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return starts, ends, np.empty(0, np.int64)
     cut = cuts(text)
     first = np.searchsorted(cut, starts + GEAR_WINDOW)  # cuts before it depend on what stands before the stretch
-    last = first + ANCHOR_CHUNKS
-    inside = cut[np.minimum(last, len(cut) - 1)] < ends  # at its end, a cut may depend on what follows
-    inside &= last < len(cut)
+    count = np.searchsorted(cut, ends) - ANCHOR_CHUNKS - first  # at its end, a cut may depend on what follows
+    inside = count > 0
     anchors = np.empty(len(starts), np.int64)
-    chosen, of = np.unique(first[inside], return_inverse=True)
-    anchors[inside] = _digests(text, cut[chosen], cut[chosen + ANCHOR_CHUNKS])[of]
+    if inside.any():
+        # The least digest of count rows from first on is that of two spans of a power of two rows, which may overlap.
+        least, level = _digests(text, cut[:-ANCHOR_CHUNKS], cut[ANCHOR_CHUNKS:]), np.frexp(count)[1] - 1
+        for k in range(level[inside].max() + 1):
+            at = inside & (level == k)
+            anchors[at] = np.minimum(least[first[at]], least[first[at] + count[at] - (1 << k)])
+            least = np.minimum(least[:-(1 << k)], least[1 << k:])
     anchors[~inside] = _digests(text, starts[~inside], ends[~inside])
     return starts, ends, anchors
 
@@ -108,7 +113,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _elsewhere(found: DataFrame) -> DataFrame:
     """The rows of ``found`` whose ``digest`` another id has as well, with the ``first`` id that has it."""
     repeated = found.groupBy(F.col("digest").alias("_digest")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return found.join(repeated.filter("first != last").drop("last"), F.col("digest") == F.col("_digest")).drop("_digest")
+    # Written first, so that the join can split the rows of a very common digest.
+    repeated = written(repeated.filter("first != last").drop("last"), "repeated_passages", "repeated")
+    return found.join(repeated, F.col("digest") == F.col("_digest")).drop("_digest")
 
 
 def _passages(docs: DataFrame, doc_id: str, text: str, later: bool = False) -> DataFrame:
