@@ -68,7 +68,7 @@ def _by_length(words: list[str]) -> dict[int, list[int]]:
 
 
 def _filters(vocabulary: DataFrame, parts: dict[int, int]) -> DataFrame:
-    """``length, part, letters, blocks``: the Bloom filters of the vocabulary and the letters in their words."""
+    """``length, part, letters, blocks``: the Bloom filters of the vocabulary; together the rows of a length name all its letters."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column(0).to_pylist()
@@ -90,21 +90,20 @@ def _filters(vocabulary: DataFrame, parts: dict[int, int]) -> DataFrame:
     return rows.groupBy("length", "part").applyInArrow(build, "length int, part int, letters binary, blocks binary")
 
 
-def _candidates(vocabulary: DataFrame, filters: list, parts: dict[int, int]) -> DataFrame:
+def _candidates(vocabulary: DataFrame, filters: list, parts: dict[int, int], alphabets: dict[int, bytes]) -> DataFrame:
     """``word, n, other``: edits of the vocabulary's words that these filters may hold."""
     sent = vocabulary.sparkSession.sparkContext.broadcast([tuple(f) for f in filters])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, alphabet = defaultdict(dict), defaultdict(set)
-        for length, part, letters, blocks in sent.value:
+        held = defaultdict(dict)
+        for length, part, blocks in sent.value:
             held[length][part] = np.frombuffer(blocks, np.uint64)
-            alphabet[length].update(letters)
         for batch in batches:
             words, counts = batch.column(0).to_pylist(), batch.column(1)
             for length, members in _by_length(words).items():
                 below, same = min(length - 1, LONGEST), min(length, LONGEST)
                 found = list(likely_neighbours([words[i] for i in members], (held[below], parts.get(below, 0)),
-                                               (held[same], parts[same]), bytes(sorted(alphabet[same]))))
+                                               (held[same], parts[same]), alphabets[same]))
                 rows = pa.array([members[i] for i, _ in found], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), counts.take(rows), pa.array([w for _, w in found], pa.string())],
                                                  ["word", "n", "other"])
@@ -129,10 +128,13 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
             room = WORDS_AT_ONCE
         passes[-1].append((n << 32) + part)
         room -= size
+    alphabets = defaultdict(bytes)
+    for n, letters in filters.select("length", "letters").collect():
+        alphabets[n] = bytes(sorted({*alphabets[n], *letters}))
     pairs = None
     for chosen in passes:
-        sent = filters.filter((F.shiftleft(F.col("length").cast("long"), 32) + F.col("part")).isin(chosen)).collect()
-        found = written(_candidates(vocabulary, sent, parts), "spelling_variants", "candidates")
+        sent = filters.filter((F.shiftleft(F.col("length").cast("long"), 32) + F.col("part")).isin(chosen)).select("length", "part", "blocks").collect()
+        found = written(_candidates(vocabulary, sent, parts, alphabets), "spelling_variants", "candidates")
         pairs = found if pairs is None else pairs.unionAll(found)
     known = vocabulary.select(F.col("word").alias("_word"), F.col("n").alias("other_n"))
     return pairs.join(known, F.col("other") == F.col("_word")).select("word", "n", "other", "other_n")
