@@ -125,17 +125,18 @@ def latest_state(base: DataFrame, events: DataFrame, truncations: DataFrame) ->
 
 
 def replay_changes(store: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH,
-                   keep_values: bool = True) -> DataFrame:
+                   keep_values: bool = True, counters: DataFrame | None = None) -> DataFrame:
     """The table left by applying a change log to a store: ``key, value, seq``.
 
     ``store``: ``key, value`` (``seq`` optional).  ``log``: ``seq, ns, key,
     op, value``; redelivered copies are dropped here.  ``seq`` of a result
     row is the log row that last set it, null for untouched store rows.
     With ``keep_values`` false only keys (and counter values) are kept.
+    Appends are numbered from ``counters`` (``ns, start_val``), by default those of the store.
     """
     if "seq" not in store.columns:
         store = store.withColumn("seq", F.lit(None).cast("long"))
-    counters = store_counters(store)
+    counters = store_counters(store) if counters is None else counters
     if not keep_values:
         # Only keys are wanted: values (user bodies can run to kilobytes) are
         # neither read from the log nor shuffled; counters keep theirs.
@@ -147,24 +148,6 @@ def replay_changes(store: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH,
     return state.filter(F.col("op") == "put").select("key", "value", "seq")
 
 
-def deciding_rows(log: DataFrame) -> DataFrame:
-    """The rows of a change log that any later replay may still need.
-
-    That is the last put or delete of each key, the last truncate of each
-    collection, and every append, since appends are numbered by their order.
-    Replaying these rows, also together with rows older than them, gives the
-    same table as replaying the whole log.
-    """
-    columns = ["seq", "ns", "key", "op", "value"]
-
-    def last(rows: DataFrame, by: str) -> DataFrame:
-        return rows.groupBy(F.col(by).alias("_by")).agg(F.max_by(F.struct(*columns), "seq").alias("_r")).select("_r.*")
-
-    return (last(log.filter(F.col("op").isin("put", "delete")), "key")
-            .unionByName(last(log.filter(F.col("op") == "truncate"), "ns"))
-            .unionByName(dedupe(log.filter(F.col("op") == "append").select(*columns))))
-
-
 def upsert(table: DataFrame, rows: DataFrame, key: str = "key", order: str = "seq") -> DataFrame:
     """Insert or replace whole rows, the greatest ``order`` winning per key.
 

@@ -3,12 +3,16 @@
 The order of the log alone (``seq``) decides who was live when a message
 came, whatever order its rows arrive in.  Who was live at a message depends
 only on rows before it, so a batch can change deliveries only from the
-smallest ``seq`` it brings to a topic on.  Each micro-batch therefore
+smallest ``seq`` it brings to a topic on.  The connections live at a point of
+the log are kept as state, so no batch starts from the beginning.  Each
+micro-batch
 
-1. adds its rows to the kept log,
-2. notes, per topic, the first ``seq`` it touches (its cut), and
-3. writes the deliveries of every message of the topic from there on, with the
-   same spans and interval join as the batch jobs.
+1. notes, per topic, the first ``seq`` it touches (its cut) and the last one known,
+2. takes the live connections saved nearest before the cut, and the topic's rows after
+   that point: just its own, unless it brings rows older than some that came before,
+3. writes the deliveries of every message of the topic from the cut on, with the
+   same spans and interval join as the batch jobs, and the spans, whose open ones are
+   the live connections at the last ``seq`` known.
 
 A reader takes a delivery unless a later batch has a cut at or before it.  When
 a log arrives in order, cuts lie behind all earlier messages and each batch
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pressroom.operators import delivery
+from pressroom.operators.keyed import LONG_MIN
 from pressroom.streaming.common import BatchTables, read_landing
 
 COMMENT_EVENT = "commentPostedEvent"
@@ -33,7 +38,9 @@ SOCKET_OUT = "seq bigint, session_id string, text string"
 # The kept log of either stream: a message's payload is empty on control rows.
 _LOG = "seq bigint, topic string, kind string, connection string, payload struct<message:string,date:string,name:string>"
 _DELIVERIES = "seq bigint, topic string, connection string, payload struct<message:string,date:string,name:string>"
-_CUTS = "topic string, cut bigint"
+# What a batch did to a topic: its cut, the last seq known after it, and the saved spans it started from.
+_MARKS = "topic string, cut bigint, last bigint, from_batch bigint, from_seq bigint, reread boolean"
+_SPANS = "topic string, connection string, start_seq bigint, end_seq bigint"
 
 
 def _start(events: DataFrame, output_root: str, checkpoint: str, opens: list[str], closes: list[str]) -> StreamingQuery:
@@ -43,15 +50,23 @@ def _start(events: DataFrame, output_root: str, checkpoint: str, opens: list[str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tables.write(batch, "log", batch_id)
-        rows = tables.read(session, "log", batch_id, batch.schema)
-        tables.write(rows.groupBy("topic").agg(F.min("seq").alias("cut")), "cuts", batch_id)
-        cuts = tables.read(session, "cuts", batch_id, _schema(session, _CUTS))
+        log = tables.read(session, "log", batch_id, batch.schema)
         # A retried batch sees only the batches before it, whatever it wrote the first time.
-        known = tables.read_all(session, "log", batch.schema, before=batch_id).join(cuts.select("topic"), "topic", "left_semi")
-        log = known.unionByName(rows)
-        controls = log.filter(F.col("kind").isin(*opens, *closes)).select(*by, "seq", "kind")
-        spans = delivery.spans(delivery.annotate_controls(controls, by, opens, closes), by)
-        messages = log.filter(~F.col("kind").isin(*opens, *closes)).join(cuts, "topic").filter("seq >= cut")
+        tables.write(_marks(log, tables.read_all(session, "marks", _schema(session, _MARKS), before=batch_id, with_batch=True)),
+                     "marks", batch_id)
+        marks = tables.read(session, "marks", batch_id, _schema(session, _MARKS))
+        saved = tables.read_all(session, "spans", _schema(session, _SPANS), before=batch_id, with_batch=True).filter("end_seq IS NULL")
+        live = saved.join(marks.select("topic", F.col("from_batch").alias("_batch")), ["topic", "_batch"])
+        controls = live.select(*by, F.col("start_seq").alias("seq"), F.lit(opens[0]).alias("kind"))
+        first = marks.filter("reread").agg(F.min(F.coalesce("from_seq", F.lit(LONG_MIN)))).first()[0]
+        if first is not None:
+            older = tables.read_all(session, "log", batch.schema, before=batch_id).filter(F.col("seq") > first)
+            since = marks.filter("reread").select("topic", "from_seq")
+            log = log.unionByName(older.join(since, "topic").filter("from_seq IS NULL OR seq > from_seq").drop("from_seq"))
+        controls = controls.unionByName(log.filter(F.col("kind").isin(*opens, *closes)).select(*by, "seq", "kind"))
+        tables.write(delivery.spans(delivery.annotate_controls(controls, by, opens, closes), by), "spans", batch_id)
+        spans = tables.read(session, "spans", batch_id, _schema(session, _SPANS))
+        messages = log.filter(~F.col("kind").isin(*opens, *closes)).join(marks.select("topic", "cut"), "topic").filter("seq >= cut")
         due = delivery.fan_out(messages.select("seq", "topic", "payload"), spans, ["topic"])
         tables.write(due.select("seq", "topic", "connection", "payload"), "deliveries", batch_id)
         tables.commit(session, batch_id)
@@ -64,13 +79,30 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
+def _until(marks: DataFrame) -> DataFrame:
+    """``marks`` with ``until``: the smallest cut of a later batch; what a batch wrote holds before it."""
+    later = Window.partitionBy("topic").orderBy(F.desc("_batch")).rowsBetween(Window.unboundedPreceding, -1)
+    return marks.withColumn("until", F.min("cut").over(later))
+
+
+def _marks(log: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The marks of a batch with these rows, after the marks of the batches before it."""
+    touched = log.groupBy("topic").agg(F.min("seq").alias("cut"), F.max("seq").alias("high"))
+    known = _until(earlier).select(F.col("topic").alias("_topic"), "last", "_batch", "until")
+    usable = (F.col("last") < F.col("cut")) & (F.col("until").isNull() | (F.col("last") < F.col("until")))
+    return touched.join(known, F.col("topic") == F.col("_topic"), "left").groupBy("topic", "cut", "high").agg(
+        F.max("last").alias("known"), F.max(F.when(usable, F.col("last"))).alias("from_seq"),
+        F.max_by("_batch", F.when(usable, F.col("last"))).alias("from_batch")).select(
+        "topic", "cut", F.greatest("high", "known").alias("last"), "from_batch", "from_seq",
+        F.coalesce(F.col("known") > F.col("cut"), F.lit(False)).alias("reread"))
+
+
 def _current(spark: SparkSession, output_root: str) -> DataFrame:
     """Deliveries that no later batch has replaced."""
     tables = BatchTables(output_root)
     made = tables.read_all(spark, "deliveries", _schema(spark, _DELIVERIES), with_batch=True)
-    cuts = tables.read_all(spark, "cuts", _schema(spark, _CUTS), with_batch=True)
-    later = Window.partitionBy("topic").orderBy(F.desc("_batch")).rowsBetween(Window.unboundedPreceding, -1)
-    valid = cuts.select("topic", "_batch", F.min("cut").over(later).alias("until"))
+    marks = _until(tables.read_all(spark, "marks", _schema(spark, _MARKS), with_batch=True))
+    valid = marks.select("topic", "_batch", "until")
     return made.join(valid, ["topic", "_batch"]).filter(F.col("until").isNull() | (F.col("seq") < F.col("until")))
 
 
