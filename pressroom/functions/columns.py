@@ -7,6 +7,8 @@ so UTC days and hours do not depend on the session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,20 +106,30 @@ def french_date(d: Column | str, long: bool = False) -> Column:
         "%d %s %s", F.dayofmonth(d), month, F.lpad(F.year(d).cast("string"), 4, "0")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def json_object(text: Column | str) -> Column:
     """The text parsed as a VARIANT when it is one complete JSON object, else null.
 
     ``try_parse_json`` ignores what follows the first value.  The text is
     therefore parsed as the first of two fields: only if nothing but one value
     stands there does the parser reach the second field and find just two.
-    An object that names a field twice is no valid object.
+    The second field's name does not occur in the text, being longer where the short one might.
+    An object that names a field twice is no valid object: which value it means is anyone's guess.
     """
     t = _c(text)
-    whole = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit(',"end of text":0}')))
-    fields = F.try_variant_get(whole, "$", "map<string,variant>")
-    v = F.try_variant_get(whole, "$.v", "variant")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return F.when((F.size(fields) == 2) & F.map_contains_key(fields, "end of text") & is_object, v)
+    end = F.when(t.contains("end"), F.repeat(F.lit("end"), F.length(t))).otherwise(F.lit("end"))
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit(',"'), end, F.lit('":0}')))
+
+    def checked(parsed: Column) -> Column:
+        fields = F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
+        v = F.try_variant_get(parsed, "$.v", "variant")
+        return F.when((F.size(fields) == 2) & F.array_contains(fields, end) & F.schema_of_variant(v).startswith("OBJECT"), v)
+
+    return let(whole, checked)
 
 
 def key_namespace(key: Column | str) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.columns import json_object
+from pressroom.functions.columns import json_object, let
 
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
 OUTPUT_TOPIC = "/topic/message"
@@ -18,15 +18,17 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     integer in the 32-bit range; missing or null gives 0, anything else is
     ``bad_id``.  ``message`` is the string field, null when missing.
     """
-    obj = json_object("body")
-    id_v = F.try_variant_get(obj, "$.id", "variant")
-    id_type = F.schema_of_variant(id_v)
-    id_long = F.try_variant_get(obj, "$.id", "bigint")
-    id_missing = id_v.isNull() | (id_type == "VOID")
-    id_ok = id_missing | ((id_type == "BIGINT") & id_long.between(INT_MIN, INT_MAX))
-    reason = (F.when(obj.isNull(), F.lit("not_object"))
-              .when(~id_ok, F.lit("bad_id")))
-    return frames.select(
-        "*", reason.alias("reason"),
-        F.when(reason.isNull(), F.when(id_missing, F.lit(0)).otherwise(id_long.cast("int"))).alias("id"),
-        F.when(reason.isNull(), F.try_variant_get(obj, "$.message", "string")).alias("message"))
+    def parsed(obj: Column) -> Column:
+        id_v = F.try_variant_get(obj, "$.id", "variant")
+        id_type = F.schema_of_variant(id_v)
+        id_long = F.try_variant_get(obj, "$.id", "bigint")
+        id_missing = id_v.isNull() | (id_type == "VOID")
+        id_ok = id_missing | ((id_type == "BIGINT") & id_long.between(INT_MIN, INT_MAX))
+        return F.struct(F.when(obj.isNull(), F.lit("not_object")).when(~id_ok, F.lit("bad_id")).alias("reason"),
+                        F.when(id_missing, F.lit(0)).when(id_ok, id_long.cast("int")).alias("id"),
+                        F.try_variant_get(obj, "$.message", "string").alias("message"))
+
+    accepted = F.col("_frame.reason").isNull()
+    return frames.withColumn("_frame", let(json_object("body"), parsed)).select(
+        *frames.columns, "_frame.reason", F.when(accepted, F.col("_frame.id")).alias("id"),
+        F.when(accepted, F.col("_frame.message")).alias("message"))

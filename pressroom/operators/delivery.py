@@ -128,3 +128,18 @@ def fan_out(messages: DataFrame, span_rows: DataFrame, by: list[str],
     joined = m.join(s, cond)
     span_cols = [c for c in span_rows.columns if c not in by]
     return joined.select(*[mc(c) for c in messages.columns], *[sc(c) for c in span_cols])
+
+
+def audit(due: DataFrame, attempts: DataFrame, by: list[str]) -> DataFrame:
+    """Deliveries that were due against the attempts logged, one row for each ``by`` found in either.
+
+    ``due`` has distinct ``by``; ``attempts`` has ``by``, ``send_id`` and
+    ``failed``, and copies of a ``send_id`` count once.  Adds ``attempts``
+    and ``outcome``: ``stray`` (not due), ``missed`` (no attempt),
+    ``delivered`` (one got through) or ``failed``.  Columns of ``due`` are null for strays.
+    """
+    made = attempts.groupBy(*by).agg(F.count_distinct("send_id").alias("attempts"), F.bool_or(~F.col("failed")).alias("_through"))
+    both = join_on(due.withColumn("_due", F.lit(True)), made, by, "full_outer")
+    outcome = (F.when(F.col("_due").isNull(), "stray").when(F.col("attempts").isNull(), "missed")
+               .when(F.col("_through"), "delivered").otherwise("failed"))
+    return both.select(*due.columns, F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), outcome.alias("outcome"))

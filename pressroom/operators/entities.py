@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.columns import json_object
+from pressroom.functions.columns import json_object, let
 
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -47,9 +47,14 @@ def import_entities(kv: DataFrame, prefix: str, fields: dict[str, str],
     string).  When ``ok`` is false every typed column is null.
     """
     types = types or {}
-    rows = kv.filter(F.col("key").startswith(prefix)).select("key", json_object("value").alias("_v"))
-    typed = {c: _typed(F.col("_v"), j, types.get(c, "string")) for c, j in fields.items()}
-    ok = F.col("_v").isNotNull()
-    for _, field_ok in typed.values():
-        ok = ok & field_ok
-    return rows.select("key", ok.alias("ok"), *[F.when(ok, v).alias(c) for c, (v, _) in typed.items()])
+
+    def typed(v: Column) -> Column:
+        found = {c: _typed(v, j, types.get(c, "string")) for c, j in fields.items()}
+        ok = v.isNotNull()
+        for _, field_ok in found.values():
+            ok = ok & field_ok
+        return let(ok, lambda good: F.struct(good.alias("ok"), *[F.when(good, value).alias(c) for c, (value, _) in found.items()]))
+
+    # A generator of one row: a filter on its columns stays behind it, so the text is parsed once.
+    rows = kv.filter(F.col("key").startswith(prefix))
+    return rows.select("key", F.inline(F.array(let(json_object("value"), typed))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.functions.columns import english_date, french_date, utc_day
+from pressroom.functions.columns import base64_text, english_date, french_date, utc_day
 from pressroom.operators import catalog as cat
 from pressroom.operators import keyed, media, rollforward, snapshots
 from pressroom.plans.common import write_run
@@ -31,7 +31,25 @@ def stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_catalog(spark: SparkSession, data_dir: str, placeholder: str = PLACEHOLDER):
-    return cat.merge_edits(stored_catalog(spark, data_dir), read_table(spark, data_dir, "book_edits"), placeholder)
+    """The catalog after all form posts and the rejected posts.
+
+    The merge itself moves only a mark for each photo: where it is stored, or
+    the ``seq`` of its upload.  Photos are read again for the marks that are left, so no photo
+    that loses is encoded, sorted or shuffled.
+    """
+    stored, edits = stored_catalog(spark, data_dir), read_table(spark, data_dir, "book_edits")
+    marked = stored.withColumn("photo", F.when(F.col("photo").isNotNull(), "stored"))
+    books, rejects = cat.merge_edits(marked, edits, "placeholder", F.col("seq").cast("string"))
+    books = write_run(spark, books, "catalog_edit_merge", "marked")
+    mark, fields = F.col("photo"), ["id", *cat.EDIT_FIELDS]
+    plain = books.filter(mark.isNull() | (mark == "placeholder")).withColumn("photo", F.when(mark.isNotNull(), placeholder))
+    kept = books.filter(mark == "stored").drop("photo").join(stored.select("id", "photo"), "id")
+    posts = edits.filter(cat.usable_upload()).select(F.col("seq").cast("string").alias("photo"), "content")
+    # Only uploads that made it into the catalog are left when copies are removed.
+    sent = keyed.dedupe(books.filter(~mark.isin("stored", "placeholder")).join(posts, "photo"), "id")
+    sent = sent.withColumn("photo", base64_text("content"))
+    parts = [part.select(*fields, "photo", "last_seq") for part in (plain, kept, sent)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]), rejects
 
 
 def catalog_without_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +180,10 @@ def _ingested(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def media_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every upload and the Base64 text of accepted ones, written with a folder per status."""
-    out = _ingested(spark, data_dir, "book_id", "content_type", "bytes", "status", "photo")
+    uploads = read_table(spark, data_dir, "book_edits").filter(F.col("content").isNotNull())
+    # Copies go first: encoded, the uploads to shuffle would be a third larger.
+    once = keyed.dedupe(uploads.select("seq", "book_id", "content_type", "read_error", "content"))
+    out = media.ingest(once).select("seq", "book_id", "content_type", "bytes", "status", "photo")
     return write_run(spark, out, "media_ingest", "uploads", ["status"])
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.session import new_run_dir
+from pressroom.session import new_run_dir, remove_folder
 from pressroom.sources.tables import read_existing
 
 NAMESPACES = ["user", "record", "book"]
@@ -27,10 +28,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+# Where the tables of this process's runs were written, for those still in use.
+_RUNS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def write_run(spark: SparkSession, df: DataFrame, job: str, name: str,
               partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` under a fresh run folder of ``job`` and read it back."""
-    return write_table(df, f"{new_run_dir(spark, job)}/{name}", partition_by)
+    path = f"{new_run_dir(spark, job)}/{name}"
+    table = write_table(df, path, partition_by)
+    _RUNS[table] = path
+    return table
+
+
+def remove_run(table: DataFrame) -> None:
+    """Delete the files of a table from ``write_run`` once nothing will read them again."""
+    remove_folder(table.sparkSession, _RUNS.pop(table))
 
 
 def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:

@@ -31,8 +31,11 @@ def topic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.spans(annotated_controls(spark, data_dir), BY)
 
 
-def publishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_log(spark, data_dir, "publish")
+def publishes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The published comments, each once, with these columns (all by default)."""
+    if not columns:
+        return topic_log(spark, data_dir, "publish")
+    return keyed.dedupe(read_table(spark, data_dir, "topic_log").filter(F.col("kind") == "publish").select(*columns), "seq")
 
 
 def subscription_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,32 @@ def comment_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, fan_out_rows(spark, data_dir), "comment_fan_out", "deliveries")
 
 
+def comment_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment deliveries that were due against the sends logged: delivered, failed, missed or stray.
+
+    The topic of a stray send is looked up by its comment, null if there is none.
+    """
+    messages = publishes(spark, data_dir, "seq", "topic")
+    spans = write_run(spark, topic_spans(spark, data_dir), "comment_delivery_audit", "spans")  # read twice
+    due = delivery.fan_out(messages, spans, ["topic"]).select("seq", "subscriber_id", "topic")
+    sends = read_table(spark, data_dir, "comment_sends").withColumnRenamed("comment_seq", "seq")
+    found = write_run(spark, delivery.audit(due, sends, ["seq", "subscriber_id"]), "comment_delivery_audit", "audit")
+    stray = F.col("outcome") == "stray"
+    named = found.filter(stray).drop("topic").join(messages, "seq", "left")
+    return found.filter(~stray).unionByName(named).select("seq", "subscriber_id", "topic", "attempts", "outcome")
+
+
+def comment_delivery_latency(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per topic the seconds from a comment to each attempt to send it: approximate quantiles and the exact greatest."""
+    sends = keyed.dedupe(read_table(spark, data_dir, "comment_sends").select("send_id", "comment_seq", "sent_at"), "send_id")
+    comments = publishes(spark, data_dir, "seq", "topic", "ts")
+    delay = (F.unix_micros("sent_at") - F.unix_micros("ts")) / 1_000_000
+    delays = sends.join(comments, F.col("comment_seq") == F.col("seq")).select("topic", delay.alias("delay"))
+    found = delays.groupBy("topic").agg(F.count("*").alias("attempts"), F.max("delay").alias("max_delay"),
+                                        F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    return found.select("topic", "attempts", *[F.get("_q", i).alias(p) for i, p in enumerate(["p50", "p90", "p99"])], "max_delay")
+
+
 def _live_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic-log row with ``live``, the connections live on its topic after it.
 

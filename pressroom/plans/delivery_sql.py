@@ -81,3 +81,14 @@ r AS (SELECT *, sum(d) OVER (PARTITION BY topic ORDER BY seq) AS live FROM e)
 SELECT topic, max(live)::BIGINT AS peak_live, arg_min(seq, (-live, seq)) AS first_peak_seq,
        count(*) FILTER (WHERE opens) AS spans
 FROM r GROUP BY topic"""
+
+# Every due or logged pair of comment and connection, with its attempts and what became of it.
+COMMENT_DELIVERY_AUDIT_SQL = f"""WITH {_SPANS},
+sends AS (SELECT comment_seq AS seq, subscriber_id, count(DISTINCT send_id) AS attempts, bool_or(NOT failed) AS through
+          FROM comment_sends GROUP BY ALL),
+pairs AS (SELECT seq, subscriber_id FROM fan UNION SELECT seq, subscriber_id FROM sends)
+SELECT p.seq, p.subscriber_id, (SELECT topic FROM tl WHERE tl.seq = p.seq AND kind = 'publish') AS topic,
+       coalesce(s.attempts, 0) AS attempts,
+       CASE WHEN f.seq IS NULL THEN 'stray' WHEN s.seq IS NULL THEN 'missed' WHEN s.through THEN 'delivered' ELSE 'failed' END AS outcome
+FROM pairs p LEFT JOIN fan f ON f.seq = p.seq AND f.subscriber_id IS NOT DISTINCT FROM p.subscriber_id
+LEFT JOIN sends s ON s.seq = p.seq AND s.subscriber_id IS NOT DISTINCT FROM p.subscriber_id"""

@@ -120,38 +120,30 @@ def counter_final(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends whose assigned key was live just before them.
 
-    The previous event of each key comes from a bucketed scan over narrow
-    rows (key, order, op), so values are not shuffled with every event; a
-    truncation of the key's collection between that event and the append
-    means the key was not live.  Previous values are fetched afterwards for
-    the hits alone, broadcast when their count allows.
+    Bucketed scans over narrow rows find the event before each append on its
+    key, then the last truncation of the collection before the append; if
+    that came after the event, the key was not live.  Values are fetched
+    afterwards, for the hits alone.
     """
-    log = _log(spark, data_dir)
-    store = _store(spark, data_dir)
-    assigned = keyed.assign_keys(log.filter(F.col("op") == "append").select("seq", "ns", "value"),
-                                 keyed.store_counters(store))
+    store, log = _store(spark, data_dir), read_table(spark, data_dir, "kv_changes")
+    appends = _log(spark, data_dir, F.col("op") == "append", "seq", "ns", "value")
+    assigned = write_run(spark, keyed.assign_keys(appends, keyed.store_counters(store)), "append_overwrites", "assigned")
+    named = log.filter(F.col("op").isin("put", "delete")).select("key", "seq", "op").distinct()
     events = (store.select("key", F.lit(None).cast("long").alias("seq"), F.lit("put").alias("op"))
-              .unionByName(log.filter(F.col("op").isin("put", "delete")).select("key", "seq", "op"))
-              .unionByName(assigned.select("key", "seq", F.lit("append").alias("op")))
+              .unionByName(named).unionByName(assigned.select("key", "seq", F.lit("append").alias("op")))
               .withColumn("_ord", F.coalesce("seq", F.lit(keyed.LONG_MIN))))
     prev = previous_in_group(events, ["key"], "_ord", ["seq", "op"], prefix="p_")
-    hits = prev.filter((F.col("op") == "append") & F.col("p__ord").isNotNull()
-                       & F.col("p_op").isin("put", "append"))
-    truncs = (log.filter(F.col("op") == "truncate")
-                                .select(F.col("ns").alias("_tns"), F.col("seq").alias("_t")))
-    cut = (F.col("_ns") == F.col("_tns")) & (F.col("_t") > F.col("p__ord")) & (F.col("_t") < F.col("seq"))
-    live = (hits.withColumn("_ns", key_namespace("key")).join(truncs, cut, "left_anti")
-            .select("seq", "key", F.col("p_seq").alias("previous_seq"))).cache()
-    wanted = live.select("key", "previous_seq")
-    from_log = (log.filter(F.col("op") == "put").select(F.col("seq").alias("previous_seq"), "value")
-                .unionByName(assigned.select(F.col("seq").alias("previous_seq"), "value"))
-                .join(wanted.select("previous_seq").filter(F.col("previous_seq").isNotNull()), "previous_seq",
-                      "left_semi"))
-    from_store = store.join(wanted.filter(F.col("previous_seq").isNull()).select("key"), "key", "left_semi")
-    with_log = live.filter(F.col("previous_seq").isNotNull()).join(from_log, "previous_seq", "left")
-    with_store = live.filter(F.col("previous_seq").isNull()).join(from_store, "key", "left")
-    return (with_log.unionByName(with_store)
-            .select("seq", "key", "previous_seq", F.col("value").alias("previous_value")))
+    hits = prev.filter((F.col("op") == "append") & F.col("p_op").isin("put", "append")).select(
+        "seq", "key", key_namespace("key").alias("ns"), "p__ord", F.col("p_seq").alias("previous_seq"))
+    truncates = log.filter(F.col("op") == "truncate").select("ns", "seq", F.col("seq").alias("_t")).distinct()
+    both = running_max_before(hits.unionByName(truncates, allowMissingColumns=True), ["ns"], "seq", "_t", "_cut")
+    live = both.filter(F.col("key").isNotNull() & (F.col("_cut").isNull() | (F.col("_cut") < F.col("p__ord"))))
+    live = write_run(spark, live.select("seq", "key", "previous_seq"), "append_overwrites", "live")
+    puts = log.filter(F.col("op") == "put").select(F.col("seq").alias("previous_seq"), "value")
+    values = puts.unionByName(assigned.select(F.col("seq").alias("previous_seq"), "value"))
+    from_log = keyed.dedupe(live.join(values, "previous_seq"), "seq")
+    from_store = live.filter(F.col("previous_seq").isNull()).join(store.select("key", "value"), "key")
+    return from_log.unionByName(from_store).select("seq", "key", "previous_seq", F.col("value").alias("previous_value"))
 
 
 def namespace_scan_users(spark: SparkSession, data_dir: str) -> DataFrame:

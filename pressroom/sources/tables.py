@@ -38,6 +38,9 @@ SCHEMAS: dict[str, T.StructType] = {
     # comment threads: subscriptions and posts in arrival order ``seq``
     "topic_log": _schema(("seq", _L), ("topic", _S), ("kind", _S), ("subscriber_id", _S),
                          ("payload", COMMENT), ("ts", _TS)),
+    # attempts to send a comment (its ``seq`` in the topic log) to a connection
+    "comment_sends": _schema(("send_id", _L), ("comment_seq", _L), ("subscriber_id", _S),
+                             ("failed", _B), ("sent_at", _TS)),
     # the broadcast socket: sessions and peer messages in order ``seq``
     "socket_log": _schema(("seq", _L), ("session_id", _S), ("kind", _S), ("text", _S),
                           ("ts", _TS)),

@@ -58,6 +58,7 @@ def start_window_counts(spark: SparkSession, spec: WindowSpec, landing_dir: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch.persist()  # read for the counts, the clock and the names
         keyed = batch.withColumn("window_start", spec.start_of())
         part = keyed.groupBy("window_start", *spec.keys).agg(
             *[F.count(F.when(cond, 1)).alias(n) for n, cond in spec.counts.items()])
@@ -81,11 +82,13 @@ def start_window_counts(spark: SparkSession, spec: WindowSpec, landing_dir: str,
             names = names.withColumn("_final", final).cache()
             tables.write(names.filter("_final").drop("_final"), "emitted_names", batch_id)
             tables.write(names.filter(~F.col("_final")).drop("_final"), "names", batch_id)
+            names.unpersist()
         tables.write(emitted, "emitted", batch_id)
         tables.write(opened.filter(~F.col("_final")).drop("_final"), "open", batch_id)
         tables.write(session.createDataFrame([(clock,)], "t bigint"), "clock", batch_id)
         tables.commit(session, batch_id)
         opened.unpersist()
+        batch.unpersist()
 
     return (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -64,3 +64,16 @@ def test_quantiles_are_actual_values_within_rank_error(spark, data):
         vals = sizes[r["content_type"]]
         for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90"), (0.99, "p99")]:
             assert r[col] in vals and _rank_ok(vals, r[col], q)
+
+
+def test_delivery_delays(spark, data):
+    delays = {}
+    _, rows = duck_rows("""SELECT topic, epoch_us(sent_at) - epoch_us(ts) FROM (SELECT DISTINCT * FROM comment_sends) s
+                           JOIN (SELECT DISTINCT seq, topic, ts FROM topic_log WHERE kind = 'publish') t ON t.seq = s.comment_seq""", data)
+    for topic, delay in rows:
+        delays.setdefault(topic, []).append(delay / 1_000_000)
+    got = {r["topic"]: r for r in delivery.comment_delivery_latency(spark, data).collect()}
+    assert got.keys() == delays.keys()
+    for topic, vals in delays.items():
+        assert (got[topic]["attempts"], got[topic]["max_delay"]) == (len(vals), max(vals))
+        assert all(_rank_ok(vals, got[topic][c], q) for q, c in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")])

@@ -91,3 +91,12 @@ def test_few_messages_to_many_connections_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(rows) > 3 and max(r["count"] for r in rows) < 4000
+
+
+def test_audit_names_what_became_of_each_delivery(spark):
+    due = spark.createDataFrame([(1, "a", "t"), (1, "b", "t"), (1, None, "t"), (2, "a", "t")], "seq long, subscriber_id string, topic string")
+    sends = [(10, 1, "a", True), (11, 1, "a", False), (12, 1, "b", True), (12, 1, "b", True), (13, 2, "z", False), (14, 9, "a", True)]
+    rows = delivery.audit(due, spark.createDataFrame(sends, "send_id long, seq long, subscriber_id string, failed boolean"), ["seq", "subscriber_id"])
+    assert {tuple(r) for r in rows.collect()} == {
+        (1, "a", "t", 2, "delivered"), (1, "b", "t", 1, "failed"), (1, None, "t", 0, "missed"), (2, "a", "t", 0, "missed"),
+        (2, "z", None, 1, "stray"), (9, "a", None, 1, "stray")}

@@ -57,9 +57,10 @@ def test_dates_in_english_and_french(spark):
 
 def test_json_object_accepts_only_one_complete_object(spark):
     # Made-up texts for the test, several of them broken on purpose.
-    ok = ['{"id": 1}', ' {"a": [1, 2]} ', '{}']
+    ok = ['{"id": 1}', ' {"a": [1, 2]} ', '{}', '{"end": 1}', '{"endend": "end"}']
     bad = ['[1, 2]', '"text"', '12', '{"id": 5', '', '{"id":1} x', 'null',
-           '{"id":1}{"id":2}', '{"id":1} junk }', '{"id":1}}', '{"id":1},"x":{"a":2}', '{"a":1},"v":{"a":2}']
+           '{"id":1}{"id":2}', '{"id":1} junk }', '{"id":1}}', '{"id":1},"x":{"a":2}', '{"a":1},"v":{"a":2}',
+           '{"id":1},"end":0} junk', '{"id":1},"endend":0} junk', '{"id":1},"end of text":0} junk']
     for text in ok:
         assert _one(spark, C.json_object("s").isNotNull(), text), text
     for text in bad:

@@ -92,3 +92,12 @@ def test_a_bucketed_scan_joins_its_summary_without_moving_rows_again(spark, data
         assert sum("message#" in c for c in _shuffled(scanned)) == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_photos_that_stay_are_read_out(spark, data, monkeypatch):
+    plans, write = {}, catalog.write_run
+    monkeypatch.setattr(catalog, "write_run", lambda s, df, job, name: plans.update({name: df}) or write(s, df, job, name))
+    catalog.catalog_edit_merge(spark, data)
+    assert "base64" not in _plan(plans["marked"]).lower()
+    assert "base64" in _plan(plans["catalog"]).lower()
+    assert not any(re.search(r"\bcontent#", c) for c in _shuffled(plans["marked"]))

@@ -60,6 +60,7 @@ CASES = {
     "repeat_subscriptions": (delivery.repeat_subscriptions, delivery_sql.REPEAT_SQL),
     "orphan_leaves": (delivery.orphan_leaves, delivery_sql.ORPHAN_SQL),
     "comment_topic_top_k": (delivery.comment_topic_top_k, delivery_sql.TOPIC_TOP_K_SQL),
+    "comment_delivery_audit": (delivery.comment_delivery_audit, delivery_sql.COMMENT_DELIVERY_AUDIT_SQL),
     "socket_session_spans": (delivery.socket_session_spans, delivery_sql.SOCKET_SPANS_SQL),
     "socket_broadcast_fan_out": (delivery.socket_broadcast_fan_out, delivery_sql.SOCKET_FAN_OUT_SQL),
     "topic_peak_concurrency": (delivery.topic_peak_concurrency, delivery_sql.TOPIC_PEAK_CONCURRENCY_SQL),
@@ -78,7 +79,7 @@ CASES = {
 # The jobs whose rules the odd tables (nulls, repeats, shuffled order) exercise most.
 ODD = ["kv_replay_current", "kv_snapshot_as_of", "append_overwrites", "late_change_rows", "kv_key_history",
        "catalog_seed_load", "catalog_import_kv", "catalog_edit_merge", "subscription_intervals", "comment_fan_out",
-       "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "socket_session_spans", "sms_reconcile", "chat_rejects",
+       "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "comment_delivery_audit", "socket_session_spans", "sms_reconcile", "chat_rejects",
        "media_export", "hot_key_share", "kv_upsert_puts", "append_collision_risk"]
 
 
