@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pressroom.llm.common import read_corpus, texts, whole_row, written
+from pressroom.plans.common import remove_run
 
 # One cut in 2**CUT_BITS bytes on average.  The hash sees the last GEAR_WINDOW bytes.
 CUT_BITS = 5
@@ -97,7 +98,11 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row ``id, digest, word, start, end`` per stretch with one of the anchors, from rows ``id, text, anchors``."""
+    """One row ``id, digest, place, size`` per stretch with one of the anchors, from rows ``id, text, anchors``.
+
+    ``place`` holds the number of its first word above that word's first byte,
+    both below 2**31 as no text is larger; ``size`` counts its bytes.
+    """
     for batch in batches:
         for i, (text, anchors) in enumerate(zip(texts(batch.column(1)), batch.column(2))):
             starts, ends, own = stretches(text)
@@ -106,8 +111,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = word[at:at + _ROWS_AT_ONCE]
                 start, end = starts[part], ends[part]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.full(len(part), i))), *map(pa.array, (_digests(text, start, end), part, start, end))],
-                    ["id", "digest", "word", "start", "end"])
+                    [batch.column(0).take(pa.array(np.full(len(part), i))),
+                     *map(pa.array, (_digests(text, start, end), part << 31 | start, end - start))], ["id", "digest", "place", "size"])
 
 
 def _elsewhere(found: DataFrame) -> DataFrame:
@@ -130,16 +135,19 @@ def _passages(docs: DataFrame, doc_id: str, text: str, later: bool = False) -> D
     anchors = written(rows.mapInArrow(_anchors, f"id {id_type}, digest long"), "repeated_passages", "anchors")
     wanted = _elsewhere(anchors).groupBy(F.col("id").alias("_id")).agg(F.collect_set("digest").alias("anchors"))
     compared = rows.join(wanted, F.col("id") == F.col("_id")).select("id", "text", "anchors").mapInArrow(
-        _compared, f"id {id_type}, digest long, word long, start long, end long")
-    found = _elsewhere(written(compared, "repeated_passages", "compared"))
+        _compared, f"id {id_type}, digest long, place long, size long")
+    compared = written(compared, "repeated_passages", "compared")
+    remove_run(anchors)
+    found = _elsewhere(compared)
     found = found.filter("first != id") if later else found
-    in_text = Window.partitionBy("id").orderBy("word")
-    begins = F.coalesce(F.lag("word").over(in_text) < F.col("word") - 1, F.lit(True)).cast("int")  # repeated rows have each word again
+    word, start = F.shiftright("place", 31), F.col("place").bitwiseAND((1 << 31) - 1)
+    in_text = Window.partitionBy("id").orderBy("place")
+    begins = F.coalesce(F.lag(word).over(in_text) < word - 1, F.lit(True)).cast("int")  # repeated rows have each word again
     so_far = in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(so_far))
     return runs.groupBy("id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("word") - F.min("word") + MIN_WORDS).alias("n_words"),
-        F.min_by("first", "word").alias("first"))
+        F.min(start).alias("start"), F.max(start + F.col("size")).alias("end"), (F.max(word) - F.min(word) + MIN_WORDS).alias("n_words"),
+        F.min_by("first", "place").alias("first"))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

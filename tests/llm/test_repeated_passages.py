@@ -1,4 +1,5 @@
 import random
+import re
 
 from pressroom.llm.repeated_passages import cuts, repeated_passages, without_repeats
 from tests.llm.corpus import frame, odd_texts, sentence
@@ -70,3 +71,26 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in found} > {50} and len({r.doc_id for r in found}) == 2
     assert repeated_passages(docs.filter("doc_id = 50")).count() == 0
     assert without_repeats(docs).count() == 13 and repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_against_every_fifty_words_of_every_document(spark):
+    rng = random.Random(19)
+    parts = [sentence(rng, rng.randint(5, 60)) for _ in range(25)]
+    texts = [rng.choice([" ", "\n", " \t"]).join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(60)]
+    where = {}
+    for i, text in enumerate(texts):
+        at = [m.span() for m in re.finditer(r"\S+", text)]
+        for w in range(len(at) - 49):
+            where.setdefault(text[at[w][0]:at[w + 49][1]], set()).add(i)
+    expected = set()
+    for i, text in enumerate(texts):
+        at, first = [m.span() for m in re.finditer(r"\S+", text)], None
+        for w in range(max(0, len(at) - 49) + 1):
+            repeated = w + 49 < len(at) and len(where[text[at[w][0]:at[w + 49][1]]]) > 1
+            if repeated and first is None:
+                first = w
+            if not repeated and first is not None:
+                expected.add((i, at[first][0], at[w + 48][1], w - first + 49, min(where[text[at[first][0]:at[first + 49][1]]])))
+                first = None
+    assert len(expected) > 30
+    assert {tuple(r) for r in repeated_passages(frame(spark, texts)).collect()} == expected
