@@ -14,7 +14,7 @@ consecutive numbering goes through ``ordered.number_rows``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import key_namespace
@@ -134,18 +134,28 @@ def replay_changes(store: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH,
     With ``keep_values`` false only keys (and counter values) are kept.
     Appends are numbered from ``counters`` (``ns, start_val``), by default those of the store.
     """
-    if "seq" not in store.columns:
-        store = store.withColumn("seq", F.lit(None).cast("long"))
     counters = store_counters(store) if counters is None else counters
-    if not keep_values:
-        # Only keys are wanted: values (user bodies can run to kilobytes) are
-        # neither read from the log nor shuffled; counters keep theirs.
-        is_counter = F.col("key").endswith(COUNTER_SUFFIX)
-        store = store.withColumn("value", F.when(is_counter, F.col("value")))
-        log = log.withColumn("value", F.lit(None).cast("string"))
-    events, truncations, _ = log_events(log, counters, width)
-    state = latest_state(store.select("key", "value", "seq"), events, truncations)
-    return state.filter(F.col("op") == "put").select("key", "value", "seq")
+    seq = F.col("seq") if "seq" in store.columns else F.lit(None).cast("long")
+    # Who wrote each key last is settled on narrow rows: of all values only those of counters take part.
+    counter = F.when(F.col("key").endswith(COUNTER_SUFFIX), F.col("value"))
+    narrow = store.select("key", counter.alias("value"), seq.alias("seq"))
+    events, truncations, _ = log_events(log.withColumn("value", F.lit(None).cast("string")), counters, width)
+    state = latest_state(narrow, events, truncations).filter(F.col("op") == "put").select("key", "value", "seq")
+    return fetch_values(state, store, log) if keep_values else state
+
+
+def fetch_values(state: DataFrame, store: DataFrame, log: DataFrame) -> DataFrame:
+    """``state`` (``key, value, seq``) with the values it lacks: of log row ``seq``, or of the store where ``seq`` is null."""
+    def source(seq: Column, key: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("="), seq.cast("string")), F.concat(F.lit("."), key))
+
+    nothing = F.lit(None).cast("string")
+    values = log.filter(F.col("op").isin("put", "append")).select(source(F.col("seq"), nothing).alias("_from"), F.col("value").alias("_value"))
+    values = values.unionByName(store.select(source(nothing, F.col("key")).alias("_from"), F.col("value").alias("_value")))
+    wanted = state.withColumn("_source", F.when(F.col("value").isNull(), source(F.col("seq"), F.col("key"))).otherwise(F.col("key")))
+    found = wanted.join(values, F.col("_source") == F.col("_from"), "left")
+    # Copies of a log row are removed among the winners, by the column they were joined on.
+    return found.dropDuplicates(["_source"]).select("key", F.coalesce("value", "_value").alias("value"), "seq")
 
 
 def upsert(table: DataFrame, rows: DataFrame, key: str = "key", order: str = "seq") -> DataFrame:

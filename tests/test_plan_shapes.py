@@ -101,3 +101,10 @@ def test_only_photos_that_stay_are_read_out(spark, data, monkeypatch):
     assert "base64" not in _plan(plans["marked"]).lower()
     assert "base64" in _plan(plans["catalog"]).lower()
     assert not any(re.search(r"\bcontent#", c) for c in _shuffled(plans["marked"]))
+
+
+def test_replay_settles_the_last_writes_without_their_values(spark, data):
+    plan = _plan(keyed.replay_changes(read_table(spark, data, "kv_store"), read_table(spark, data, "kv_changes")))
+    scans = re.findall(r"ReadSchema: (struct<.*seq.*>)", plan)
+    # One scan of the log reads values, for the join that fetches those of the winners.
+    assert len(scans) > 2 and sum("value" in s for s in scans) == 1
