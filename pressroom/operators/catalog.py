@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import base64_text, english_date, french_date, strict_date
-from pressroom.operators import entities, quality
+from pressroom.operators import entities, keyed, quality
 
 BOOK_FIELDS = ["id", "name", "publisher", "date_of_publication", "description", "photo"]
 # Largest accepted upload: 5 MB.
@@ -176,3 +176,26 @@ def merge_edits(catalog: DataFrame, edits: DataFrame, placeholder: str,
     """
     events, rejects = edit_events(catalog, edits, placeholder, upload)
     return resolve(aggregate_events(events), placeholder), rejects.dropDuplicates(["seq"])
+
+
+# The first id given where the store has no counter of books yet.
+FIRST_BOOK_ID = 100
+
+
+def create_books(forms: DataFrame, catalog: DataFrame, counters: DataFrame, placeholder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New books from create forms, each with the next book id: ``(created, rejects, counters)``.
+
+    ``forms``: a unique ``seq`` in which the forms are opened, ``name, publisher,
+    date_of_publication`` as typed and ``description``.  Opening a form uses
+    up an id, so a rejected one leaves a gap.  A book that already has the id is ``replaced`` but
+    leaves its photo, even a null one; others get the placeholder.
+    """
+    numbered, advanced = keyed.assign_keys_and_counters(
+        forms.withColumns({"ns": F.lit("book"), "value": F.lit(None).cast("string")}), counters, start=FIRST_BOOK_ID)
+    numbered = numbered.withColumn("id", F.col("number").cast("string"))
+    accepted, rejects = quality.validate_rows(numbered, quality.book_rules())
+    known = catalog.select(F.col("id").alias("_id"), F.col("photo").alias("_photo"))
+    created = accepted.join(known, F.col("id") == F.col("_id"), "left").select(
+        "id", "name", "publisher", strict_date("date_of_publication").alias("date_of_publication"), "description",
+        F.when(F.col("_id").isNull(), F.lit(placeholder)).otherwise(F.col("_photo")).alias("photo"), F.col("_id").isNotNull().alias("replaced"))
+    return created, rejects.select("id", *EDIT_FIELDS, "errors"), advanced

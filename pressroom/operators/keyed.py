@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import key_namespace
+from pressroom.operators.joins import join_on
 from pressroom.operators.ordered import DEFAULT_WIDTH, number_rows_with_totals
 
 COUNTER_SUFFIX = "_nextval"
@@ -164,10 +165,10 @@ def upsert(table: DataFrame, rows: DataFrame, key: str = "key", order: str = "se
     Untouched table rows keep a null ``order``.
     """
     cols = [c for c in table.columns if c not in (key, order)]
-    winners = (rows.groupBy(key)
-               .agg(F.max_by(F.struct(*cols, order), F.col(order)).alias("_w"))
-               .select(key, *[F.col(f"_w.{c}").alias(c) for c in cols], F.col(f"_w.{order}").alias(order)))
-    kept = (table.join(winners.select(key), key, "left_anti")
+    # The last write of each key is found first, so that only its columns are moved; rows that share both are copies.
+    last = rows.groupBy(key).agg(F.max(order).alias(order))
+    winners = join_on(rows.select(key, *cols, order), last, [key, order]).dropDuplicates([key, order])
+    kept = (table.join(last.select(key), key, "left_anti")
             .select(key, *cols, F.lit(None).cast("long").alias(order)))
     return kept.unionByName(winners)
 

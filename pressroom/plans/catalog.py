@@ -142,6 +142,22 @@ def catalog_edit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, catalog, "catalog_edit_merge", "catalog")
 
 
+def register_books(spark: SparkSession, data_dir: str, forms: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """Register new titles (see ``create_books``) in the stored catalog; returns the created books.
+
+    Writes the catalog with them, the advanced counter and the rejected forms.
+    """
+    stored = stored_catalog(spark, data_dir)
+    counters = keyed.store_counters(read_table(spark, data_dir, "kv_store"))
+    created, rejects, advanced = cat.create_books(forms, stored, counters, placeholder)
+    created = write_run(spark, created, "register_books", "created")
+    write_run(spark, rejects, "register_books", "rejects")
+    write_run(spark, advanced.select("ns", "next_val"), "register_books", "counters")
+    whole = stored.join(created.select("id"), "id", "left_anti").unionByName(created.drop("replaced"))
+    write_run(spark, whole, "register_books", "catalog")
+    return created
+
+
 def catalog_edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves the merge rejects, with every reason."""
     checked = cat.edit_errors(read_table(spark, data_dir, "book_edits"))

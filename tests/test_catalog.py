@@ -110,3 +110,16 @@ def test_sniffed_types(spark):
     got = {r["i"]: r["t"] for r in spark.createDataFrame(rows, "i int, content binary")
            .select("i", media.sniffed_type("content").alias("t")).collect()}
     assert got == {1: "image/png", 2: "image/jpeg", 3: "image/gif", 4: "image/gif", 5: None, 6: None}
+
+
+def test_new_books_take_the_next_ids(spark):
+    forms = spark.createDataFrame([(30, "Third title", "p", None, None), (10, "First title", "p", "2020-1-2", "d"), (20, "bad", "", None, None)],
+                                  "seq long, name string, publisher string, date_of_publication string, description string")
+    stored = spark.createDataFrame([("102", None), ("7", "x")], "id string, photo string")
+    none = spark.createDataFrame([], "ns string, start_val long")
+    for counters, first in ((none, 100), (spark.createDataFrame([("book", 5)], none.schema), 5)):
+        created, rejects, advanced = cat.create_books(forms, stored, counters, "NO_IMAGE")
+        assert {(r["id"], r["name"], r["photo"], r["replaced"]) for r in created.collect()} == {
+            (str(first), "First title", "NO_IMAGE", False), (str(first + 2), "Third title", None if first == 100 else "x", True)}
+        assert [(r["id"], r["errors"]) for r in rejects.collect()] == [(str(first + 1), ["name.size", "publisher.not_empty"])]
+        assert [(r["ns"], r["next_val"]) for r in advanced.collect()] == [("book", first + 3)]
