@@ -62,3 +62,27 @@ def settle(requests: DataFrame, answers: DataFrame) -> DataFrame:
     sent = F.col("status") == SENT
     return out.select("transaction_id", "status", F.when(sent, F.col("batch_id")).alias("batch_id"),
                       F.when(sent, F.get("message_ids", 0)).alias("sms_id"))
+
+
+def best_carriers(statuses: DataFrame, routes: DataFrame) -> DataFrame:
+    """``country, carrier``: the carrier with the lowest share of errors in each country, of equal ones the first by name."""
+    sent = statuses.join(routes.filter("country IS NOT NULL AND carrier IS NOT NULL"), "transaction_id")
+    share = F.avg(F.when(F.col("status") == ERROR, 1).otherwise(0))
+    shares = sent.groupBy("country", "carrier").agg(share.alias("share"))
+    return shares.groupBy("country").agg(F.min(F.struct("share", "carrier")).alias("_best")).select("country", "_best.carrier")
+
+
+def resend(outbox: DataFrame, settled: DataFrame, routes: DataFrame) -> DataFrame:
+    """The next outbox: messages that ended in ERROR and never got through to their number, each once.
+
+    The latest failed request of a message names its sender and, by its
+    route, its country, whose best carrier is proposed; without one it is null.
+    """
+    statuses = outbox.select("transaction_id").join(settled.select("transaction_id", "status"), "transaction_id")
+    tried = outbox.select("transaction_id", "target", "message").join(statuses, "transaction_id")
+    failed = tried.groupBy("target", "message").agg(
+        F.max(F.when(F.col("status") == ERROR, F.col("transaction_id"))).alias("transaction_id"),
+        F.count(F.when(F.col("status") == SENT, 1)).alias("_sent")).filter("_sent = 0 AND transaction_id IS NOT NULL")
+    again = outbox.join(failed.select("transaction_id"), "transaction_id").join(routes.select("transaction_id", "country"), "transaction_id", "left")
+    return again.join(best_carriers(statuses, routes), "country", "left").select(
+        "transaction_id", "target", "message", "sender", "validity_hours", "carrier")

@@ -46,6 +46,12 @@ def sms_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, settled(spark, data_dir), "sms_reconcile", "settled")
 
 
+def sms_resend_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next outbox, of messages that never got through, each with the carrier that fails least in its country (written)."""
+    again = ob.resend(prepared(spark, data_dir)[0], settled(spark, data_dir), read_table(spark, data_dir, "sms_routes"))
+    return write_run(spark, again, "sms_resend_outbox", "outbox")
+
+
 def sms_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC day of request and settled status."""
     days = _requests(spark, data_dir).select("transaction_id", utc_day("requested_at").alias("day"))

@@ -39,6 +39,17 @@ SELECT target, message, count(*) AS requests, min(transaction_id) AS first_id, m
        min(requested_at) AS first_at, max(requested_at) AS last_at
 FROM outbox GROUP BY target, message HAVING count(*) >= 2"""
 
+# Messages with an ERROR and no SENT, with the carrier of the lowest error share in the country of the last ERROR.
+RESEND_OUTBOX_SQL = f"""WITH {_OUTBOX},
+tried AS (SELECT o.*, s.status FROM outbox o JOIN reconciled s USING (transaction_id)),
+failed AS (SELECT max(transaction_id) FILTER (WHERE status = 'ERROR') AS transaction_id FROM tried GROUP BY target, message
+           HAVING count(*) FILTER (WHERE status = 'SENT') = 0 AND count(*) FILTER (WHERE status = 'ERROR') > 0),
+carriers AS (SELECT country, carrier FROM tried JOIN sms_routes USING (transaction_id)
+             WHERE country IS NOT NULL AND carrier IS NOT NULL GROUP BY country, carrier
+             QUALIFY row_number() OVER (PARTITION BY country ORDER BY count(*) FILTER (WHERE status = 'ERROR') / count(*), carrier) = 1)
+SELECT t.transaction_id, t.target, t.message, t.sender, t.validity_hours, c.carrier
+FROM failed f JOIN tried t USING (transaction_id) LEFT JOIN sms_routes r USING (transaction_id) LEFT JOIN carriers c ON c.country = r.country"""
+
 _CHAT = """frames AS (SELECT * FROM chat_inbox QUALIFY row_number() OVER (PARTITION BY msg_seq) = 1),
 typed AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj FROM frames),
 checked AS (SELECT *, CASE WHEN is_obj THEN json_type(body, '$.id') END AS id_type,

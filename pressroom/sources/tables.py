@@ -53,6 +53,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "sms_answers": _schema(("transaction_id", _L), ("batch_id", _S),
                            ("message_ids", T.ArrayType(_S)), ("error_kind", _S),
                            ("answered_at", _TS)),
+    # how each request is to be sent, known beforehand
+    "sms_routes": _schema(("transaction_id", _L), ("country", _S), ("carrier", _S),
+                          ("earlier_tries", _L)),
 }
 
 

@@ -67,6 +67,7 @@ CASES = {
     "sms_outbox_prepare": (outbox.sms_outbox_prepare, outbox_sql.OUTBOX_SQL),
     "sms_outbox_rejects": (outbox.sms_outbox_rejects, outbox_sql.OUTBOX_REJECTS_SQL),
     "sms_reconcile": (outbox.sms_reconcile, outbox_sql.RECONCILE_SQL),
+    "sms_resend_outbox": (outbox.sms_resend_outbox, outbox_sql.RESEND_OUTBOX_SQL),
     "sms_status_daily": (outbox.sms_status_daily, outbox_sql.STATUS_DAILY_SQL),
     "sms_unanswered": (outbox.sms_unanswered, outbox_sql.UNANSWERED_SQL),
     "sms_orphan_answers": (outbox.sms_orphan_answers, outbox_sql.ORPHAN_ANSWERS_SQL),
@@ -79,7 +80,7 @@ CASES = {
 # The jobs whose rules the odd tables (nulls, repeats, shuffled order) exercise most.
 ODD = ["kv_replay_current", "kv_snapshot_as_of", "append_overwrites", "late_change_rows", "kv_key_history",
        "catalog_seed_load", "catalog_import_kv", "catalog_edit_merge", "subscription_intervals", "comment_fan_out",
-       "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "comment_delivery_audit", "socket_session_spans", "sms_reconcile", "chat_rejects",
+       "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "comment_delivery_audit", "socket_session_spans", "sms_reconcile", "sms_resend_outbox", "chat_rejects",
        "media_export", "hot_key_share", "kv_upsert_puts", "append_collision_risk"]
 
 
