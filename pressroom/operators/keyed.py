@@ -152,7 +152,10 @@ def fetch_values(state: DataFrame, store: DataFrame, log: DataFrame) -> DataFram
 
     nothing = F.lit(None).cast("string")
     values = log.filter(F.col("op").isin("put", "append")).select(source(F.col("seq"), nothing).alias("_from"), F.col("value").alias("_value"))
-    values = values.unionByName(store.select(source(nothing, F.col("key")).alias("_from"), F.col("value").alias("_value")))
+    # Rows of an earlier replay are known by their own seq; it may be that of a counter too, which keeps its value.
+    stored_seq = F.col("seq") if "seq" in store.columns else F.lit(None).cast("long")
+    values = values.unionByName(store.filter(~F.col("key").endswith(COUNTER_SUFFIX)).select(
+        source(stored_seq, F.col("key")).alias("_from"), F.col("value").alias("_value")))
     wanted = state.withColumn("_source", F.when(F.col("value").isNull(), source(F.col("seq"), F.col("key"))).otherwise(F.col("key")))
     found = wanted.join(values, F.col("_source") == F.col("_from"), "left")
     # Copies of a log row are removed among the winners, by the column they were joined on.

@@ -119,3 +119,12 @@ def test_catalog_store_operations(spark):
 def test_scan_does_not_match_counters_or_other_collections(spark):
     kv = spark.createDataFrame([("user-0", "a"), ("user_nextval", "1"), ("record-0", "r"), ("user-0123", "z")], KV)
     assert {r["key"] for r in keyed.scan_namespace(kv, "user").collect()} == {"user-0", "user-0123"}
+
+
+def test_a_replayed_table_can_be_continued(spark):
+    store = spark.createDataFrame([("user_nextval", "3"), ("user-1", "s"), ("book-1", None)], KV)
+    rows = [(1, "user", None, "append", "a"), (2, "user", "user-1", "put", "b"), (3, "record", None, "append", "c"), (4, "user", None, "append", "d"),
+            (5, "user", "user-3", "delete", None), (6, "record", None, "append", "e"), (7, "user", None, "append", "f")]
+    first, second = (spark.createDataFrame(part, LOG) for part in (rows[:4], rows[4:]))
+    in_steps = keyed.replay_changes(keyed.replay_changes(store, first), second)
+    assert sorted(map(tuple, in_steps.collect())) == sorted(map(tuple, keyed.replay_changes(store, first.unionByName(second)).collect()))
