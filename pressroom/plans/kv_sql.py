@@ -195,6 +195,6 @@ FROM ctr c LEFT JOIN num n ON n.ns = c.ns AND n.number >= c.next_val GROUP BY c.
 
 # Keys that differ between the stored image and the current table, as puts and deletes.
 PUSH_DELTA_SQL = f"""
-SELECT coalesce(n.key, o.key) AS key, CASE WHEN n.key IS NULL THEN 'delete' ELSE 'put' END AS op, n.value AS value
-FROM ({CURRENT_TABLE_SQL}) n FULL JOIN kv_store o ON n.key = o.key
-WHERE n.key IS NULL OR o.key IS NULL OR n.value IS DISTINCT FROM o.value"""
+SELECT coalesce(n.key, o.key) AS key, CASE WHEN n.has THEN 'put' ELSE 'delete' END AS op, n.value AS value
+FROM (SELECT *, true AS has FROM ({CURRENT_TABLE_SQL})) n FULL JOIN (SELECT *, true AS had FROM kv_store) o ON n.key = o.key
+WHERE n.has IS NULL OR o.had IS NULL OR n.value IS DISTINCT FROM o.value"""

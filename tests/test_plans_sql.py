@@ -78,7 +78,7 @@ CASES = {
 }
 
 # The jobs whose rules the odd tables (nulls, repeats, shuffled order) exercise most.
-ODD = ["kv_replay_current", "kv_snapshot_as_of", "append_overwrites", "late_change_rows", "kv_key_history",
+ODD = ["kv_replay_current", "kv_push_delta", "kv_snapshot_as_of", "append_overwrites", "late_change_rows", "kv_key_history",
        "catalog_seed_load", "catalog_import_kv", "catalog_edit_merge", "subscription_intervals", "comment_fan_out",
        "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "comment_delivery_audit", "socket_session_spans", "sms_reconcile", "sms_resend_outbox", "chat_rejects",
        "media_export", "hot_key_share", "kv_upsert_puts", "append_collision_risk"]
