@@ -46,6 +46,20 @@ def written(df: DataFrame, job: str, name: str) -> DataFrame:
     return write_run(df.sparkSession, df, job, name)
 
 
+def sample_by_hash(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """At most ``limit`` of ``rows``: those with the least hash of ``keys``, in that order.
+
+    The rows are counted first.  Only those below a hash that slightly more than
+    ``limit`` rows are expected to pass are sorted, so what one task receives does not grow with the table.
+    """
+    total = rows.count()
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    expected = 1.05 * limit + 200
+    if total > expected:
+        hashed = hashed.filter(F.col("_hash") < F.lit(int(2.0 ** 64 * expected / total) - (1 << 63)))
+    return hashed.orderBy("_hash", *keys).limit(limit).drop("_hash")
+
+
 def texts(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text of a column, one at a time; a null is an empty text."""
     for value in column.cast(pa.large_binary()):

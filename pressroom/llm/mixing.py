@@ -78,14 +78,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     rates = written(rates.select(F.col("source").alias("_source"), draws.alias("_draws"),
                                  _cumulative(F.col("rate") / draws).alias("_table")), "mixing", "rates")
     rows = docs.select(whole_row(docs).alias("_row"), F.col(source).alias("_of"),
-                       F.xxhash64(F.col(doc_id), F.col(text)).alias("_key"))
+                       F.xxhash64(F.col(doc_id), F.col(text)).alias("_key"),
+                       F.monotonically_increasing_id().alias("_at"))  # splits masses of equal rows
     # The planner broadcasts the rates while they are small and else splits hot sources at run time.
     rows = rows.join(rates, F.col("_of").eqNullSafe(F.col("_source")), "inner")
     count = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, i: n + F.size(
         F.filter("_table", lambda below: below <= _uniform(seed, F.col("_key"), i))))
     copies = rows.withColumn("_count", count).filter("_count > 0").select(
-        "_row", "_key", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
-    shuffled = copies.orderBy(F.xxhash64(F.lit(seed + 1), "_key", "_copy"))
+        "_row", "_key", "_at", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
+    shuffled = copies.orderBy(F.xxhash64(F.lit(seed + 1), "_key", "_copy"), "_at")
     return unfold(shuffled, "_row", copy=F.col("_copy"))
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm.common import read_corpus, texts, written
+from pressroom.llm.common import read_corpus, sample_by_hash, texts, written
 
 ROWS = 1 << 13
 WIDTH = 32
@@ -175,7 +175,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, doc_id:
     features = written(pooled(rows, word_vectors(rows)), "quality_model", "features")
     known = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("label")).dropna().groupBy("_id").agg(F.min("label").alias("label"))
     taught = features.filter("NOT held_out").join(known, F.col("doc_id") == F.col("_id"))
-    taught = taught.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select("features", "label").toArrow()
+    taught = sample_by_hash(taught.select("doc_id", "features", "label"), MAX_LABELLED, "doc_id").select("features", "label").toArrow()
     x = np.array(taught["features"].to_pylist(), dtype=np.float64).reshape(-1, 2 * WIDTH)
     network = docs.sparkSession.sparkContext.broadcast(Network(x, taught["label"].to_numpy()))
 

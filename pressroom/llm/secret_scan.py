@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm.common import WORD_BREAK, read_corpus, written
+from pressroom.llm.common import WORD_BREAK, read_corpus, sample_by_hash, written
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
 # Key formats of well-known services, and names under which credentials are assigned.
@@ -139,11 +139,13 @@ def judged(found: DataFrame, labelled: DataFrame) -> DataFrame:
     among the labels, and one where there are none: no finding is dropped
     without a reason.
     """
-    known = labelled.filter("label IS NOT NULL").select(*FEATURES, "label")
+    # Ids and places, where there are any, tell findings apart that look alike.
+    keys = [*FEATURES, *[c for c in ("doc_id", "word_no") if c in labelled.columns]]
+    known = labelled.filter("label IS NOT NULL").select(*keys, "label")
     kinds = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(kinds) < 2:
         return found.withColumn("probability", F.lit(next(iter(kinds), 1.0)))
-    known = known.orderBy(F.xxhash64(*FEATURES)).limit(MAX_LABELLED)
+    known = sample_by_hash(known, MAX_LABELLED, *keys)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED,
                                     probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")

@@ -57,7 +57,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         if ids:
             yield segment()
 
-    ordered = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("at"))
+    order = ["id", "at"]  # the second splits masses of rows with one id
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
     segments = ordered.mapInArrow(run, f"doc_ids array<{id_type}>, lengths array<long>, packed binary")
     return written(segments.select(F.monotonically_increasing_id().alias("at"), "*"), "token_store", "segments")
 

@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from pressroom.llm.mixing import mix_sources
 from tests.llm.corpus import frame, odd_texts
 
@@ -38,3 +40,15 @@ def test_same_result_again_and_odd_rows(spark):
     assert sorted(map(str, one)) == sorted(map(str, two)) and one
     assert mix_sources(frame(spark, [])).count() == 0
     assert mix_sources(frame(spark, [None, ""])).count() >= 0
+
+
+def test_equal_rows_are_split(spark):
+    docs = spark.range(40_000, numPartitions=8).selectExpr("7L as doc_id", "'same' as text", "'a' as source")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join partitions this small again
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        sizes = mix_sources(docs, {"a": 1.0}, epochs=3.0).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 0.5 * sum(r["count"] for r in sizes)
