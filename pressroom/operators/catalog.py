@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.columns import base64_text, english_date, french_date, strict_date
+from pressroom.functions.columns import base64_text, english_date, french_date, strict_base64_decode, strict_date
 from pressroom.operators import entities, keyed, quality
 
 BOOK_FIELDS = ["id", "name", "publisher", "date_of_publication", "description", "photo"]
@@ -59,14 +59,29 @@ def catalog_to_kv(catalog: DataFrame) -> DataFrame:
     return entities.export_entities(catalog, "book-", "id", BOOK_JSON_FIELDS)
 
 
-def kv_to_catalog(kv: DataFrame) -> DataFrame:
+def kv_to_catalog(kv: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``book-`` entries of a store -> ``key, ok`` and the typed fields.
 
     ``ok`` is false when the value is not one complete JSON object or its
     ``dateOfPublication`` is present, not null and not a ``yyyy-MM-dd``
-    date; then every typed column is null.
+    date; then every typed column is null.  Columns to ``keep`` follow the key.
     """
-    return entities.import_entities(kv, "book-", BOOK_JSON_FIELDS, BOOK_TYPES)
+    return entities.import_entities(kv, "book-", BOOK_JSON_FIELDS, BOOK_TYPES, keep)
+
+
+def entry_faults(kv: DataFrame) -> DataFrame:
+    """``key, fault, seq`` for each form rule that a stored book or record breaks; ``kv`` has ``key, value, seq``.
+
+    The forms check what they save, but keys can be written directly too.  A
+    book that cannot be read has no other fault; users, counters and other keys have no rules.
+    """
+    records = quality.check(keyed.scan_namespace(kv, "record"), quality.record_rules("value"))
+    books, readable = kv_to_catalog(kv, keep=("seq",)), F.col("ok")
+    rules = [("id.mismatch", ~F.col("id").eqNullSafe(F.expr("substring(key, 6)"))), *quality.title_rules(),
+             ("photo.unreadable", F.col("photo").isNotNull() & strict_base64_decode("photo").isNull())]
+    books = quality.check(books, [("json.unreadable", ~readable), *[(name, readable & broken) for name, broken in rules]])
+    faults = [rows.select("key", F.explode("errors").alias("fault"), "seq") for rows in (records, books)]
+    return faults[0].unionByName(faults[1])
 
 
 def catalog_report(books: DataFrame, view: str = "list", locale: str = "en") -> DataFrame:
@@ -100,7 +115,7 @@ EDIT_FIELDS = ["name", "publisher", "date_of_publication", "description"]
 
 
 def edit_events(catalog: DataFrame, edits: DataFrame, placeholder: str,
-                upload: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                upload: Column | None = None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Catalog rows and form posts as events ``id, kind, _ord, seq, fields, _decided``.
 
     Returns ``(events, rejects)``; rejected saves are not events.  Catalog
@@ -108,6 +123,7 @@ def edit_events(catalog: DataFrame, edits: DataFrame, placeholder: str,
     (the stored photo for a catalog row, the upload or the placeholder for a
     save with a usable upload) and null when the event keeps the photo.
     ``upload`` is what to keep of an uploaded photo, its Base64 text by default.
+    Columns of the posts to ``keep`` are null in catalog rows.
     """
     checked = edit_errors(edits)
     rejects = checked.filter(F.size("errors") > 0).select("seq", "book_id", "errors")
@@ -117,13 +133,13 @@ def edit_events(catalog: DataFrame, edits: DataFrame, placeholder: str,
     saves = accepted.select(
         F.col("book_id").alias("id"), F.lit("save").alias("kind"), F.col("seq").alias("_ord"), "seq",
         "name", "publisher", strict_date("date_of_publication").alias("date_of_publication"),
-        "description", F.when(usable_upload(), F.struct(decided.alias("photo"))).alias("_decided"))
+        "description", F.when(usable_upload(), F.struct(decided.alias("photo"))).alias("_decided"), *keep)
     deletes = edits.filter(F.col("action") == "delete").select(
-        F.col("book_id").alias("id"), F.lit("delete").alias("kind"), F.col("seq").alias("_ord"), "seq")
+        F.col("book_id").alias("id"), F.lit("delete").alias("kind"), F.col("seq").alias("_ord"), "seq", *keep)
     base_seq = F.col("last_seq") if "last_seq" in catalog.columns else F.lit(None).cast("long")
     base = catalog.select("id", F.lit("base").alias("kind"), F.lit(_LONG_MIN).alias("_ord"),
                           base_seq.alias("seq"), *EDIT_FIELDS, F.struct(F.col("photo")).alias("_decided"))
-    return base.unionByName(saves).unionByName(deletes, allowMissingColumns=True), rejects
+    return base.unionByName(saves, allowMissingColumns=True).unionByName(deletes, allowMissingColumns=True), rejects
 
 
 def aggregate_events(events: DataFrame) -> DataFrame:

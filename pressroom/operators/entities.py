@@ -40,8 +40,8 @@ def _typed(v: Column, json_name: str, kind: str) -> tuple[Column, Column]:
 
 
 def import_entities(kv: DataFrame, prefix: str, fields: dict[str, str],
-                    types: dict[str, str] | None = None) -> DataFrame:
-    """Entries under ``prefix`` -> ``key, ok`` and one typed column per field.
+                    types: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Entries under ``prefix`` -> ``key``, the columns to ``keep``, ``ok`` and one typed column per field.
 
     ``types`` gives a column's type ('date' or a Spark type name; default
     string).  When ``ok`` is false every typed column is null.
@@ -57,4 +57,4 @@ def import_entities(kv: DataFrame, prefix: str, fields: dict[str, str],
 
     # A generator of one row: a filter on its columns stays behind it, so the text is parsed once.
     rows = kv.filter(F.col("key").startswith(prefix))
-    return rows.select("key", F.inline(F.array(let(json_object("value"), typed))))
+    return rows.select("key", *keep, F.inline(F.array(let(json_object("value"), typed))))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.columns import key_namespace
 from pressroom.operators.joins import join_on
-from pressroom.operators.ordered import DEFAULT_WIDTH, number_rows_with_totals
+from pressroom.operators.ordered import DEFAULT_WIDTH, number_rows_with_totals, running_max_before
 
 COUNTER_SUFFIX = "_nextval"
 LONG_MIN = -(1 << 63)
@@ -162,6 +162,35 @@ def fetch_values(state: DataFrame, store: DataFrame, log: DataFrame) -> DataFram
     return found.dropDuplicates(["_source"]).select("key", F.coalesce("value", "_value").alias("value"), "seq")
 
 
+def truncated_entries(store: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Entries that a truncate removed and nothing has written since: ``key, value, value_seq, truncate_seq``.
+
+    A key's last write is followed by the first truncate of its collection
+    after it; the entry was lost to that truncate unless a delete named the
+    key in between.  ``value_seq`` is null for entries of the store.
+    """
+    events, _, _ = log_events(log.withColumn("value", F.lit(None).cast("string")), store_counters(store), width)
+    stored = store.select("key", F.lit(None).cast("long").alias("seq"))
+    last = (stored.unionByName(events.filter(F.col("op") == "put").select("key", "seq"))
+            .groupBy("key").agg(F.max("seq").alias("seq")).withColumn("ns", key_namespace("key")))
+    truncates = log.filter(F.col("op") == "truncate").select("ns", "seq").distinct()
+    first = truncates.groupBy("ns").agg(F.min("seq").alias("truncate_seq"))
+    untouched = last.filter(F.col("seq").isNull()).join(first, "ns")
+    # Read backwards, the next truncate is the last one before: the greatest of the negated positions.
+    back = (last.filter(F.col("seq").isNotNull() & F.col("ns").isNotNull()).select("key", "seq", "ns", F.lit(None).cast("long").alias("_t"))
+            .unionByName(truncates.select(F.lit(None).cast("string").alias("key"), "seq", "ns", (-F.col("seq")).alias("_t")))
+            .withColumn("_back", -F.col("seq")))
+    written = running_max_before(back, ["ns"], "_back", "_t", "_next", width).filter("key IS NOT NULL AND _next IS NOT NULL")
+    wiped = untouched.select("key", "seq", "truncate_seq").unionByName(
+        written.select("key", "seq", (-F.col("_next")).alias("truncate_seq")))
+    deletes = log.filter((F.col("op") == "delete") & F.col("key").isNotNull()).select("key", F.col("seq").alias("_d"))
+    after_write = F.col("seq").isNull() | (F.col("_d") > F.col("seq"))
+    deleted = deletes.join(wiped, "key").filter(after_write & (F.col("_d") < F.col("truncate_seq"))).select("key").distinct()
+    lost = wiped.join(deleted, "key", "left_anti")
+    values = fetch_values(lost.select("key", F.lit(None).cast("string").alias("value"), "seq"), store.select("key", "value"), log)
+    return values.join(lost.select("key", "truncate_seq"), "key").select("key", "value", F.col("seq").alias("value_seq"), "truncate_seq")
+
+
 def upsert(table: DataFrame, rows: DataFrame, key: str = "key", order: str = "seq") -> DataFrame:
     """Insert or replace whole rows, the greatest ``order`` winning per key.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.columns import fold_accents
+from pressroom.functions.columns import fold_accents, utc_day, utf16_length
 
 # Statuses of a settled request.
 SENT, ERROR, LOCAL_ERROR = "SENT", "ERROR", "LOCAL_ERROR"
@@ -64,6 +64,36 @@ def settle(requests: DataFrame, answers: DataFrame) -> DataFrame:
                       F.when(sent, F.get("message_ids", 0)).alias("sms_id"))
 
 
+# The GSM 03.38 default alphabet in its own order (without the escape), then its extension table.
+GSM_ALPHABET = ("@£$¥èéùìòÇ\nØø\rÅåΔ_ΦΓΛΩΠΨΣΘΞÆæßÉ !\"#¤%&'()*+,-./0123456789:;<=>?"
+                "¡ABCDEFGHIJKLMNOPQRSTUVWXYZÄÖÑÜ§¿abcdefghijklmnopqrstuvwxyzäöñüà")
+GSM_EXTENSION = "\f^{}\\[~]|€"
+
+
+def message_parts(message: F.Column) -> tuple[F.Column, F.Column]:
+    """``(plain, parts)``: whether the GSM alphabet holds the message, and how many parts it is sent in.
+
+    A plain message has 160 places, or 153 in each of several parts, and
+    characters of the extension take two.  Others have 70 or 67 UTF-16 units.
+    """
+    plain = F.translate(message, GSM_ALPHABET + GSM_EXTENSION, "") == ""
+    size = F.when(plain, 2 * F.length(message) - F.length(F.translate(message, GSM_EXTENSION, ""))).otherwise(utf16_length(message))
+    single, joined = F.when(plain, 160).otherwise(70), F.when(plain, 153).otherwise(67)
+    return plain, F.when(size <= single, 1).otherwise(F.ceil(size / joined)).cast("long")
+
+
+def billed_parts(outbox: DataFrame, settled: DataFrame, routes: DataFrame) -> DataFrame:
+    """Messages sent and the parts billed for them per UTC month, country and carrier; null without a route."""
+    sent = outbox.join(settled.filter(F.col("status") == SENT).select("transaction_id"), "transaction_id")
+    plain, parts = message_parts(F.col("message"))
+    sized = sent.select("transaction_id", F.trunc(utc_day("requested_at"), "month").alias("month"), plain.alias("_plain"), parts.alias("_parts"))
+    routed = sized.join(routes.select("transaction_id", "country", "carrier"), "transaction_id", "left")
+    other = ~F.col("_plain")
+    return routed.groupBy("month", "country", "carrier").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("_parts").alias("parts"), F.count(F.when(other, 1)).alias("unicode_messages"),
+        F.coalesce(F.sum(F.when(other, F.col("_parts"))), F.lit(0)).cast("long").alias("unicode_parts"))
+
+
 def best_carriers(statuses: DataFrame, routes: DataFrame) -> DataFrame:
     """``country, carrier``: the carrier with the lowest share of errors in each country, of equal ones the first by name."""
     sent = statuses.join(routes.filter("country IS NOT NULL AND carrier IS NOT NULL"), "transaction_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.columns import base64_text, english_date, french_date, utc_day
 from pressroom.operators import catalog as cat
-from pressroom.operators import keyed, media, rollforward, snapshots
+from pressroom.operators import keyed, media, rollforward, search, snapshots
 from pressroom.plans.common import write_run
 from pressroom.session import new_run_dir
 from pressroom.sources import read_table
@@ -38,18 +38,26 @@ def merged_catalog(spark: SparkSession, data_dir: str, placeholder: str = PLACEH
     that loses is encoded, sorted or shuffled.
     """
     stored, edits = stored_catalog(spark, data_dir), read_table(spark, data_dir, "book_edits")
-    marked = stored.withColumn("photo", F.when(F.col("photo").isNotNull(), "stored"))
-    books, rejects = cat.merge_edits(marked, edits, "placeholder", F.col("seq").cast("string"))
+    books, rejects = cat.merge_edits(_marked(stored), edits, "placeholder", F.col("seq").cast("string"))
     books = write_run(spark, books, "catalog_edit_merge", "marked")
-    mark, fields = F.col("photo"), ["id", *cat.EDIT_FIELDS]
-    plain = books.filter(mark.isNull() | (mark == "placeholder")).withColumn("photo", F.when(mark.isNotNull(), placeholder))
-    kept = books.filter(mark == "stored").drop("photo").join(stored.select("id", "photo"), "id")
+    return _with_photos(books, stored, edits, placeholder, "id"), rejects
+
+
+def _marked(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("photo", F.when(F.col("photo").isNotNull(), "stored"))
+
+
+def _with_photos(rows: DataFrame, stored: DataFrame, edits: DataFrame, placeholder: str, key: str) -> DataFrame:
+    """``rows`` with the photos that their marks stand for; ``key`` tells rows with an uploaded photo apart."""
+    mark = F.col("photo")
+    plain = rows.filter(mark.isNull() | (mark == "placeholder")).withColumn("photo", F.when(mark.isNotNull(), placeholder))
+    kept = rows.filter(mark == "stored").drop("photo").join(stored.select("id", "photo"), "id")
     posts = edits.filter(cat.usable_upload()).select(F.col("seq").cast("string").alias("photo"), "content")
     # Only uploads that made it into the catalog are left when copies are removed.
-    sent = keyed.dedupe(books.filter(~mark.isin("stored", "placeholder")).join(posts, "photo"), "id")
+    sent = keyed.dedupe(rows.filter(~mark.isin("stored", "placeholder")).join(posts, "photo"), key)
     sent = sent.withColumn("photo", base64_text("content"))
-    parts = [part.select(*fields, "photo", "last_seq") for part in (plain, kept, sent)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]), rejects
+    parts = [part.select(*rows.columns) for part in (plain, kept, sent)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def catalog_without_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +150,26 @@ def catalog_edit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, catalog, "catalog_edit_merge", "catalog")
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version each book went through, with the span of posts in which it held (written).
+
+    Rows with null ``to_seq`` are the current catalog.  Photos are marks until the spans are known, as in the merge.
+    """
+    stored, edits = stored_catalog(spark, data_dir), read_table(spark, data_dir, "book_edits")
+    events = cat.edit_events(_marked(stored), edits, "placeholder", F.col("seq").cast("string"), ("submitted_at",))[0]
+    versions = rollforward.event_versions(events.dropDuplicates(["id", "_ord"]), "placeholder", "submitted_at")
+    spans = versions.select("id", F.col("last_seq").alias("from_seq"), F.col("end_seq").alias("to_seq"), F.col("start_submitted_at").alias("from_at"),
+                            F.col("end_submitted_at").alias("to_at"), *cat.BOOK_FIELDS[1:])
+    spans = write_run(spark, spans, "catalog_history", "marked")
+    return write_run(spark, _with_photos(spans, stored, edits, PLACEHOLDER, "from_seq"), "catalog_history", "versions")
+
+
+def catalog_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word index over names and descriptions of the current catalog (written)."""
+    index = search.word_index(catalog_without_images(spark, data_dir), "id", ["name", "description"])
+    return write_run(spark, index, "catalog_search_index", "index")
+
+
 def register_books(spark: SparkSession, data_dir: str, forms: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Register new titles (see ``create_books``) in the stored catalog; returns the created books.
 

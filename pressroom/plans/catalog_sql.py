@@ -1,5 +1,7 @@
 """SQL of the expected result (DuckDB dialect) for the catalog jobs, used by the tests."""
 
+from pressroom.plans.kv_sql import CURRENT_TABLE_WITH
+
 _SEED = r"""seed_lines AS (
   SELECT line_id, file_name, line_no, line,
          string_split(regexp_replace(line, '~+$', ''), '~') AS f FROM catalog_lines WHERE line_no <> 1),
@@ -221,3 +223,30 @@ s AS (SELECT seq, book_id, content_type AS declared_type,
                        THEN 'image/gif' END AS sniffed_type
       FROM e WHERE content IS NOT NULL AND octet_length(content) > 0)
 SELECT * FROM s WHERE declared_type IS DISTINCT FROM sniffed_type"""
+
+# Form rules that current books and records break.
+STORE_HEALTH_SQL = f"""{CURRENT_TABLE_WITH},
+{_IMPORT.replace("FROM kv_store", "FROM cur")},
+checked AS (SELECT s.*, cur.seq, {_DECODE} AS photo_status FROM store_books s JOIN cur USING (key)),
+faults AS (
+  SELECT key, seq, CASE WHEN NOT ok THEN ['json.unreadable'] ELSE [
+    CASE WHEN id IS DISTINCT FROM substr(key, 6) THEN 'id.mismatch' END,
+    CASE WHEN name IS NULL OR name = '' THEN 'name.not_empty' END,
+    CASE WHEN name IS NOT NULL AND NOT (length(name) + length(regexp_replace(name, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))
+         BETWEEN 5 AND 100 THEN 'name.size' END,
+    CASE WHEN publisher IS NULL OR publisher = '' THEN 'publisher.not_empty' END,
+    CASE WHEN photo_status = 'bad_base64' THEN 'photo.unreadable' END] END AS found FROM checked
+  UNION ALL
+  SELECT key, seq, ['data.not_empty'] FROM cur WHERE starts_with(key, 'record-') AND (value IS NULL OR value = ''))
+SELECT key, fault, seq FROM (SELECT key, unnest(found) AS fault, seq FROM faults) WHERE fault IS NOT NULL"""
+
+# Every version of each book; its photo is that of the last event that decided one in the book's current life.
+HISTORY_SQL = f"""WITH {_MERGE_EVENTS},
+h AS (SELECT *, lead(seq) OVER w AS to_seq, max(CASE WHEN kind = 'delete' THEN ord END) OVER w AS last_delete,
+             max(CASE WHEN decides THEN ord END) OVER w AS photo_ord
+      FROM ev WINDOW w AS (PARTITION BY id ORDER BY ord))
+SELECT h.id, h.seq AS from_seq, h.to_seq, f.submitted_at AS from_at, t.submitted_at AS to_at, h.name, h.publisher,
+       h.date_of_publication, h.description,
+       CASE WHEN photo_ord IS NOT NULL AND (last_delete IS NULL OR photo_ord > last_delete) THEN p.photo ELSE 'NO_IMAGE' END AS photo
+FROM h LEFT JOIN ev p ON p.id = h.id AND p.ord = h.photo_ord
+LEFT JOIN edits f ON f.seq = h.seq LEFT JOIN edits t ON t.seq = h.to_seq WHERE h.kind <> 'delete'"""

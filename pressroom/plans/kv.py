@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.columns import json_object, key_namespace, utc_day
-from pressroom.operators import keyed, quality, rollforward, snapshots
+from pressroom.operators import catalog, keyed, profiles, quality, rollforward, snapshots
 from pressroom.operators.ordered import number_rows, previous_in_group, running_max_before
 from pressroom.plans.common import (
     NAMESPACES, current_version_path, publish_version, write_run,
@@ -44,6 +44,30 @@ def kv_replay_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, current_table(spark, data_dir), "kv_replay_current", "current")
 
 
+def kv_truncate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that a delete-all wiped and nobody has written since, with the value they held.
+
+    Also writes the restored store: the current table with these entries put back.  Later changes and counters stay.
+    """
+    log = read_table(spark, data_dir, "kv_changes")
+    lost = write_run(spark, keyed.truncated_entries(_store(spark, data_dir), log), "kv_truncate_recovery", "recovered")
+    back = lost.select("key", "value", F.col("value_seq").alias("seq"))
+    write_run(spark, current_table(spark, data_dir).unionByName(back), "kv_truncate_recovery", "store")
+    return lost
+
+
+def store_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults of the current books and records under the form rules that direct writes bypass."""
+    return catalog.entry_faults(current_table(spark, data_dir))
+
+
+def user_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types of the current users' JSON bodies, to plan a typed user table."""
+    users = keyed.scan_namespace(current_table(spark, data_dir), "user")
+    fields = write_run(spark, users.select(profiles.body_fields("value").alias("fields")), "user_field_profile", "fields")
+    return profiles.field_profile(fields)
+
+
 def kv_push_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The puts and deletes that bring the live store from its image to the current table.
 

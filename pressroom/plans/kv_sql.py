@@ -39,7 +39,8 @@ cur AS (
 
 
 # The current key/value table after replaying the whole log.
-CURRENT_TABLE_SQL = _current() + "\nSELECT key, value, seq FROM cur"
+CURRENT_TABLE_WITH = _current()
+CURRENT_TABLE_SQL = CURRENT_TABLE_WITH + "\nSELECT key, value, seq FROM cur"
 
 # The table just after the median distinct seq of the log.
 SNAPSHOT_AS_OF_MEDIAN_SQL = _current(
@@ -198,3 +199,13 @@ PUSH_DELTA_SQL = f"""
 SELECT coalesce(n.key, o.key) AS key, CASE WHEN n.has THEN 'put' ELSE 'delete' END AS op, n.value AS value
 FROM (SELECT *, true AS has FROM ({CURRENT_TABLE_SQL})) n FULL JOIN (SELECT *, true AS had FROM kv_store) o ON n.key = o.key
 WHERE n.has IS NULL OR o.had IS NULL OR n.value IS DISTINCT FROM o.value"""
+
+# Entries whose last write was followed by a truncate of their collection before any delete of the key.
+TRUNCATE_RECOVERY_SQL = _current() + """,
+w AS (SELECT key, value, seq, coalesce(seq, -9223372036854775808) AS ord FROM events WHERE op = 'put'
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY coalesce(seq, -9223372036854775808) DESC) = 1),
+t AS (SELECT w.key, min(l.seq) AS truncate_seq FROM w JOIN log l
+      ON l.op = 'truncate' AND contains(w.key, '-') AND l.ns = split_part(w.key, '-', 1) AND l.seq > w.ord GROUP BY w.key),
+d AS (SELECT w.key, min(l.seq) AS delete_seq FROM w JOIN log l ON l.op = 'delete' AND l.key = w.key AND l.seq > w.ord GROUP BY w.key)
+SELECT w.key, w.value, w.seq AS value_seq, t.truncate_seq FROM w JOIN t USING (key) LEFT JOIN d USING (key)
+WHERE d.delete_seq IS NULL OR d.delete_seq > t.truncate_seq"""

@@ -52,6 +52,11 @@ def sms_resend_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, again, "sms_resend_outbox", "outbox")
 
 
+def sms_billed_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message parts billed per month, country and carrier, and those of texts outside the SMS alphabet."""
+    return ob.billed_parts(prepared(spark, data_dir)[0], settled(spark, data_dir), read_table(spark, data_dir, "sms_routes"))
+
+
 def sms_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC day of request and settled status."""
     days = _requests(spark, data_dir).select("transaction_id", utc_day("requested_at").alias("day"))

@@ -50,6 +50,20 @@ carriers AS (SELECT country, carrier FROM tried JOIN sms_routes USING (transacti
 SELECT t.transaction_id, t.target, t.message, t.sender, t.validity_hours, c.carrier
 FROM failed f JOIN tried t USING (transaction_id) LEFT JOIN sms_routes r USING (transaction_id) LEFT JOIN carriers c ON c.country = r.country"""
 
+# Parts of sent messages.  The first class is the GSM 03.38 default alphabet, the second its extension table.
+BILLED_PARTS_SQL = rf"""WITH {_OUTBOX},
+sent AS (SELECT o.*, regexp_replace(message, '[@£$¥èéùìòÇ\nØø\rÅåΔ_ΦΓΛΩΠΨΣΘΞÆæßÉ -#¤%-?¡A-ZÄÖÑÜ§¿a-zäöñüà]', '', 'g') AS rest
+         FROM outbox o JOIN reconciled s USING (transaction_id) WHERE s.status = 'SENT'),
+kinds AS (SELECT *, regexp_full_match(rest, '[\f^{{}}\\\[~\]|€]*') AS plain FROM sent),
+sizes AS (SELECT *, length(message) + CASE WHEN plain THEN length(rest)
+                    ELSE length(regexp_replace(message, '[^\x{{10000}}-\x{{10FFFF}}]', '', 'g')) END AS size FROM kinds),
+parted AS (SELECT *, CASE WHEN size <= CASE WHEN plain THEN 160 ELSE 70 END THEN 1
+                     ELSE ceil(size / CASE WHEN plain THEN 153 ELSE 67 END) END AS n FROM sizes)
+SELECT CAST(date_trunc('month', requested_at AT TIME ZONE 'UTC') AS DATE) AS month, country, carrier, count(*) AS messages,
+       sum(n)::BIGINT AS parts, count(*) FILTER (WHERE NOT plain) AS unicode_messages,
+       coalesce(sum(n) FILTER (WHERE NOT plain), 0)::BIGINT AS unicode_parts
+FROM parted LEFT JOIN sms_routes USING (transaction_id) GROUP BY ALL"""
+
 _CHAT = """frames AS (SELECT * FROM chat_inbox QUALIFY row_number() OVER (PARTITION BY msg_seq) = 1),
 typed AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj FROM frames),
 checked AS (SELECT *, CASE WHEN is_obj THEN json_type(body, '$.id') END AS id_type,

@@ -23,6 +23,8 @@ CASES = {
     "namespace_reset_records": (kv.namespace_reset_records, kv_sql.RESET_RECORDS_SQL),
     "kv_key_history": (kv.kv_key_history, kv_sql.KEY_HISTORY_SQL),
     "record_validation": (kv.record_validation, kv_sql.RECORD_VALIDATION_SQL),
+    "kv_truncate_recovery": (kv.kv_truncate_recovery, kv_sql.TRUNCATE_RECOVERY_SQL),
+    "store_health_check": (kv.store_health_check, catalog_sql.STORE_HEALTH_SQL),
     "kv_push_delta": (kv.kv_push_delta, kv_sql.PUSH_DELTA_SQL),
     "late_change_rows": (kv.late_change_rows, kv_sql.LATE_ROWS_SQL),
     "log_redelivery_counts": (kv.log_redelivery_counts, kv_sql.REDELIVERY_SQL),
@@ -40,6 +42,7 @@ CASES = {
     "catalog_list_report_fr": (catalog.catalog_list_report_fr, catalog_sql.LIST_REPORT_FR_SQL),
     "catalog_detail_report": (catalog.catalog_detail_report, catalog_sql.DETAIL_REPORT_SQL),
     "book_form_validation": (catalog.book_form_validation, catalog_sql.FORM_VALIDATION_SQL),
+    "catalog_history": (catalog.catalog_history, catalog_sql.HISTORY_SQL),
     "catalog_edit_merge": (catalog.catalog_edit_merge, catalog_sql.EDIT_MERGE_SQL),
     "catalog_edit_rejects": (catalog.catalog_edit_rejects, catalog_sql.EDIT_REJECTS_SQL),
     "catalog_after_edits_report": (catalog.catalog_after_edits_report, catalog_sql.AFTER_EDITS_REPORT_SQL),
@@ -67,6 +70,7 @@ CASES = {
     "sms_outbox_prepare": (outbox.sms_outbox_prepare, outbox_sql.OUTBOX_SQL),
     "sms_outbox_rejects": (outbox.sms_outbox_rejects, outbox_sql.OUTBOX_REJECTS_SQL),
     "sms_reconcile": (outbox.sms_reconcile, outbox_sql.RECONCILE_SQL),
+    "sms_billed_parts": (outbox.sms_billed_parts, outbox_sql.BILLED_PARTS_SQL),
     "sms_resend_outbox": (outbox.sms_resend_outbox, outbox_sql.RESEND_OUTBOX_SQL),
     "sms_status_daily": (outbox.sms_status_daily, outbox_sql.STATUS_DAILY_SQL),
     "sms_unanswered": (outbox.sms_unanswered, outbox_sql.UNANSWERED_SQL),
@@ -81,7 +85,8 @@ CASES = {
 ODD = ["kv_replay_current", "kv_push_delta", "kv_snapshot_as_of", "append_overwrites", "late_change_rows", "kv_key_history",
        "catalog_seed_load", "catalog_import_kv", "catalog_edit_merge", "subscription_intervals", "comment_fan_out",
        "subscriber_delivery_counts", "orphan_leaves", "topic_peak_concurrency", "comment_delivery_audit", "socket_session_spans", "sms_reconcile", "sms_resend_outbox", "chat_rejects",
-       "media_export", "hot_key_share", "kv_upsert_puts", "append_collision_risk"]
+       "media_export", "hot_key_share", "kv_upsert_puts", "append_collision_risk",
+       "kv_truncate_recovery", "store_health_check", "sms_billed_parts", "catalog_history"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
