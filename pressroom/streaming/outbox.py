@@ -12,7 +12,7 @@ Answers later than 24 hours, and answers that match no request, are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,8 @@ REQUESTS = "transaction_id bigint, message string, target string, requested_at t
 ANSWERS = ("transaction_id bigint, batch_id string, message_ids array<string>, error_kind string, "
            "answered_at timestamp")
 SETTLED = "transaction_id bigint, status string, batch_id string, sms_id string"
+_REQUEST = ["transaction_id", "message", "target", "requested_at"]
+_ANSWER = ["transaction_id", "batch_id", "message_ids", "error_kind", "answered_at"]
 
 
 def _events(spark: SparkSession, requests_dir: str, answers_dir: str, files_per_batch: int) -> DataFrame:
@@ -38,26 +40,42 @@ def _events(spark: SparkSession, requests_dir: str, answers_dir: str, files_per_
     return req.unionByName(ans)
 
 
-def _settle(requests: DataFrame, answers: DataFrame, clock: int | None, lateness: int,
-            final: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Returns ``(settled, pending requests, pending answers)``."""
-    due = F.unix_micros("answered_at") - F.unix_micros("requested_at") <= F.lit(DAY_MICROS)
-    matched = requests.join(answers, "transaction_id").filter(due).select("transaction_id").distinct()
-    sendable = requests.filter(ob.reject_reason().isNull())
-    expired = (F.lit(final) | (F.unix_micros("requested_at") + F.lit(DAY_MICROS + lateness)
-                               < F.lit(clock if clock is not None else -(1 << 62))))
-    unanswered = sendable.join(matched, "transaction_id", "left_anti").filter(expired).select("transaction_id")
-    ready = (requests.filter(ob.reject_reason().isNotNull()).select("transaction_id")
-             .unionByName(matched).unionByName(unanswered)).distinct()
-    ready_req = requests.join(ready, "transaction_id", "left_semi")
-    usable = answers.join(requests.select("transaction_id", "requested_at"), "transaction_id")\
-        .filter(due).drop("requested_at")
-    settled = ob.settle(ready_req, usable)
-    pending_req = requests.join(ready, "transaction_id", "left_anti")
-    keep_answer = F.lit(not final) & (F.unix_micros("answered_at") + F.lit(DAY_MICROS + lateness)
-                                      >= F.lit(clock if clock is not None else 0))
-    pending_ans = answers.join(ready, "transaction_id", "left_anti").filter(keep_answer)
-    return settled, pending_req, pending_ans
+def _settle(spark: SparkSession, tables: BatchTables, batch_id: int, rows: DataFrame, clock: int | None, lateness: int,
+            final: bool) -> None:
+    """Write as ``batch_id`` the requests that ``rows`` settle, and the requests and answers still pending.
+
+    One pass over each transaction's rows tells whether it is settled.  The
+    joins that follow find their rows already together, so that none is sent through the driver.
+    """
+    asked = F.col("kind") == "request"
+    asked_at, answered_at = F.unix_micros("requested_at"), F.unix_micros("answered_at")
+    expired = F.lit(final) | (asked_at + F.lit(DAY_MICROS + lateness) < F.lit(clock if clock is not None else -(1 << 62)))
+    same = Window.partitionBy("transaction_id")
+    closed = F.max(asked & (ob.reject_reason().isNotNull() | expired)).over(same)
+    answered = F.min(answered_at).over(same) - F.max(asked_at).over(same) <= F.lit(DAY_MICROS)
+    ready = F.coalesce(closed, F.lit(False)) | F.coalesce(answered, F.lit(False))
+    # Rows that name no transaction match nothing and stay pending.
+    unnamed = rows.filter("transaction_id IS NULL").withColumn("_ready", F.lit(False))
+    named = rows.filter("transaction_id IS NOT NULL").withColumn("_ready", ready).persist()
+    requests = named.filter(asked & F.col("_ready")).select(*_REQUEST)
+    usable = (named.filter(~asked & F.col("_ready")).select(*_ANSWER)
+              .join(requests.select("transaction_id", "requested_at").hint("merge"), "transaction_id")
+              .filter(answered_at - asked_at <= F.lit(DAY_MICROS)).drop("requested_at"))
+    pending = named.filter("NOT _ready").unionByName(unnamed)
+    keep_answer = F.lit(not final) & (answered_at + F.lit(DAY_MICROS + lateness) >= F.lit(clock if clock is not None else 0))
+    tables.write(ob.settle(requests, usable.hint("merge")), "settled", batch_id)
+    tables.write(pending.filter(asked).select(*_REQUEST), "requests", batch_id)
+    tables.write(pending.filter(~asked & keep_answer).select(*_ANSWER), "answers", batch_id)
+    tables.write(spark.createDataFrame([(clock,)], "t bigint"), "clock", batch_id)
+    tables.commit(spark, batch_id)
+    named.unpersist()
+
+
+def _pending(spark: SparkSession, tables: BatchTables, batch_id: int) -> tuple[DataFrame, int | None]:
+    """The requests and answers that ``batch_id`` left pending, and the clock it reached."""
+    requests = spark.read.schema(REQUESTS).parquet(tables.path("requests", batch_id)).withColumn("kind", F.lit("request"))
+    answers = spark.read.schema(ANSWERS).parquet(tables.path("answers", batch_id)).withColumn("kind", F.lit("answer"))
+    return requests.unionByName(answers, allowMissingColumns=True), tables.read(spark, "clock", batch_id, "t bigint").first()["t"]
 
 
 def start_sms_reconcile(spark: SparkSession, requests_dir: str, answers_dir: str, output_root: str,
@@ -68,26 +86,16 @@ def start_sms_reconcile(spark: SparkSession, requests_dir: str, answers_dir: str
     lateness = (allowed_lateness_hours or 0) * 3_600_000_000
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.cache()
-        req = batch.filter(F.col("kind") == "request").select("transaction_id", "message", "target", "requested_at")
-        ans = batch.filter(F.col("kind") == "answer").select(
-            "transaction_id", "batch_id", "message_ids", "error_kind", "answered_at")
-        # The progress of the answers alone: requests that run ahead say nothing about them.
-        clock = None if allowed_lateness_hours is None else ans.agg(F.max(F.unix_micros("answered_at")).alias("t")).first()["t"]
+        session, clock = batch.sparkSession, None
+        if allowed_lateness_hours is not None:
+            # The progress of the answers alone: requests that run ahead say nothing about them.
+            clock = batch.filter("kind = 'answer'").agg(F.max(F.unix_micros("answered_at")).alias("t")).first()["t"]
         prev = tables.latest(session, before=batch_id)
         if prev is not None:
-            req = req.unionByName(tables.read(session, "requests", prev, req.schema))
-            ans = ans.unionByName(tables.read(session, "answers", prev, ans.schema))
-            old = tables.read(session, "clock", prev, "t bigint").first()["t"]
+            old_rows, old = _pending(session, tables, prev)
+            batch = batch.unionByName(old_rows)
             clock = old if clock is None else (clock if old is None else max(clock, old))
-        settled, pending_req, pending_ans = _settle(req, ans, clock, lateness, final=False)
-        tables.write(settled, "settled", batch_id)
-        tables.write(pending_req, "requests", batch_id)
-        tables.write(pending_ans, "answers", batch_id)
-        tables.write(session.createDataFrame([(clock,)], "t bigint"), "clock", batch_id)
-        tables.commit(session, batch_id)
-        batch.unpersist()
+        _settle(session, tables, batch_id, batch, clock, lateness, final=False)
 
     return (events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -99,15 +107,8 @@ def flush(spark: SparkSession, output_root: str) -> None:
     latest = tables.latest(spark)
     if latest is None:
         return
-    req = spark.read.schema(REQUESTS).parquet(tables.path("requests", latest))
-    ans = spark.read.schema(ANSWERS).parquet(tables.path("answers", latest))
-    settled, pending_req, pending_ans = _settle(req, ans, None, 0, final=True)
-    flush_id = latest + 1
-    tables.write(settled, "settled", flush_id)
-    tables.write(pending_req, "requests", flush_id)
-    tables.write(pending_ans, "answers", flush_id)
-    tables.write(spark.read.parquet(tables.path("clock", latest)), "clock", flush_id)
-    tables.commit(spark, flush_id)
+    rows, clock = _pending(spark, tables, latest)
+    _settle(spark, tables, latest + 1, rows, clock, 0, final=True)
 
 
 def read_settled(spark: SparkSession, output_root: str) -> DataFrame:
