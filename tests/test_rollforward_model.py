@@ -60,6 +60,21 @@ def test_a_day_that_empties_the_table_keeps_its_snapshot(spark, scratch_dir):
     assert [r["n"] for r in found] == [1, 0, 1]
 
 
+def test_snapshots_are_the_same_however_many_days_are_written_together(spark, scratch_dir, monkeypatch):
+    day = lambda d: dt.datetime(2026, 1, d, 12, tzinfo=dt.timezone.utc)
+    # Invented versions: one for good, one that ends, one that begins and ends within a day.
+    versions = spark.createDataFrame([("1", "a", 1, None, None), ("2", "b", 2, day(5).date(), day(7).date()), ("3", "c", 3, day(6).date(), day(6).date())],
+                                     "id string, name string, last_seq bigint, start_day date, end_day date")
+    dated = spark.createDataFrame([(2, day(5).date()), (4, day(6).date()), (5, day(7).date())], "seq bigint, day date")
+    want = [(5, "1"), (5, "2"), (6, "1"), (6, "2"), (7, "1")]
+    for size in (snapshots.TASK_BYTES, 1):
+        monkeypatch.setattr(snapshots, "TASK_BYTES", size)
+        snapshots.write_snapshots(versions, dated, f"{scratch_dir}/{size}", "id", "last_seq")
+        rows = snapshots.read_snapshots(spark, f"{scratch_dir}/{size}", "id").collect()
+        assert sorted((r["day"].day, r["id"]) for r in rows) == want
+        assert snapshots.last_applied(spark, f"{scratch_dir}/{size}", "id", "last_seq") == (day(7).date(), 5)
+
+
 def kv_days(spark, log):
     from pressroom.operators.rollforward import arrival_days
     return arrival_days(keyed.dedupe(log, "seq"), "ts").select("seq", "day")
