@@ -1,5 +1,6 @@
 """Daily rollforward restarts, its laws, and the failure-risk model."""
 
+import base64
 import datetime as dt
 import os
 import random
@@ -91,6 +92,26 @@ def test_catalog_rollforward_last_snapshot_equals_merge(spark, data_root, scratc
     assert sorted(map(tuple, last.select(*merged.columns).collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_a_photo_is_written_once_for_all_catalog_snapshots(spark, scratch_dir):
+    day = lambda d: dt.datetime(2026, 1, d, 12, tzinfo=dt.timezone.utc)
+    # Made-up books and posts: one photo from the start, one uploaded on the first day, a book without an upload, one without a photo.
+    stored, upload = "c3RvcmVk" * 500, os.urandom(300_000)
+    books = spark.createDataFrame([("1", "Tide", "Mole", dt.date(2001, 2, 3), "old", stored), ("4", "Reed", "Mole", None, "old", None)],
+                                  "id string, name string, publisher string, date_of_publication date, description string, photo string")
+    form = dict(action="save", publisher="Mole", date_of_publication="2001-02-03", description="A long enough description")
+    image = dict(file_name="a.png", content_type="image/png", content=upload, read_error=False)
+    posts = [form | image | dict(seq=1, book_id="2", name="Harbor", submitted_at=day(5))]
+    posts += [form | dict(seq=n, book_id="3", name=f"Lantern {n}", submitted_at=day(4 + n)) for n in range(2, 12)]
+    posts = spark.createDataFrame([tuple(p.get(c) for c in SCHEMAS["book_edits"].names) for p in posts], SCHEMAS["book_edits"])
+    for rows in (posts.filter("seq < 5"), posts):
+        catalog.rollforward_catalog(spark, books, rows, f"{scratch_dir}/photos")
+    found = snapshots.read_snapshots(spark, f"{scratch_dir}/photos", "id").groupBy("id", "photo").count().collect()
+    photo = base64.b64encode(upload).decode()
+    assert {tuple(r) for r in found} == {("1", stored, 11), ("2", photo, 11), ("3", catalog.PLACEHOLDER, 10), ("4", None, 11)}
+    written = sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(f"{scratch_dir}/photos") for f in names)
+    assert written < 2 * len(photo)
+
+
 def test_risk_model_learns_a_planted_signal(spark):
     # Made-up requests: numbers typed with '+' fail far more often than others.
     rng = random.Random(7)
