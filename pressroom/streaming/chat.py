@@ -11,7 +11,7 @@ from pressroom.streaming.common import BatchTables, read_landing
 
 
 def start_chat_stamp(spark: SparkSession, landing_dir: str, output_root: str, checkpoint: str,
-                     files_per_batch: int = 1) -> StreamingQuery:
+                     files_per_batch: int | None = 1) -> StreamingQuery:
     """Accepted frames to ``accepted/``, rejected ones to ``rejects/``, per batch."""
     frames = read_landing(spark, "chat_inbox", landing_dir, files_per_batch).dropDuplicates(["msg_seq"])
     parsed = parse_frames(frames)

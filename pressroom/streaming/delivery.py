@@ -111,7 +111,7 @@ def _events(log: DataFrame, topic: Column, connection: str, payload: Column) ->
 
 
 def start_comment_fan_out(spark: SparkSession, landing_dir: str, output_root: str, checkpoint: str,
-                          files_per_batch: int = 1) -> StreamingQuery:
+                          files_per_batch: int | None = 1) -> StreamingQuery:
     """Deliver each published comment to the connections live on its topic."""
     log = read_landing(spark, "topic_log", landing_dir, files_per_batch).dropDuplicates(["seq"])
     log = log.filter(F.col("kind").isin("subscribe", "leave", "publish"))
@@ -125,7 +125,7 @@ def read_comment_deliveries(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 def start_socket_broadcast(spark: SparkSession, landing_dir: str, output_root: str, checkpoint: str,
-                           files_per_batch: int = 1) -> StreamingQuery:
+                           files_per_batch: int | None = 1) -> StreamingQuery:
     """Send each peer message to every session open at that moment."""
     log = read_landing(spark, "socket_log", landing_dir, files_per_batch).dropDuplicates(["seq"])
     log = log.filter(F.col("kind").isin("open", "close", "error", "message"))

@@ -28,7 +28,7 @@ _REQUEST = ["transaction_id", "message", "target", "requested_at"]
 _ANSWER = ["transaction_id", "batch_id", "message_ids", "error_kind", "answered_at"]
 
 
-def _events(spark: SparkSession, requests_dir: str, answers_dir: str, files_per_batch: int) -> DataFrame:
+def _events(spark: SparkSession, requests_dir: str, answers_dir: str, files_per_batch: int | None) -> DataFrame:
     req = read_landing(spark, "sms_requests", requests_dir, files_per_batch).select(
         F.lit("request").alias("kind"), "transaction_id", "message", "target", "requested_at",
         F.lit(None).cast("string").alias("batch_id"), F.lit(None).cast("array<string>").alias("message_ids"),
@@ -80,7 +80,7 @@ def _pending(spark: SparkSession, tables: BatchTables, batch_id: int) -> tuple[D
 
 def start_sms_reconcile(spark: SparkSession, requests_dir: str, answers_dir: str, output_root: str,
                         checkpoint: str, allowed_lateness_hours: int | None = None,
-                        files_per_batch: int = 1) -> StreamingQuery:
+                        files_per_batch: int | None = 1) -> StreamingQuery:
     events = _events(spark, requests_dir, answers_dir, files_per_batch)
     tables = BatchTables(output_root)
     lateness = (allowed_lateness_hours or 0) * 3_600_000_000

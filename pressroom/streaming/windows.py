@@ -50,7 +50,7 @@ def _end_micros(spec: WindowSpec) -> Column:
 
 def start_window_counts(spark: SparkSession, spec: WindowSpec, landing_dir: str, output_root: str,
                         checkpoint: str, allowed_lateness_hours: int = 24 * 7,
-                        files_per_batch: int = 1) -> StreamingQuery:
+                        files_per_batch: int | None = 1) -> StreamingQuery:
     rows = read_landing(spark, spec.table, landing_dir, files_per_batch).dropDuplicates([spec.dedupe_on])
     tables = BatchTables(output_root)
     lateness = allowed_lateness_hours * 3_600_000_000
