@@ -101,33 +101,41 @@ def _power(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _eighth_power(x), x
 
 
+def _flat(m: np.ndarray) -> np.ndarray:
+    """One row for each position: numpy multiplies these at once, but a stack of windows one by one."""
+    return m.reshape(-1, m.shape[-1])
+
+
 def projected(p: Params) -> Params:
     """What the linear layers make of each subword, so that a window only looks it up.
 
-    ``query`` and ``back`` give 1 + x/8 for attention x, of which e(x) is the eighth power.
+    ``last`` holds the query and what the hidden layer gets from the subword itself.  The query
+    and ``back`` give 1 + x/8 for attention x, of which e(x) is the eighth power.
     """
     now, before, _ = np.split(p["mix"], 3)
-    return {"query": p["embed"] @ (p["query"] * np.float32(WIDTH ** -0.5 / 8)), "back": 1 + (p["back"][_BACK] + _MASK) / 8, "pair": p["embed"] @ np.concatenate([p["key"], p["value"]], axis=1),
-            "now": p["embed"] @ now + p["bias"], "before": p["embed"] @ before}
+    last = p["embed"] @ np.concatenate([p["query"] * np.float32(WIDTH ** -0.5 / 8), now], axis=1)
+    last[:, WIDTH:] += p["bias"]
+    return {"last": last, "back": 1 + (p["back"][_BACK] + _MASK) / 8, "before": p["embed"] @ before,
+            "pair": p["embed"] @ np.concatenate([p["key"], p["value"]], axis=1)}
 
 
 def _forward(p: Params, table: Params, x: np.ndarray, first: int) -> tuple[np.ndarray, tuple]:
     """The shift of each class at the positions from ``first`` (1 or more) on, and what the backward pass needs."""
-    now, before = x[:, first:], x[:, first - 1:-1]
-    q = table["query"][now]
-    k, v = np.split(table["pair"][x], 2, axis=2)
+    last = table["last"].take(x[:, first:], axis=0)
+    q = last[..., :WIDTH]
+    k, v = np.split(table["pair"].take(x, axis=0), 2, axis=2)
     a = q @ k.transpose(0, 2, 1)
     a += table["back"][first:]
     slope = np.clip(a, np.float32(0), np.float32(6), out=a)  # x up to 40
     a = _eighth_power(slope)
-    total = a.sum(axis=2, keepdims=True) + np.float32(1e-9)
+    total = (_flat(a) @ np.ones((a.shape[2], 1), np.float32)).reshape(*a.shape[:2], 1) + np.float32(1e-9)
     attended = a @ v
     attended /= total
-    hidden = attended @ p["mix"][2 * WIDTH:]
-    hidden += table["now"][now]
-    hidden += table["before"][before]
+    hidden = (_flat(attended) @ p["mix"][2 * WIDTH:]).reshape(*a.shape[:2], HIDDEN)
+    hidden += last[..., WIDTH:]
+    hidden += table["before"].take(x[:, first - 1:-1], axis=0)
     np.maximum(hidden, 0, out=hidden)
-    return hidden @ p["out"], (before, q, k, v, a, total, slope, attended, hidden)
+    return (_flat(hidden) @ p["out"]).reshape(*a.shape[:2], CLASSES), (q, k, v, a, total, slope, attended, hidden)
 
 
 class Scorer:
@@ -143,45 +151,54 @@ class Scorer:
 
     def log_probability(self, p: Params, table: Params, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each target from position CONTEXT on; ``table``: ``projected(p)``."""
-        x_new, y_new = x[:, CONTEXT:], y[:, CONTEXT:]
+        last, target = x[:, CONTEXT:].ravel(), y[:, CONTEXT:].ravel()
         shift, _ = _forward(p, table, x, CONTEXT)
-        weight, _ = _power(np.maximum(shift, np.float32(LEAST_SHIFT)))
-        chosen = np.take_along_axis(weight, self.of_class[y_new][..., None], axis=2)[..., 0]
-        return self.log_pair[x_new, y_new] + np.log(chosen / np.einsum("btc,btc->bt", weight, self.by_class[x_new]))
+        weight, _ = _power(np.maximum(_flat(shift), np.float32(LEAST_SHIFT), out=_flat(shift)))
+        chosen = weight[np.arange(len(weight)), self.of_class[target]]
+        chosen /= np.einsum("tc,tc->t", weight, self.by_class.take(last, axis=0))
+        return (self.log_pair[last, target] + np.log(chosen)).reshape(len(x), -1)
 
     def gradient(self, p: Params, x: np.ndarray, y: np.ndarray, scored: np.ndarray) -> Params:
         """Gradient of the mean negative log-probability of the scored targets, all from position CONTEXT on."""
-        shift, (before, q, k, v, a, total, slope, attended, hidden) = _forward(p, projected(p), x, CONTEXT)
+        shift, (q, k, v, a, total, slope, attended, hidden) = _forward(p, projected(p), x, CONTEXT)
         a /= total
-        e, every_x = p["embed"][x], x
-        x, y, scored = x[:, CONTEXT:], y[:, CONTEXT:], scored[:, CONTEXT:]
-        joined = np.concatenate([e[:, CONTEXT:], p["embed"][before], attended], axis=2)
-        free = shift > LEAST_SHIFT
-        weight, shift_slope = _power(np.maximum(shift, np.float32(LEAST_SHIFT)))
-        d = weight * self.by_class[x]
-        d /= d.sum(axis=2, keepdims=True)
-        np.put_along_axis(d, (c := self.of_class[y][..., None]), np.take_along_axis(d, c, 2) - 1, axis=2)
-        d *= free / shift_slope
-        d *= (scored / max(scored.sum(), 1)).astype(np.float32)[..., None]
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        g = {"out": flat(hidden).T @ flat(d)}
-        dh = (d @ p["out"].T) * (hidden > 0)
-        g["mix"], g["bias"] = flat(joined).T @ flat(dh), flat(dh).sum(axis=0)
-        d_now, d_before, d_attended = np.split(dh @ p["mix"].T, 3, axis=2)
-        de = np.zeros_like(e)
-        de[:, CONTEXT:] += d_now
-        de[:, CONTEXT - 1:-1] += d_before
-        dv = a.transpose(0, 2, 1) @ d_attended
+        e = p["embed"].take(x, axis=0)
+        e_now, e_before = _flat(e[:, CONTEXT:]), _flat(e[:, CONTEXT - 1:-1])
+        share = (scored[:, CONTEXT:] / max(scored.sum(), 1)).astype(np.float32).ravel()
+        free = _flat(shift > LEAST_SHIFT)
+        d, shift_slope = map(_flat, _power(np.maximum(shift, np.float32(LEAST_SHIFT))))
+        d *= self.by_class.take(x[:, CONTEXT:].ravel(), axis=0)
+        d *= (share / (d @ np.ones(CLASSES, np.float32)))[:, None]
+        d[np.arange(len(d)), self.of_class[y[:, CONTEXT:].ravel()]] -= share
+        d /= shift_slope
+        if not free.all():
+            d *= free
+        # Gradients of the query and of the hidden layer side by side, as in ``projected``; so are those of key and value.
+        now, before, mixed = np.split(p["mix"], 3)
+        d_last = np.empty((*a.shape[:2], WIDTH + HIDDEN), np.float32)
+        dh = d @ p["out"].T
+        dh *= _flat(hidden) > 0
+        _flat(d_last)[:, WIDTH:] = dh
+        d_attended = (dh @ mixed.T).reshape(attended.shape)
         da = d_attended @ v.transpose(0, 2, 1)
-        da = a * (da - (da * a).sum(axis=2, keepdims=True)) / np.maximum(slope, np.float32(1e-3))
-        g["back"] = np.bincount(_BACK[CONTEXT:].ravel(), da.sum(axis=0).ravel(), LENGTH).astype(np.float32)
-        dq, dk = da @ k * np.float32(WIDTH ** -0.5), da.transpose(0, 2, 1) @ (q * np.float32(8))
-        for name, m, at in (("query", dq, CONTEXT), ("key", dk, 0), ("value", dv, 0)):
-            g[name] = flat(e[:, at:]).T @ flat(m)
-            de[:, at:] += m @ p[name].T
-        at = every_x[..., None] * WIDTH + np.arange(WIDTH)
-        g["embed"] = np.bincount(at.ravel(), de.ravel(), p["embed"].size).astype(np.float32).reshape(p["embed"].shape)
-        return g
+        da -= np.einsum("btc,btc->bt", d_attended, attended)[..., None]
+        da *= a
+        da /= np.maximum(slope, np.float32(1e-3), out=slope)
+        d_last[..., :WIDTH] = da @ k
+        d_last[..., :WIDTH] *= np.float32(WIDTH ** -0.5)
+        d_pair = np.empty((*x.shape, 2 * WIDTH), np.float32)
+        np.matmul(da.transpose(0, 2, 1), q * np.float32(8), out=d_pair[..., :WIDTH])
+        np.matmul(a.transpose(0, 2, 1), d_attended, out=d_pair[..., WIDTH:])
+        of_last, of_pair = e_now.T @ _flat(d_last), _flat(e).T @ _flat(d_pair)
+        de = (_flat(d_pair) @ np.concatenate([p["key"], p["value"]], axis=1).T).reshape(e.shape)
+        de[:, CONTEXT:] += (_flat(d_last) @ np.concatenate([p["query"], now], axis=1).T).reshape(attended.shape)
+        de[:, CONTEXT - 1:-1] += (dh @ before.T).reshape(attended.shape)
+        # Summed column by column, so that the sums stay in the processor's nearest memory.
+        of_embed = [np.bincount(x.ravel(), column, len(p["embed"])) for column in np.ascontiguousarray(_flat(de).T, np.float64)]
+        return {"out": _flat(hidden).T @ d, "bias": dh.sum(axis=0), "query": of_last[:, :WIDTH], "key": of_pair[:, :WIDTH], "value": of_pair[:, WIDTH:],
+                "mix": np.concatenate([of_last[:, WIDTH:], e_before.T @ dh, _flat(attended).T @ dh]),
+                "back": np.bincount(_BACK[CONTEXT:].ravel(), da.sum(axis=0).ravel(), LENGTH).astype(np.float32),
+                "embed": np.stack(of_embed, axis=1).astype(np.float32)}
 
 
 def train(scorer: Scorer, p: Params, blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 4e-3) -> tuple[Params, int]:

@@ -127,3 +127,15 @@ def test_no_rows_and_nothing_to_learn_from(spark, tokenizer):
     assert score_texts(frame(spark, []), F.lit(False), tokenizer).count() == 0
     row = score_texts(frame(spark, ["a b"]), F.lit(True), tokenizer).first()
     assert row.n_known == 0 and row.train_tokens == 0 and row.score < 0
+
+
+def test_embedding_gradient_sums_all_places_of_a_subword(small):
+    scorer, params = small
+    x, y = np.random.default_rng(8).integers(0, 60, (2, 4, model.LENGTH))
+    scored = np.ones(x.shape, dtype=bool)
+    scored[:, :model.CONTEXT] = False
+    whole = scorer.gradient(params, x, y, scored)
+    parts = [scorer.gradient(params, x[i:i + 1], y[i:i + 1], scored[i:i + 1]) for i in range(4)]
+    for name, g in whole.items():
+        assert g.shape == params[name].shape and g.dtype == np.float32
+        assert np.allclose(g, sum(p[name] for p in parts) / 4, atol=1e-6), name
