@@ -30,6 +30,10 @@ FIRST_BATCH, LAST_BATCH = 16, 256
 # A class is never made less likely than by e(LEAST_SHIFT), so no probability becomes zero.
 LEAST_SHIFT = -6.0
 
+# Rows multiplied at once.
+_PIECE = 256
+_SCALE = WIDTH ** -0.5
+
 Params = dict[str, np.ndarray]
 _MASK = np.where(np.tril(np.ones((LENGTH, LENGTH), dtype=bool)), np.float32(0), np.float32(-1e9))  # e is 0 below -8
 _BACK = np.maximum(np.arange(LENGTH)[:, None] - np.arange(LENGTH)[None, :], 0)  # steps back from row to column
@@ -79,63 +83,92 @@ def windows(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     text and fills up the last window.
     """
     n = max(1, -(-len(ids) // NEW))
-    line = np.full(CONTEXT + 1 + n * NEW, end, dtype=np.int64)
+    line = np.full(CONTEXT + 1 + n * NEW, end, dtype=ids.dtype)
     line[CONTEXT + 1:CONTEXT + 1 + len(ids)] = ids
-    at = np.arange(n)[:, None] * NEW + np.arange(LENGTH)[None, :]
-    scored = (np.arange(LENGTH)[None, :] >= CONTEXT) & (at + 1 < CONTEXT + 1 + len(ids))
-    return line[at], line[at + 1], scored
+    scored = np.zeros((n, LENGTH), dtype=bool)
+    scored[:, CONTEXT:] = True
+    scored[-1, LENGTH + len(ids) - n * NEW:] = False
+    # Windows overlap in memory as they do in the text.
+    x, y = (np.ndarray(scored.shape, line.dtype, line, at * line.itemsize, (NEW * line.itemsize, line.itemsize)) for at in (0, 1))
+    return x, y, scored
 
 
 def _eighth_power(x: np.ndarray) -> np.ndarray:
-    y = x * x
-    y *= y
-    y *= y
-    return y
+    y = np.square(x)
+    np.square(y, out=y)
+    return np.square(y, out=y)
 
 
-def _power(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """e(x), and 1 + x/8, by which its derivative is less than itself; 0 below -8.  Overwrites ``x``."""
-    x *= np.float32(1 / 8)
-    x += np.float32(1)
-    np.maximum(x, np.float32(0), out=x)
-    return _eighth_power(x), x
+def _at_least(x: np.ndarray, least: float) -> np.ndarray:
+    """``x``, overwritten, with no value below ``least``: numpy is faster with a row of limits for each window than with a number."""
+    rows = x.reshape(len(x), -1)
+    np.maximum(rows, np.full(rows.shape[1], least, np.float32), out=rows)
+    return x
 
 
 def _flat(m: np.ndarray) -> np.ndarray:
-    """One row for each position: numpy multiplies these at once, but a stack of windows one by one."""
+    """One row for each position."""
     return m.reshape(-1, m.shape[-1])
 
 
+def _pieces(m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``m`` as a stack of pieces, which the processor multiplies faster than one tall matrix, and the rest."""
+    rows = _flat(m)
+    whole = len(rows) - len(rows) % _PIECE
+    return rows[:whole].reshape(-1, _PIECE, rows.shape[1]), rows[whole:]
+
+
+def _times(m: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``m @ weights``"""
+    out, weights = np.empty((*m.shape[:-1], weights.shape[1]), np.float32), np.ascontiguousarray(weights)
+    for part, into in zip(_pieces(m), _pieces(out)):
+        np.matmul(part, weights, out=into)
+    return out
+
+
+def _of_weights(m: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """Gradient of the weights in ``m @ weights``, from that of the product."""
+    (stack, rest), (d_stack, d_rest) = _pieces(m), _pieces(d)
+    return (stack.transpose(0, 2, 1) @ d_stack).sum(axis=0) + rest.T @ d_rest
+
+
 def projected(p: Params) -> Params:
     """What the linear layers make of each subword, so that a window only looks it up.
 
     ``last`` holds the query and what the hidden layer gets from the subword itself.  The query
-    and ``back`` give 1 + x/8 for attention x, of which e(x) is the eighth power.
+    and ``back`` (a row for each key) give 1 + x/8 for attention x, of which e(x) is the eighth power.
+    ``pair`` holds key, value and a one, whose weighted sum is the total of the weights.
     """
-    now, before, _ = np.split(p["mix"], 3)
-    last = p["embed"] @ np.concatenate([p["query"] * np.float32(WIDTH ** -0.5 / 8), now], axis=1)
+    now, before = p["mix"][:WIDTH], p["mix"][WIDTH:2 * WIDTH]
+    last = _times(p["embed"], np.concatenate([p["query"] * np.float32(_SCALE / 8), now], axis=1))
     last[:, WIDTH:] += p["bias"]
-    return {"last": last, "back": 1 + (p["back"][_BACK] + _MASK) / 8, "before": p["embed"] @ before,
-            "pair": p["embed"] @ np.concatenate([p["key"], p["value"]], axis=1)}
-
-
-def _forward(p: Params, table: Params, x: np.ndarray, first: int) -> tuple[np.ndarray, tuple]:
-    """The shift of each class at the positions from ``first`` (1 or more) on, and what the backward pass needs."""
-    last = table["last"].take(x[:, first:], axis=0)
-    q = last[..., :WIDTH]
-    k, v = np.split(table["pair"].take(x, axis=0), 2, axis=2)
-    a = q @ k.transpose(0, 2, 1)
-    a += table["back"][first:]
-    slope = np.clip(a, np.float32(0), np.float32(6), out=a)  # x up to 40
+    pair = np.ones((len(last), 2 * WIDTH + 1), np.float32)
+    pair[:, :-1] = _times(p["embed"], np.concatenate([p["key"], p["value"]], axis=1))
+    return {"last": last, "back": np.ascontiguousarray((1 + (p["back"][_BACK] + _MASK) / 8).T), "before": _times(p["embed"], before), "pair": pair}
+
+
+def _forward(p: Params, table: Params, x: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """1 + shift/8 of each class at the positions from CONTEXT on, and what the backward pass needs.
+
+    Attention has a row for each key and a column for each query.
+    """
+    last = table["last"].take(x[:, CONTEXT:], axis=0)
+    pair = table["pair"].take(x, axis=0)
+    k, v = pair[..., :WIDTH], pair[..., WIDTH:]
+    slope = k @ np.ascontiguousarray(last[..., :WIDTH].transpose(0, 2, 1))
+    slope += table["back"][:, CONTEXT:]
+    np.clip(slope, np.float32(1e-3), np.float32(6), out=slope)  # x up to 40; 1e-3 to the eighth power is nothing, but can be divided by
     a = _eighth_power(slope)
-    total = (_flat(a) @ np.ones((a.shape[2], 1), np.float32)).reshape(*a.shape[:2], 1) + np.float32(1e-9)
-    attended = a @ v
-    attended /= total
-    hidden = (_flat(attended) @ p["mix"][2 * WIDTH:]).reshape(*a.shape[:2], HIDDEN)
+    attended = a.transpose(0, 2, 1) @ v
+    total = attended[..., WIDTH:] + np.float32(1e-9)
+    attended = attended[..., :WIDTH] / total
+    hidden = _times(attended, p["mix"][2 * WIDTH:])
     hidden += last[..., WIDTH:]
-    hidden += table["before"].take(x[:, first - 1:-1], axis=0)
-    np.maximum(hidden, 0, out=hidden)
-    return (_flat(hidden) @ p["out"]).reshape(*a.shape[:2], CLASSES), (q, k, v, a, total, slope, attended, hidden)
+    hidden += table["before"].take(x[:, CONTEXT - 1:-1], axis=0)
+    _at_least(hidden, 0)
+    shift = _times(hidden, p["out"] * np.float32(1 / 8))
+    shift += np.float32(1)
+    return _at_least(shift, 1 + LEAST_SHIFT / 8), (last[..., :WIDTH], k, v, a, total, slope, attended, hidden)
 
 
 class Scorer:
@@ -151,54 +184,53 @@ class Scorer:
 
     def log_probability(self, p: Params, table: Params, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each target from position CONTEXT on; ``table``: ``projected(p)``."""
+        x = x.astype(np.intp)
         last, target = x[:, CONTEXT:].ravel(), y[:, CONTEXT:].ravel()
-        shift, _ = _forward(p, table, x, CONTEXT)
-        weight, _ = _power(np.maximum(_flat(shift), np.float32(LEAST_SHIFT), out=_flat(shift)))
+        weight = _flat(_eighth_power(_forward(p, table, x)[0]))
         chosen = weight[np.arange(len(weight)), self.of_class[target]]
         chosen /= np.einsum("tc,tc->t", weight, self.by_class.take(last, axis=0))
         return (self.log_pair[last, target] + np.log(chosen)).reshape(len(x), -1)
 
     def gradient(self, p: Params, x: np.ndarray, y: np.ndarray, scored: np.ndarray) -> Params:
         """Gradient of the mean negative log-probability of the scored targets, all from position CONTEXT on."""
-        shift, (q, k, v, a, total, slope, attended, hidden) = _forward(p, projected(p), x, CONTEXT)
-        a /= total
-        e = p["embed"].take(x, axis=0)
-        e_now, e_before = _flat(e[:, CONTEXT:]), _flat(e[:, CONTEXT - 1:-1])
-        share = (scored[:, CONTEXT:] / max(scored.sum(), 1)).astype(np.float32).ravel()
-        free = _flat(shift > LEAST_SHIFT)
-        d, shift_slope = map(_flat, _power(np.maximum(shift, np.float32(LEAST_SHIFT))))
-        d *= self.by_class.take(x[:, CONTEXT:].ravel(), axis=0)
-        d *= (share / (d @ np.ones(CLASSES, np.float32)))[:, None]
-        d[np.arange(len(d)), self.of_class[y[:, CONTEXT:].ravel()]] -= share
+        x = x.astype(np.intp)
+        shift_slope, (q, k, v, a, total, slope, attended, hidden) = _forward(p, projected(p), x)
+        share = scored[:, CONTEXT:].ravel() * np.float32(1 / max(np.count_nonzero(scored), 1))
+        d = _eighth_power(shift_slope)
+        rows = _flat(d)
+        rows *= self.by_class.take(x[:, CONTEXT:].ravel(), axis=0)
+        rows *= (share / (rows @ np.ones(CLASSES, np.float32)))[:, None]
+        d.ravel()[np.arange(0, d.size, CLASSES) + self.of_class[y[:, CONTEXT:].ravel()]] -= share
         d /= shift_slope
-        if not free.all():
-            d *= free
-        # Gradients of the query and of the hidden layer side by side, as in ``projected``; so are those of key and value.
-        now, before, mixed = np.split(p["mix"], 3)
-        d_last = np.empty((*a.shape[:2], WIDTH + HIDDEN), np.float32)
-        dh = d @ p["out"].T
-        dh *= _flat(hidden) > 0
-        _flat(d_last)[:, WIDTH:] = dh
-        d_attended = (dh @ mixed.T).reshape(attended.shape)
-        da = d_attended @ v.transpose(0, 2, 1)
-        da -= np.einsum("btc,btc->bt", d_attended, attended)[..., None]
+        if shift_slope.min() <= 1 + LEAST_SHIFT / 8:
+            d *= shift_slope > 1 + LEAST_SHIFT / 8
+        now, before, mixed = p["mix"][:WIDTH], p["mix"][WIDTH:2 * WIDTH], p["mix"][2 * WIDTH:]
+        dh = _times(d, p["out"].T)
+        dh *= hidden > 0
+        d_sums = np.empty((*total.shape[:2], WIDTH + 1), np.float32)  # of the values and of the ones
+        d_attended = np.divide(_times(dh, mixed.T), total, out=d_sums[..., :WIDTH])
+        np.negative(np.einsum("btc,btc->bt", d_attended, attended), out=d_sums[..., WIDTH])
+        da = v @ np.ascontiguousarray(d_sums.transpose(0, 2, 1))
         da *= a
-        da /= np.maximum(slope, np.float32(1e-3), out=slope)
-        d_last[..., :WIDTH] = da @ k
-        d_last[..., :WIDTH] *= np.float32(WIDTH ** -0.5)
+        da /= slope
+        # The looked-up query is scaled, so its gradient and that of the key are scaled back.
+        dq = da.transpose(0, 2, 1) @ k
         d_pair = np.empty((*x.shape, 2 * WIDTH), np.float32)
-        np.matmul(da.transpose(0, 2, 1), q * np.float32(8), out=d_pair[..., :WIDTH])
-        np.matmul(a.transpose(0, 2, 1), d_attended, out=d_pair[..., WIDTH:])
-        of_last, of_pair = e_now.T @ _flat(d_last), _flat(e).T @ _flat(d_pair)
-        de = (_flat(d_pair) @ np.concatenate([p["key"], p["value"]], axis=1).T).reshape(e.shape)
-        de[:, CONTEXT:] += (_flat(d_last) @ np.concatenate([p["query"], now], axis=1).T).reshape(attended.shape)
-        de[:, CONTEXT - 1:-1] += (dh @ before.T).reshape(attended.shape)
+        np.matmul(da, q, out=d_pair[..., :WIDTH])
+        np.matmul(a, d_attended, out=d_pair[..., WIDTH:])
+        e, e_now, e_before = (p["embed"].take(at, axis=0) for at in (x, x[:, CONTEXT:], x[:, CONTEXT - 1:-1]))
+        of_pair = _of_weights(e, d_pair)
+        de = _times(d_pair, np.concatenate([p["key"] * np.float32(8), p["value"]], axis=1).T)
+        de[:, CONTEXT:] += _times(dq, p["query"].T * np.float32(_SCALE))
+        de[:, CONTEXT:] += _times(dh, now.T)
+        de[:, CONTEXT - 1:-1] += _times(dh, before.T)
         # Summed column by column, so that the sums stay in the processor's nearest memory.
         of_embed = [np.bincount(x.ravel(), column, len(p["embed"])) for column in np.ascontiguousarray(_flat(de).T, np.float64)]
-        return {"out": _flat(hidden).T @ d, "bias": dh.sum(axis=0), "query": of_last[:, :WIDTH], "key": of_pair[:, :WIDTH], "value": of_pair[:, WIDTH:],
-                "mix": np.concatenate([of_last[:, WIDTH:], e_before.T @ dh, _flat(attended).T @ dh]),
-                "back": np.bincount(_BACK[CONTEXT:].ravel(), da.sum(axis=0).ravel(), LENGTH).astype(np.float32),
-                "embed": np.stack(of_embed, axis=1).astype(np.float32)}
+        return {"out": _of_weights(hidden, d), "bias": np.ones(len(_flat(dh)), np.float32) @ _flat(dh), "query": _of_weights(e_now, dq) * np.float32(_SCALE),
+                "key": of_pair[:, :WIDTH] * np.float32(8), "value": of_pair[:, WIDTH:],
+                "mix": np.concatenate([_of_weights(m, dh) for m in (e_now, e_before, attended)]),
+                "back": np.bincount(_BACK[CONTEXT:].T.ravel(), da.sum(axis=0).ravel(), LENGTH).astype(np.float32),
+                "embed": np.ascontiguousarray(np.array(of_embed, np.float32).T)}
 
 
 def train(scorer: Scorer, p: Params, blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 4e-3) -> tuple[Params, int]:

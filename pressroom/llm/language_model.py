@@ -17,44 +17,45 @@ through the driver.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pressroom.llm.attention_model import (CONTEXT, Scorer, classes_of, first_params, projected, train, windows)
-from pressroom.llm.common import read_corpus, texts, written
-from pressroom.llm.word_encoder import TABLE_SIZE, word_encoder
+from pressroom.llm.common import read_corpus, written
+from pressroom.llm.word_encoder import word_encoder
 
 # Subwords with an entry of their own in the pair table; the others share one and are told apart by their counts.
 VOCABULARY = 2048
 END, OTHER = 0, VOCABULARY - 1
-# Words whose baseline is looked up in the task; that of rarer words comes from a join with all counts.
+# Words whose ids and baseline are looked up in the task; the baseline of rarer words comes from a join with all counts.
 FREQUENT_WORDS = 1 << 18
 ROUNDS = 2
 _WINDOWS_AT_ONCE = 256
 _WINDOWS_SHUFFLED = 1 << 14
-_COUNTED_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 25
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
+def _words(column: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The words of the texts, A-Z in lower case, for some texts at a time: how many each has, and all in a row."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // _BYTES_AT_ONCE, prepend=-1))
+    for start, stop in zip(cuts, [*cuts[1:], len(column)]):
+        trimmed = pc.ascii_trim_whitespace(column.slice(start, stop - start).cast(pa.string()))
+        lines = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
+        yield pc.fill_null(pc.list_value_length(lines), 0).to_numpy(zero_copy_only=False), lines.flatten().cast(pa.binary())
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in texts(batch.column(0)):
-            counts.update(text.lower().split())
-            if len(counts) > _COUNTED_AT_ONCE:
-                yield counted()
-                counts.clear()
-    yield counted()
+        for _, words in _words(batch.column(0)):
+            yield pa.RecordBatch.from_arrays(words.value_counts().flatten(), ["word", "n"])
 
 
 def _most_frequent(words: DataFrame) -> DataFrame:
@@ -93,73 +94,56 @@ def _subword_counts(encoded: DataFrame, tokenizer: str) -> np.ndarray:
     return found
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for; ``new`` lists those not yet described."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
-
-
-class _WordTable:
-    """What a task knows of each distinct word: ids, baseline and hash."""
-
-    def __init__(self, encoder, id_type: str, known: dict[bytes, float]):
-        self.encoder, self.id_type, self.known = encoder, id_type, known
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers, self.ids, self.ends = _Numbers(), np.empty(0, self.id_type), np.zeros(1, np.int64)
-        self.base, self.hashes = np.empty(0), np.empty(0, np.int64)
-
-    def learn(self) -> None:
-        new, self.numbers.new = self.numbers.new, []
-        found = [self.encoder.word_ids(w) for w in new]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        ends = np.cumsum([0, *[len(f) // 4 for f in found]])
-        self.ids = np.concatenate([self.ids, ids.astype(self.id_type)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
-        self.base = np.concatenate([self.base, np.fromiter(map(self.known.get, new, repeat(0.0)), np.float64, len(new))])
-        hashes = np.fromiter(map(xxh64_intdigest, new, repeat(42)), np.uint64, len(new))
-        self.hashes = np.concatenate([self.hashes, hashes.view(np.int64)])
-
-    def describe(self, texts_at_once: list[bytes]) -> list[tuple]:
-        """``n_tokens, n_frequent, base, rare, ids`` of each text."""
-        if len(self.numbers) > TABLE_SIZE:
-            self.clear()
-        lines = [np.fromiter(map(self.numbers.__getitem__, words := t.lower().split()), np.int64, len(words)) for t in texts_at_once]
-        self.learn()
-        rows = []
-        for line in lines:
-            base, begins = self.base[line], self.ends[line]
-            sizes = self.ends[line + 1] - begins
-            ends = np.cumsum(sizes)
-            ids = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-            rare = self.hashes[line[base == 0]]
-            rows.append((len(line) + 1, len(line) - len(rare), base.sum(), rare, ids.tobytes()))
-        return rows
-
-
-def _encode(tokenizer: str, known):
+def _narrow(ids: Iterable[bytes], id_type: str) -> list[bytes]:
+    """The same numbers, 32 bits wide, in another width."""
+    found, width = list(ids), np.dtype(id_type).itemsize
+    data = np.frombuffer(b"".join(found), "<u4").astype(id_type).tobytes()
+    ends = list(accumulate((len(f) * width // 4 for f in found), initial=0))
+    return [data[a:b] for a, b in pairwise(ends)]
+
+
+def _word_ids(tokenizer: str):
+    """Adds the ids of each word to rows ``word, n``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, id_type = word_encoder(tokenizer), _id_type(tokenizer)
+        for batch in batches:
+            ids = _narrow(map(encoder.word_ids, batch.column(0).to_pylist()), id_type)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], ["word", "n", "ids"])
+
+    return run
+
+
+class _FrequentWords:
+    """Ids and baseline of the frequent words, found once for all tasks."""
+
+    def __init__(self, words: pa.Array, base: np.ndarray, ids: pa.Array, id_type: str):
+        self.words, self.base, self.ids, self.id_type = words, base, ids, id_type
+
+    def describe(self, sizes: np.ndarray, words: pa.Array, encoder) -> Iterator[tuple]:
+        """``n_tokens, n_frequent, base, rare, ids`` of each text, from its number of words and all words in a row."""
+        words = words.dictionary_encode()
+        place = pc.fill_null(pc.index_in(words.dictionary, value_set=self.words), -1).to_numpy(zero_copy_only=False).copy()
+        other = np.flatnonzero(place < 0)
+        place[other] = len(self.words) + np.arange(len(other))
+        new = words.dictionary.take(pa.array(other)).to_pylist()
+        ids = pa.concat_arrays([self.ids, pa.array(_narrow(map(encoder.word_ids, new), self.id_type), pa.binary())])
+        hashes = np.fromiter(map(xxh64_intdigest, new, repeat(42)), np.uint64, len(new)).view(np.int64)
+        place = place[words.indices.to_numpy()]
+        ends = np.cumsum([0, *sizes], dtype=np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, ids.take(pa.array(place))), b"")
+        for start, stop, found in zip(ends[:-1].tolist(), ends[1:].tolist(), joined):
+            line = place[start:stop]
+            rare = line[line >= len(self.words)] - len(self.words)
+            yield stop - start + 1, stop - start - len(rare), self.base[line[line < len(self.words)]].sum(), hashes[rare], found.as_py()
+
+
+def _encode(tokenizer: str, frequent):
     """Per document: its words, its frequent words' baseline, its other words' hashes and its ids."""
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _WordTable(word_encoder(tokenizer), _id_type(tokenizer), known.value)
         for batch in batches:
-            rows, held, size = [], [], 0
-            for text in texts(batch.column(2)):
-                held.append(text)
-                size += len(text)
-                if size > 1 << 22:
-                    rows += table.describe(held)
-                    held, size = [], 0
-            rows += table.describe(held)
+            rows = [row for part in _words(batch.column(2)) for row in frequent.value.describe(*part, word_encoder(tokenizer))]
             columns = zip(*rows) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                                              ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "rare", "ids"])
@@ -171,7 +155,7 @@ class _Vocabulary:
     """The model's subwords: ``place`` of each id of the tokenizer, and how rare it is among those that share one."""
 
     def __init__(self, counts: np.ndarray, id_type: str):
-        self.id_type, self.place = id_type, np.full(len(counts), OTHER)
+        self.id_type, self.place = id_type, np.full(len(counts), OTHER, dtype=np.int32)
         own = np.argsort(-counts, kind="stable")[:VOCABULARY - 2]
         self.place[own] = np.arange(1, len(own) + 1)
         others = np.where(self.place == OTHER, counts + 0.5, 0)
@@ -180,7 +164,10 @@ class _Vocabulary:
     def lines(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The model's subwords of each document with the end behind them."""
         for value in column:
-            yield np.append(self.place[np.frombuffer(value.as_py(), self.id_type)], END)
+            ids = np.frombuffer(value.as_py(), self.id_type)
+            line = np.full(len(ids) + 1, END, self.place.dtype)
+            self.place.take(ids, out=line[:-1], mode="clip")
+            yield line
 
     def spelling(self, column: pa.Array) -> list[float]:
         """Log-probability of each document's shared subwords, given that they are such."""
@@ -191,7 +178,7 @@ def _count_pairs(vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(VOCABULARY * VOCABULARY, dtype=np.int64)
         for batch in batches:
-            line = np.concatenate([[END], *vocabulary.value.lines(batch.column(0))])
+            line = np.concatenate([[END], *vocabulary.value.lines(batch.column(0))], dtype=np.int64)
             np.add.at(total, line[:-1] * VOCABULARY + line[1:], 1)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
@@ -293,8 +280,8 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, doc_id: str =
     tokens, distinct = tokens + ends, distinct + (ends > 0)
     base = lambda n: np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
 
-    often = _most_frequent(words).toArrow()
-    frequent = dict(zip(often["word"].to_pylist(), base(often["n"].to_numpy()).tolist()))
+    often = _most_frequent(words).mapInArrow(_word_ids(tokenizer), "word binary, n long, ids binary").toArrow()
+    frequent = _FrequentWords(often["word"].combine_chunks(), base(often["n"].to_numpy()), often["ids"].combine_chunks(), _id_type(tokenizer))
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     encoded = rows.mapInArrow(_encode(tokenizer, spark.sparkContext.broadcast(frequent)), f"doc_id {id_type}, held_out boolean, n_tokens long, "

@@ -139,3 +139,31 @@ def test_embedding_gradient_sums_all_places_of_a_subword(small):
     for name, g in whole.items():
         assert g.shape == params[name].shape and g.dtype == np.float32
         assert np.allclose(g, sum(p[name] for p in parts) / 4, atol=1e-6), name
+
+
+def test_words_of_texts_taken_in_parts(monkeypatch):
+    monkeypatch.setattr("pressroom.llm.language_model._BYTES_AT_ONCE", 40)
+    # made-up texts: every character below 256, other blanks that do not end a word, and texts without words
+    texts = ["".join(map(chr, range(256))), None, "", " \n", "  A b\u0085C\x1cd\x0b\x0cÉ ", "İX " * 30, "a\u00a0b\u2028c", "x"]
+    parts = list(language_model._words(pa.array(texts, pa.string())))
+    expected = [(t or "").encode().lower().split() for t in texts]
+    assert len(parts) > 2
+    assert [n for sizes, _ in parts for n in sizes.tolist()] == [len(e) for e in expected]
+    assert [w for _, words in parts for w in words.to_pylist()] == sum(expected, [])
+
+
+def test_tasks_encode_only_words_that_are_not_frequent():
+    class Encoder:
+        asked = []
+
+        def word_ids(self, word):
+            self.asked.append(word)
+            return np.array([len(word), 7], "<u4").tobytes()
+
+    ids = pa.array([np.array(v, "<u2").tobytes() for v in ([1], [2, 3])], pa.binary())
+    frequent = language_model._FrequentWords(pa.array([b"the", b"of"], pa.binary()), np.array([-1.0, -2.0]), ids, "<u2")
+    words = pa.array([b"of", b"rare", b"the", b"rare", b"the"], pa.binary())
+    rows = list(frequent.describe(np.array([4, 0, 1]), words, Encoder()))
+    assert Encoder.asked == [b"rare"]
+    assert [(r[0], r[1], r[2], len(r[3])) for r in rows] == [(5, 2, -3.0, 2), (1, 0, 0.0, 0), (2, 1, -1.0, 0)]
+    assert [np.frombuffer(r[4], "<u2").tolist() for r in rows] == [[2, 3, 4, 7, 1, 4, 7], [], [1]]
